@@ -39,18 +39,43 @@ class RuleSetTooLarge(Exception):
 class RuleBook:
     """The rulesets of one rule table."""
 
-    def __init__(self, rules: DataFrame, inline_limit: int = 2000):
+    def __init__(self, rules: DataFrame, inline_limit: int = 2000, table_limit: int = 20_000):
         self.rules_df = rules
         self.inline_limit = inline_limit
+        self.table_limit = table_limit
         self._cache: dict[str, list[Rule]] = {}
+        self._all: dict[str, list[Rule]] | None = None
+        self._complete = False
 
     # ------------------------------------------------------------------ loading
+    def _fetch(self) -> dict[str, list[Rule]] | None:
+        """All rulesets in one bounded fetch, or None when the table exceeds ``table_limit``."""
+        if self._all is None:
+            rows = (self.rules_df.select("ruleset", "priority", "kind", "pattern", "target",
+                                         "unmatched")
+                    .limit(self.table_limit + 1).collect())
+            if len(rows) > self.table_limit:
+                self._all = {}
+                self._complete = False
+            else:
+                grouped: dict[str, list[Rule]] = {}
+                for r in sorted(rows, key=lambda r: (r.ruleset, r.priority, r.kind, r.pattern)):
+                    grouped.setdefault(r.ruleset, []).append(
+                        Rule(r.priority, r.kind, r.pattern, r.target, r.unmatched))
+                self._all = grouped
+                self._complete = True
+        return self._all if self._complete else None
+
     def ruleset(self, name: str) -> list[Rule]:
-        """The rules of one ruleset in priority order, fetched once and size-checked.
+        """The rules of one ruleset in priority order (repeated exact patterns included;
+        ``effective`` drops them).
 
-        Repeated exact patterns are kept here (``effective`` drops them); the fetch is bounded
-        by ``inline_limit + 1`` rows.
+        The whole rule table is fetched in one job when it has at most ``table_limit`` rows;
+        otherwise each ruleset is fetched on its own, bounded by ``inline_limit + 1`` rows.
         """
+        whole = self._fetch()
+        if whole is not None:
+            return whole.get(name, [])
         if name not in self._cache:
             rows = (self.rules_df.where(F.col("ruleset") == name)
                     .select("priority", "kind", "pattern", "target", "unmatched")

@@ -58,28 +58,33 @@ def _planar(p: Column) -> Column:
     return F.struct(p["lon"].alias("x"), p["lat"].alias("y"))
 
 
-def _moments(points: Column) -> Column:
-    """struct(a2, sx, sy, ox, oy) of a ring of (x, y) points: twice the signed area and the
-    first moments (times 6A) about the origin (ox, oy) = the first vertex."""
-    n = F.size(points)
-    o = F.element_at(points, 1)
-
-    def rel(i):
-        p = F.element_at(points, i)
-        return p["x"] - o["x"], p["y"] - o["y"]
-
-    def step(acc, i):
-        x0, y0 = rel(i + 1)
-        x1, y1 = rel(F.pmod(i + 1, n) + 1)
-        cross = x0 * y1 - x1 * y0
+def _moments(df: DataFrame, points: str, out: str) -> DataFrame:
+    """Adds ``out`` = struct(a2, sx, sy, ox, oy) of the ring of (x, y) points in column
+    ``points``: twice the signed area and the first moments (times 6A), all taken about the
+    origin (ox, oy) = the ring's first vertex. Each vertex is paired with its successor
+    (wrapping around) by zipping the array with its rotation, and the pairs are folded once."""
+    pts = F.col(points)
+    o = F.element_at(pts, 1)
+    rel = F.transform(pts, lambda p: F.struct((p["x"] - o["x"]).alias("x"),
+                                              (p["y"] - o["y"]).alias("y")))
+    staged = df.withColumn("__rel", rel).withColumn("__o", o)
+    r = F.col("__rel")
+    nxt = F.concat(F.slice(r, 2, F.greatest(F.size(r) - 1, F.lit(0))), F.slice(r, 1, 1))
+    pairs = F.arrays_zip(r.alias("a"), nxt.alias("b"))
+
+    def step(acc, pair):
+        p0, p1 = pair["a"], pair["b"]
+        cross = p0["x"] * p1["y"] - p1["x"] * p0["y"]
         return F.struct((acc["a2"] + cross).alias("a2"),
-                        (acc["sx"] + (x0 + x1) * cross).alias("sx"),
-                        (acc["sy"] + (y0 + y1) * cross).alias("sy"))
+                        (acc["sx"] + (p0["x"] + p1["x"]) * cross).alias("sx"),
+                        (acc["sy"] + (p0["y"] + p1["y"]) * cross).alias("sy"))
 
     zero = F.struct(F.lit(0.0).alias("a2"), F.lit(0.0).alias("sx"), F.lit(0.0).alias("sy"))
-    acc = F.aggregate(F.sequence(F.lit(0), n - 1), zero, step)
-    return F.struct(acc["a2"].alias("a2"), acc["sx"].alias("sx"), acc["sy"].alias("sy"),
-                    o["x"].alias("ox"), o["y"].alias("oy"))
+    acc = F.aggregate(pairs, zero, step)
+    return (staged.withColumn(out, F.struct(acc["a2"].alias("a2"), acc["sx"].alias("sx"),
+                                            acc["sy"].alias("sy"), F.col("__o.x").alias("ox"),
+                                            F.col("__o.y").alias("oy")))
+            .drop("__rel", "__o"))
 
 
 def polygon_area(polygons: DataFrame, name: str = "name", coords: str = "coordinates",
@@ -90,24 +95,28 @@ def polygon_area(polygons: DataFrame, name: str = "name", coords: str = "coordin
     scales it by cos^2 of the mean latitude of the ring's distinct vertices, undoing the
     projection's areal stretch.
     """
-    pts = ring_points(F.col(coords))
-    m = _moments(F.transform(pts, _mercator))
-    distinct_lat = F.transform(F.array_distinct(pts), lambda p: p["lat"])
-    mean_lat = F.aggregate(distinct_lat, F.lit(0.0), lambda a, v: a + v) / F.size(distinct_lat)
-    area = F.abs(m["a2"]) / 2
-    return polygons.select(polygon_id, name, area.alias("area_sq_m"),
-                           (area * F.pow(F.cos(F.radians(mean_lat)), 2)).alias("ground_sq_m"))
+    p = polygons.select(polygon_id, name, ring_points(F.col(coords)).alias("__pts"))
+    p = p.withColumn("__xy", F.transform("__pts", _mercator))
+    distinct_lat = F.transform(F.array_distinct("__pts"), lambda q: q["lat"])
+    p = p.withColumn("__lat", F.aggregate(distinct_lat, F.lit(0.0), lambda a, v: a + v)
+                     / F.size(distinct_lat))
+    m = _moments(p, "__xy", "__m")
+    area = F.abs(F.col("__m.a2")) / 2
+    return m.select(polygon_id, name, area.alias("area_sq_m"),
+                    (area * F.pow(F.cos(F.radians("__lat")), 2)).alias("ground_sq_m"))
 
 
 def polygon_centroid(polygons: DataFrame, name: str = "name", coords: str = "coordinates",
                      polygon_id: str = "polygon_id") -> DataFrame:
     """(polygon_id, name, longitude, latitude): area-weighted centroid of the planar ring
     (x = lon, y = lat). Reversing the vertex order leaves it unchanged."""
-    m = _moments(F.transform(ring_points(F.col(coords)), _planar))
-    six_a = m["a2"] * 3
-    return polygons.select(polygon_id, name,
-                           (m["ox"] + m["sx"] / six_a).alias("longitude"),
-                           (m["oy"] + m["sy"] / six_a).alias("latitude"))
+    p = polygons.select(polygon_id, name, F.transform(ring_points(F.col(coords)), _planar)
+                        .alias("__xy"))
+    m = _moments(p, "__xy", "__m")
+    six_a = F.col("__m.a2") * 3
+    return m.select(polygon_id, name, (F.col("__m.ox") + F.col("__m.sx") / six_a)
+                    .alias("longitude"),
+                    (F.col("__m.oy") + F.col("__m.sy") / six_a).alias("latitude"))
 
 
 def vertex_mean(vertices: DataFrame, by: str = "name") -> DataFrame:

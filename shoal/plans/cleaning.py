@@ -88,10 +88,11 @@ def clean_current_observations(raw: DataFrame, species: DataFrame, rules: RuleBo
         F.col("water_depth_m").alias("depth"))
 
 
-def clean_early_observations(raw: DataFrame, taxa: DataFrame, rules: RuleBook) -> DataFrame:
+def clean_early_observations(raw: DataFrame, taxa: DataFrame, rules: RuleBook,
+                             keep_missing_unit: bool = False) -> DataFrame:
     """Early observations: species codes decoded through the taxonomy and split into species,
     run and clip flag; habitat, cover, overhead cover and unit canonicalised (units upper-cased
-    first); rows left without a unit are dropped."""
+    first); rows left without a unit are dropped unless ``keep_missing_unit``."""
     s = with_clean_names(raw.drop("MaxFL", "BankDistance", "FishDepth", "AdjVelocity",
                                   "Snorkler", "Comments"))
     s = decode_lookup(s, taxa, "species", "OrganismCode", "CommonName", "label")
@@ -109,4 +110,4 @@ def clean_early_observations(raw: DataFrame, taxa: DataFrame, rules: RuleBook) -
                          strip_spaces=True).alias("overhead_cover"),
         F.lower(rules.apply("habitat_early", F.col("hu_cunit"))).alias("channel_geomorphic_unit"),
         "depth", "velocity")
-    return out.where(F.col("unit").isNotNull())
+    return out if keep_missing_unit else out.where(F.col("unit").isNotNull())

@@ -24,6 +24,11 @@ class SourceCatalog:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.{self.fmt}"
 
+    def stream_path(self, name: str) -> str:
+        """A glob naming the table's file or folder, usable as a file-stream source (which
+        needs a pattern or folder rather than a single file path)."""
+        return f"{self.root}/{name}[.]{self.fmt}"
+
     def table(self, name: str) -> DataFrame:
         schema = SOURCE_SCHEMAS[name]
         return self.spark.read.format(self.fmt).schema(schema).load(self.path(name))
