@@ -78,12 +78,13 @@ def fill_from_lookup(df: DataFrame, coarse: DataFrame, on: list[str], cols: list
     (finer) values. Optionally records where each row's values came from."""
     ren = {c: f"__coarse_{c}" for c in cols}
     right = coarse.select(*on, *[F.col(c).alias(a) for c, a in ren.items()])
-    out = df.join(right, on, "left")
-    fine_present = F.col(cols[0]).isNotNull()
-    coarse_present = F.col(ren[cols[0]]).isNotNull()
+    # The choice is made once per row, from the values before any column is replaced.
+    out = (df.join(right, on, "left")
+           .withColumn("__fine", F.col(cols[0]).isNotNull())
+           .withColumn("__coarse", F.col(ren[cols[0]]).isNotNull()))
+    fine_present, coarse_present = F.col("__fine"), F.col("__coarse")
+    replaced = {c: F.when(fine_present, F.col(c)).otherwise(F.col(ren[c])) for c in cols}
     if source_col:
-        out = out.withColumn(source_col, F.when(fine_present, F.lit(fine_label))
-                             .when(coarse_present, F.lit(coarse_label)))
-    for c in cols:
-        out = out.withColumn(c, F.when(fine_present, F.col(c)).otherwise(F.col(ren[c])))
-    return out.drop(*ren.values())
+        replaced[source_col] = (F.when(fine_present, F.lit(fine_label))
+                                .when(coarse_present, F.lit(coarse_label)))
+    return out.withColumns(replaced).drop(*ren.values(), "__fine", "__coarse")

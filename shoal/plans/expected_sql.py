@@ -180,3 +180,547 @@ FROM unit_centroids c LEFT JOIN river_mile_units m ON m.SnorkelSections = CAST(c
 
 PUBLISHED_TABLES = {"survey_characteristics": SURVEY_CHARACTERISTICS,
                     "fish_observations": FISH_OBSERVATIONS, "locations_lookup": LOCATIONS_LOOKUP}
+
+
+# ---------------------------------------------------------------------------- derived reports
+# Each statement below restates one report over the published tables above (as common table
+# expressions) or over the raw sources.
+
+def _with_published(body: str) -> str:
+    return (f"WITH sc AS ({SURVEY_CHARACTERISTICS}), fo AS ({FISH_OBSERVATIONS}), "
+            f"ll AS ({LOCATIONS_LOOKUP}) {body}")
+
+
+def _tokens(x: str) -> str:
+    """Unit-list tokens: split at commas, spaces and hyphens, empty tokens dropped."""
+    return f"list_filter(regexp_split_to_array({x}, '[, -]'), lambda t: t <> '')"
+
+
+def _ring(coords: str) -> str:
+    """The vertex tokens of a ring text."""
+    return f"list_filter(regexp_split_to_array({coords}, '\\s+'), lambda t: t <> '')"
+
+
+MULTI_UNIT_LABELS = _MULTI_UNIT
+
+EXCLUDE_MULTI_UNIT_LABELS = f"""
+SELECT ObsID, SID, Unit, Species, Count FROM fish_counts
+WHERE Unit IS NULL OR Unit NOT IN {_MULTI_UNIT}
+"""
+
+OVERHEAD_COVER_NUMERIC = f"""
+SELECT ObsID AS observation_id, HUCocover AS raw,
+       {digits("trim(" + rule('overhead_early', 'HUCocover') + ")", 'INTEGER')} AS overhead_cover
+FROM fish_counts_early
+"""
+
+HABITAT_RECODE = f"""
+SELECT 'current' AS source, lower({rule('habitat_current', 'HydrologyCode')}) AS habitat,
+       count(*) AS rows
+FROM fish_counts GROUP BY ALL
+UNION ALL
+SELECT 'historical', lower({rule('habitat_early', 'HUCunit')}), count(*)
+FROM fish_counts_early GROUP BY ALL
+"""
+
+CANONICAL_COVER_CODES = f"""
+SELECT ICover AS raw, {rule('cover_current', sort_chars('upper(ICover)'))} AS cover,
+       count(*) AS rows
+FROM fish_counts WHERE ICover IS NOT NULL GROUP BY ICover
+"""
+
+CANONICAL_SUBSTRATE = f"""
+SELECT raw, {digits(rule('substrate_current', sort_chars('raw')))} AS substrate, rows
+FROM (SELECT Substrate AS raw, count(*) AS rows FROM fish_counts
+      WHERE Substrate IS NOT NULL GROUP BY Substrate) s
+"""
+
+WOODY_DEBRIS_COVER = f"""
+SELECT observation_id, lwd, cover,
+       CASE WHEN lwd IS NULL THEN NULL
+            WHEN lwd > 0 THEN {collapse("'C' || COALESCE(cover, 'NA')")}
+            ELSE '' END AS merged,
+       CASE WHEN lwd > 0 THEN array_to_string(list_sort(list_distinct(
+                string_split(COALESCE(cover, '') || 'C', ''))), '')
+            ELSE cover END AS merged_set
+FROM (SELECT ObsID AS observation_id, LWD AS lwd,
+             {rule('cover_current', sort_chars('upper(ICover)'))} AS cover
+      FROM fish_counts) x
+"""
+
+NORMALIZE_UNITS = f"""
+SELECT 'current' AS source, Unit AS raw_unit, {rule('unit_current', 'Unit')} AS unit,
+       count(*) AS rows
+FROM fish_counts GROUP BY ALL
+UNION ALL
+SELECT 'historical', Unit, {rule('unit_early', 'upper(Unit)')}, count(*)
+FROM fish_counts_early GROUP BY ALL
+"""
+
+SPLIT_UNIT_SUFFIX = """
+SELECT raw,
+       CASE WHEN regexp_full_match(upper(raw), '[0-9]+[A-Z]') THEN raw[1:length(raw) - 1]
+            ELSE raw END AS unit,
+       CASE WHEN regexp_full_match(upper(raw), '[0-9]+[A-Z]') THEN upper(raw[length(raw):])
+            END AS sub_level
+FROM (SELECT Unit AS raw FROM fish_counts UNION SELECT Unit FROM fish_counts_early) u
+WHERE raw IS NOT NULL
+"""
+
+SECTION_MEMBERSHIP = """
+SELECT unit, section_name, section_number,
+       CASE WHEN section_number BETWEEN 1 AND 20 THEN 'permanent' ELSE 'random' END
+         AS membership,
+       lower(trim(section_type)) AS recorded_type,
+       (CASE WHEN section_number BETWEEN 1 AND 20 THEN 'permanent' ELSE 'random' END)
+         = lower(trim(section_type)) AS agrees
+FROM section_units
+"""
+
+SPECIES_DECOMPOSE = f"""
+SELECT SpeciesCode AS code, Species AS label,
+       lower({rule('species_current', 'Species')}) AS species,
+       {rule('run_current', 'Species')} AS run,
+       TRY_CAST({rule('clipped_current', 'Species')} AS BOOLEAN) AS clipped
+FROM species_codes
+"""
+
+WEATHER_DECODE = f"""
+SELECT 'current' AS source, WeatherCode AS raw, {rule('weather_current', 'WeatherCode')}
+         AS weather, count(*) AS rows
+FROM snorkel_surveys GROUP BY ALL
+UNION ALL
+SELECT 'historical', s.WeatherCode, lower(w.Weather), count(*)
+FROM snorkel_surveys_early s LEFT JOIN weather_codes w ON w.WeatherCode = s.WeatherCode
+GROUP BY ALL
+"""
+
+SECTION_NAME_CLEANING = f"""
+SELECT raw, normalised, section_name,
+       TRY_CAST({rule('section_number', 'section_name')} AS INTEGER) AS section_number, rows
+FROM (SELECT raw, normalised, {rule('section_current', 'normalised')} AS section_name, rows
+      FROM (SELECT SectionName AS raw, {norm('SectionName')} AS normalised, count(*) AS rows
+            FROM snorkel_surveys WHERE SectionName IS NOT NULL GROUP BY SectionName) a) b
+"""
+
+UNITS_MISSING_FROM_LOOKUP = """
+SELECT unit, count(*) AS rows
+FROM (SELECT Unit AS unit FROM fish_counts UNION ALL SELECT Unit FROM fish_counts_early) u
+WHERE unit IS NOT NULL
+  AND unit NOT IN (SELECT unit FROM section_units WHERE unit IS NOT NULL)
+GROUP BY unit
+"""
+
+_VERTICES = f"""
+  polys AS (
+    SELECT CAST(row_number() OVER (ORDER BY name, coords) AS INTEGER) AS polygon_id, name,
+           coords
+    FROM (SELECT name, Polygon.outerBoundaryIs.LinearRing.coordinates AS coords
+          FROM section_polygons) p),
+  verts AS (
+    SELECT polygon_id, name, CAST(generate_subscripts(toks, 1) AS INTEGER) AS position,
+           unnest(toks) AS tok
+    FROM (SELECT polygon_id, name, {_ring('coords')} AS toks FROM polys) q),
+  v AS (
+    SELECT polygon_id, name, position,
+           CAST(string_split(tok, ',')[1] AS DOUBLE) AS lon,
+           CAST(string_split(tok, ',')[2] AS DOUBLE) AS lat
+    FROM verts)
+"""
+
+POLYGON_VERTICES = f"WITH {_VERTICES} SELECT polygon_id, name, position, lon, lat FROM v"
+
+SECTION_VERTEX_MEAN = f"""
+WITH {_VERTICES}
+SELECT name, avg(lon) AS longitude, avg(lat) AS latitude, count(*) AS vertices
+FROM v GROUP BY name
+"""
+
+_PAIRS = """
+  pr AS (
+    SELECT a.polygon_id, a.name, a.x AS x0, a.y AS y0, b.x AS x1, b.y AS y1
+    FROM pts a JOIN pts b ON a.polygon_id = b.polygon_id
+     AND b.position = CASE WHEN a.position = a.n THEN 1 ELSE a.position + 1 END)
+"""
+
+POLYGON_AREA = f"""
+WITH {_VERTICES},
+  pts AS (SELECT polygon_id, name, position, count(*) OVER (PARTITION BY polygon_id) AS n,
+                 6378137 * radians(lon) AS x, 6378137 * ln(tan(pi() / 4 + radians(lat) / 2)) AS y
+          FROM v),
+  {_PAIRS},
+  lat AS (SELECT polygon_id, avg(lat) AS mean_lat
+          FROM (SELECT DISTINCT polygon_id, lon, lat FROM v) d GROUP BY polygon_id),
+  ar AS (SELECT polygon_id, name, abs(sum(x0 * y1 - x1 * y0)) / 2 AS area_sq_m
+         FROM pr GROUP BY polygon_id, name)
+SELECT ar.polygon_id, ar.name, ar.area_sq_m,
+       ar.area_sq_m * pow(cos(radians(lat.mean_lat)), 2) AS ground_sq_m
+FROM ar JOIN lat USING (polygon_id)
+"""
+
+POLYGON_CENTROID = f"""
+WITH {_VERTICES},
+  pts AS (SELECT polygon_id, name, position, count(*) OVER (PARTITION BY polygon_id) AS n,
+                 lon AS x, lat AS y FROM v),
+  {_PAIRS}
+SELECT polygon_id, name,
+       sum((x0 + x1) * (x0 * y1 - x1 * y0)) / (3 * sum(x0 * y1 - x1 * y0)) AS longitude,
+       sum((y0 + y1) * (x0 * y1 - x1 * y0)) / (3 * sum(x0 * y1 - x1 * y0)) AS latitude
+FROM pr GROUP BY polygon_id, name
+"""
+
+FILL_LOCATION_COORDINATES = f"""
+WITH {_VERTICES},
+  coarse AS (SELECT name, avg(lat) AS lat, avg(lon) AS lon FROM v GROUP BY name),
+  fine AS (SELECT CAST(unit AS VARCHAR) AS unit, avg(latitude) AS lat, avg(longitude) AS lon
+           FROM unit_centroids GROUP BY 1)
+SELECT s.unit, s.section_name, COALESCE(f.lat, c.lat) AS latitude,
+       COALESCE(f.lon, c.lon) AS longitude,
+       CASE WHEN f.unit IS NOT NULL THEN 'unit' WHEN c.name IS NOT NULL THEN 'section' END
+         AS source
+FROM section_units s LEFT JOIN fine f ON f.unit = s.unit
+LEFT JOIN coarse c ON c.name = s.section_name
+WHERE s.unit IS NOT NULL
+"""
+
+COUNT_DISTINCT_UNITS = _with_published("""
+SELECT count(DISTINCT unit) + max(CASE WHEN unit IS NULL THEN 1 ELSE 0 END) AS distinct_units,
+       count(DISTINCT unit) AS non_null_units, count(*) - count(unit) AS null_rows
+FROM fo
+""")
+
+DUPLICATE_SURVEY_KEYS = """
+WITH c AS (SELECT 'current' AS source, SurveyID, count(*) AS n FROM snorkel_surveys
+           GROUP BY SurveyID HAVING count(*) > 1
+           UNION ALL
+           SELECT 'historical', SurveyID, count(*) FROM snorkel_surveys_early
+           GROUP BY SurveyID HAVING count(*) > 1),
+  d AS (SELECT 'current' AS source, SurveyID, count(*) AS k
+        FROM (SELECT DISTINCT * FROM snorkel_surveys) x GROUP BY SurveyID
+        UNION ALL
+        SELECT 'historical', SurveyID, count(*)
+        FROM (SELECT DISTINCT * FROM snorkel_surveys_early) y GROUP BY SurveyID)
+SELECT c.source, c.SurveyID AS survey_id, c.n, d.k = 1 AS identical
+FROM c JOIN d USING (source, SurveyID)
+"""
+
+SPECIES_FREQUENCY = _with_published("""
+SELECT CASE WHEN survey_id LIKE '%\\_historical' ESCAPE '\\' THEN 'historical'
+            ELSE 'current' END AS source,
+       species, count(*) AS observations, sum(count) AS fish
+FROM fo GROUP BY ALL
+""")
+
+SIZE_FIELD_AGREEMENT = """
+SELECT count(*) FILTER (WHERE FL IS NOT NULL AND MaxFL IS NOT NULL) AS both,
+       count(*) FILTER (WHERE FL = MaxFL) AS equal,
+       count(*) FILTER (WHERE FL IS NOT NULL AND MaxFL IS NULL) AS fl_only,
+       count(*) FILTER (WHERE FL IS NULL AND MaxFL IS NOT NULL) AS max_only,
+       count(*) FILTER (WHERE FL IS NULL AND MaxFL IS NULL) AS neither
+FROM fish_counts_early
+"""
+
+_BINS = """
+  b AS (SELECT min(fork_length) AS lo, max(fork_length) AS hi FROM fo),
+  fb AS (SELECT fo.*, CASE WHEN b.hi = b.lo THEN 1
+                           ELSE least(CAST(floor((fork_length - b.lo) / ((b.hi - b.lo) / 30))
+                                           AS INTEGER) + 1, 30) END AS bin
+         FROM fo, b WHERE fork_length IS NOT NULL)
+"""
+
+FORK_LENGTH_HISTOGRAM = _with_published(f""", {_BINS}
+SELECT CAST(g.bin AS INTEGER) AS bin, b.lo + (g.bin - 1) * (b.hi - b.lo) / 30 AS lower,
+       b.lo + g.bin * (b.hi - b.lo) / 30 AS upper, COALESCE(c.rows, 0) AS rows
+FROM b, (SELECT range AS bin FROM range(1, 31)) g
+LEFT JOIN (SELECT bin, count(*) AS rows FROM fb GROUP BY bin) c ON c.bin = g.bin
+WHERE b.lo IS NOT NULL
+""")
+
+FORK_LENGTH_BY_SPECIES_HISTOGRAM = _with_published(f""", {_BINS}
+SELECT species, bin, count(*) AS rows, sum(count) AS fish FROM fb GROUP BY species, bin
+""")
+
+COMPARE_HABITAT_CODES = """
+SELECT COALESCE(c.value, h.value) AS value, COALESCE(c.n, 0) AS current_rows,
+       COALESCE(h.n, 0) AS historical_rows
+FROM (SELECT HydrologyCode AS value, count(*) AS n FROM fish_counts GROUP BY 1) c
+FULL JOIN (SELECT HUCunit AS value, count(*) AS n FROM fish_counts_early GROUP BY 1) h
+  ON c.value IS NOT DISTINCT FROM h.value
+"""
+
+SURVEYS_IN_DATE_ORDER = _with_published("""
+SELECT row_number() OVER (ORDER BY date, survey_id) AS position, survey_id, date FROM sc
+""")
+
+SORTED_UNIT_VALUES = _with_published("""
+SELECT row_number() OVER (ORDER BY unit) AS position, unit
+FROM (SELECT DISTINCT unit FROM fo WHERE unit IS NOT NULL) u
+""")
+
+SURVEY_SLICE = """
+SELECT position, SurveyID, Date, SectionName
+FROM (SELECT row_number() OVER (ORDER BY Date NULLS LAST, SurveyID, EnteredAt) AS position,
+             SurveyID, Date, SectionName
+      FROM (SELECT DISTINCT * FROM snorkel_surveys) d) o
+WHERE position BETWEEN 5 AND 10
+"""
+
+SHARED_UNIT_VALUES = """
+SELECT Unit AS unit FROM fish_counts WHERE Unit IS NOT NULL
+INTERSECT
+SELECT Unit FROM fish_counts_early WHERE Unit IS NOT NULL
+"""
+
+UNITS_ONLY_IN_CURRENT = """
+SELECT Unit AS unit, count(*) AS rows FROM fish_counts
+WHERE Unit IS NOT NULL
+  AND Unit NOT IN (SELECT Unit FROM fish_counts_early WHERE Unit IS NOT NULL)
+GROUP BY Unit
+"""
+
+COMPLETE_SITE_LOOKUP = f"""
+SELECT unit, section_name, section_number, section_type, false AS added
+FROM section_units WHERE unit IS NOT NULL
+UNION ALL
+SELECT DISTINCT u, NULL, NULL::INTEGER, 'random', true
+FROM (SELECT {rule('unit_current', 'Unit')} AS u FROM fish_counts) f
+WHERE u IS NOT NULL AND u NOT IN {_MULTI_UNIT}
+  AND u NOT IN (SELECT unit FROM section_units WHERE unit IS NOT NULL)
+"""
+
+EXPLODE_UNITS_COVERED = f"""
+WITH d AS (SELECT DISTINCT SurveyID, UnitsCovered FROM (SELECT DISTINCT * FROM snorkel_surveys) s),
+  t AS (SELECT SurveyID, COALESCE({_tokens('UnitsCovered')}, []) AS toks FROM d)
+SELECT SurveyID AS survey_id, CAST(generate_subscripts(toks, 1) AS INTEGER) AS ordinal,
+       unnest(toks) AS unit
+FROM t WHERE len(toks) > 0
+UNION ALL
+SELECT SurveyID, NULL, NULL FROM t WHERE len(toks) = 0
+"""
+
+UNIT_LEADING_NUMBER = """
+SELECT raw, TRY_CAST(NULLIF(regexp_extract(raw, '^[0-9]+'), '') AS BIGINT) AS number
+FROM (SELECT DISTINCT Unit AS raw FROM fish_counts WHERE Unit IS NOT NULL) u
+"""
+
+SURVEY_EFFORT_BY_SECTION_YEAR = f"""
+SELECT CAST(year(date) AS INTEGER) AS year, section_name, max(section_number) AS section_number,
+       count(DISTINCT survey_id) AS surveys, avg(flow) AS mean_flow, max(flow) AS max_flow
+FROM (SELECT DISTINCT * FROM ({CLEAN_CURRENT_SURVEYS}) c) d
+WHERE date IS NOT NULL GROUP BY ALL
+"""
+
+FISH_TOTALS_BY_SPECIES_YEAR = _with_published("""
+SELECT CAST(year(date) AS INTEGER) AS year, species, sum(count) AS fish, count(*) AS observations,
+       count(DISTINCT survey_id) AS surveys
+FROM fo GROUP BY ALL
+""")
+
+CLIPPED_SHARE_BY_YEAR = _with_published("""
+SELECT year, species, clipped_fish, unclipped_fish, unknown_fish,
+       CASE WHEN clipped_fish + unclipped_fish > 0
+            THEN clipped_fish / (clipped_fish + unclipped_fish) END AS clipped_share
+FROM (SELECT CAST(year(date) AS INTEGER) AS year, species,
+             COALESCE(sum(count) FILTER (WHERE clipped), 0) AS clipped_fish,
+             COALESCE(sum(count) FILTER (WHERE NOT clipped), 0) AS unclipped_fish,
+             COALESCE(sum(count) FILTER (WHERE clipped IS NULL), 0) AS unknown_fish
+      FROM fo WHERE species IN ('chinook salmon', 'o. mykiss') GROUP BY ALL) a
+""")
+
+FISH_DENSITY_BY_UNIT = _with_published("""
+, area AS (SELECT CAST(unit AS VARCHAR) AS unit, sum(area_sq_m) AS area_sq_m
+           FROM unit_centroids GROUP BY 1)
+SELECT year, f.unit, fish, surveys, area.area_sq_m,
+       fish / (surveys * area.area_sq_m) AS density
+FROM (SELECT CAST(year(date) AS INTEGER) AS year, unit, sum(count) AS fish,
+             count(DISTINCT survey_id) AS surveys
+      FROM fo WHERE unit IS NOT NULL GROUP BY ALL) f
+LEFT JOIN area ON area.unit = f.unit
+""")
+
+PRESENCE_FLAGS = """
+SELECT DISTINCT SurveyID AS survey_id, Date AS date, Flow IS NOT NULL AS has_flow,
+       WeatherCode IS NOT NULL AS has_weather, Turbidity IS NOT NULL AS has_turbidity,
+       Temperature IS NOT NULL AS has_temperature, Visibility IS NOT NULL AS has_visibility,
+       UnitsCovered IS NOT NULL AS has_units
+FROM snorkel_surveys
+"""
+
+RULE_CONFLICTS = """
+WITH cand AS (
+  SELECT b.ruleset, b.priority, b.pattern,
+         CASE WHEN a.kind = 'exact' THEN 'repeat' ELSE 'regex_shadow' END AS reason,
+         a.priority AS by_priority
+  FROM recode_rules a JOIN recode_rules b
+    ON a.ruleset = b.ruleset AND a.priority < b.priority
+   AND ((a.kind = 'exact' AND b.pattern = a.pattern)
+        OR (a.kind = 'regex' AND b.kind = 'exact' AND regexp_matches(b.pattern, a.pattern))))
+SELECT ruleset, priority, pattern, arg_min(reason, by_priority) AS reason,
+       CAST(min(by_priority) AS INTEGER) AS shadowed_by
+FROM cand GROUP BY ruleset, priority, pattern
+"""
+
+LATE_ENTERED_SURVEYS = """
+SELECT CAST(year(Date) AS INTEGER) AS year, count(*) AS surveys,
+       count(*) FILTER (WHERE date_diff('day', Date, CAST(EnteredAt AS DATE)) > 365) AS late,
+       CAST(max(date_diff('day', Date, CAST(EnteredAt AS DATE))) AS INTEGER) AS max_lag_days
+FROM (SELECT DISTINCT * FROM snorkel_surveys) d WHERE Date IS NOT NULL GROUP BY 1
+"""
+
+ERA_MERGED_HABITAT = """
+WITH cs AS (SELECT SurveyID, min(Date) AS d FROM snorkel_surveys GROUP BY SurveyID),
+  es AS (SELECT SurveyID, min(Date) AS d FROM snorkel_surveys_early GROUP BY SurveyID)
+SELECT 'current' AS source, f.ObsID AS observation_id, cs.d AS date,
+       CASE WHEN year(cs.d) > 2005 THEN f.HydrologyCode END AS habitat
+FROM fish_counts f LEFT JOIN cs ON cs.SurveyID = f.SID
+UNION ALL
+SELECT 'historical', f.ObsID, es.d, CASE WHEN year(es.d) <= 2005 THEN f.HUCunit END
+FROM fish_counts_early f LEFT JOIN es ON es.SurveyID = f.SurveyID
+"""
+
+LOOKUP_KEY_AUDIT = """
+WITH k AS (
+  SELECT 'species_codes' AS table_name, 'SpeciesCode' AS key_columns,
+         {'a': SpeciesCode} AS key, SpeciesCode IS NULL AS has_null FROM species_codes
+  UNION ALL SELECT 'species_taxa', 'OrganismCode', {'a': OrganismCode}, OrganismCode IS NULL
+  FROM species_taxa
+  UNION ALL SELECT 'weather_codes', 'WeatherCode', {'a': WeatherCode}, WeatherCode IS NULL
+  FROM weather_codes
+  UNION ALL SELECT 'section_units', 'unit', {'a': unit}, unit IS NULL FROM section_units
+  UNION ALL SELECT 'unit_centroids', 'unit,unit_sub_level',
+         {'a': CAST(unit AS VARCHAR) || chr(1) || unit_sub_level},
+         unit IS NULL OR unit_sub_level IS NULL FROM unit_centroids
+  UNION ALL SELECT 'river_mile_units', 'SnorkelSections', {'a': SnorkelSections},
+         SnorkelSections IS NULL FROM river_mile_units),
+  g AS (SELECT table_name, key, count(*) AS n FROM k WHERE NOT has_null GROUP BY ALL)
+SELECT k.table_name, k.key_columns, count(*) AS rows, count(*) FILTER (WHERE has_null)
+         AS null_keys,
+       (SELECT count(*) FROM g WHERE g.table_name = k.table_name AND n > 1) AS repeated_keys,
+       COALESCE((SELECT sum(n) FROM g WHERE g.table_name = k.table_name AND n > 1), 0)
+         AS rows_in_repeats
+FROM k GROUP BY k.table_name, k.key_columns
+"""
+
+SHARED_SURVEY_IDS = _with_published("""
+SELECT (SELECT count(DISTINCT SurveyID) FROM snorkel_surveys) AS current_ids,
+       (SELECT count(DISTINCT SurveyID) FROM snorkel_surveys_early) AS historical_ids,
+       (SELECT count(*) FROM (SELECT SurveyID FROM snorkel_surveys
+                              INTERSECT SELECT SurveyID FROM snorkel_surveys_early) i)
+         AS shared_ids,
+       (SELECT count(DISTINCT survey_id) FROM sc) AS published_ids
+""")
+
+OBSERVATIONS_PER_SURVEY = _with_published("""
+SELECT sc.survey_id, sc.date, count(fo.survey_id) AS observations,
+       COALESCE(sum(fo.count), 0) AS fish, count(DISTINCT fo.species) AS species
+FROM (SELECT DISTINCT survey_id, date FROM sc) sc
+LEFT JOIN fo ON fo.survey_id = sc.survey_id AND fo.date = sc.date
+GROUP BY sc.survey_id, sc.date
+""")
+
+SURVEY_TYPE_FILL_AUDIT = f"""
+WITH {_SURVEY_UNION},
+  f AS (SELECT DISTINCT survey_id, date, survey_type AS st0, section_type AS se0,
+               COALESCE(survey_type, CASE WHEN year(date) >= 2001 THEN 'unit' END) AS st1,
+               COALESCE(section_type, CASE WHEN year(date) >= 2015 THEN 'random' END) AS se1,
+               flow, weather, turbidity, temperature, visibility
+        FROM pre)
+SELECT CAST(year(date) AS INTEGER) AS year, count(*) AS surveys,
+       count(*) FILTER (WHERE st0 IS NULL AND st1 IS NOT NULL) AS survey_type_filled,
+       count(*) FILTER (WHERE st1 IS NULL) AS survey_type_null,
+       count(*) FILTER (WHERE se0 IS NULL AND se1 IS NOT NULL) AS section_type_filled,
+       count(*) FILTER (WHERE se1 IS NULL) AS section_type_null
+FROM f GROUP BY 1
+"""
+
+ACTIVE_DAYS_PER_YEAR = _with_published("""
+SELECT CAST(year(date) AS INTEGER) AS year, count(DISTINCT date) AS survey_days,
+       count(*) AS surveys
+FROM sc WHERE section_type = 'permanent' GROUP BY 1
+""")
+
+SURVEYS_WITH_UNITS = f"""
+WITH s AS (SELECT DISTINCT SurveyID, 'current' AS source, Date, UnitsCovered AS l
+           FROM (SELECT DISTINCT * FROM snorkel_surveys) a
+           UNION ALL
+           SELECT SurveyID, 'historical', Date, Units
+           FROM (SELECT DISTINCT * FROM snorkel_surveys_early) b),
+  t AS (SELECT SurveyID, source, Date, COALESCE({_tokens('l')}, []) AS toks FROM s)
+SELECT SurveyID AS survey_id, source, Date AS date, unnest(toks) AS unit FROM t
+WHERE len(toks) > 0
+UNION ALL
+SELECT SurveyID, source, Date, NULL FROM t WHERE len(toks) = 0
+"""
+
+UNIT_VISIT_COUNTS = f"""
+WITH s AS ({SURVEYS_WITH_UNITS})
+SELECT upper(unit) AS unit, count(DISTINCT (source, survey_id)) AS surveys,
+       count(DISTINCT date) AS days, min(date) AS first_date, max(date) AS last_date
+FROM s WHERE unit IS NOT NULL GROUP BY 1
+"""
+
+MULTI_SECTION_SURVEYS = f"""
+WITH t AS (SELECT SurveyID, unnest({_tokens('Units')}) AS tok FROM snorkel_surveys_early),
+  s AS (SELECT DISTINCT t.SurveyID, u.section_name FROM t JOIN section_units u ON u.unit = t.tok)
+SELECT SurveyID AS survey_id, count(*) AS n_sections,
+       array_to_string(list_sort(list(section_name)), '|') AS sections
+FROM s GROUP BY SurveyID HAVING count(*) > 1
+"""
+
+TAXONOMIC_COVERAGE = _with_published("""
+, tx AS (SELECT lower(CommonName) AS n, min(NULLIF(Family, '')) AS family,
+                min(NULLIF(Genus, '')) AS genus, min(NULLIF(Species, '')) AS species_epithet
+         FROM species_taxa GROUP BY 1)
+SELECT s.species, tx.family, tx.genus, tx.species_epithet, s.observations, s.fish
+FROM (SELECT species, count(*) AS observations, sum(count) AS fish FROM fo
+      WHERE species IS NOT NULL GROUP BY species) s
+LEFT JOIN tx ON tx.n = s.species
+""")
+
+RUN_COMPOSITION_BY_YEAR = f"""
+WITH cd AS (SELECT SurveyID, min(Date) AS Date FROM snorkel_surveys WHERE Date IS NOT NULL
+            GROUP BY SurveyID),
+  ed AS (SELECT SurveyID, min(Date) AS Date FROM snorkel_surveys_early WHERE Date IS NOT NULL
+         GROUP BY SurveyID),
+  r AS (SELECT 'current' AS source, c.run, c.count, cd.Date
+        FROM ({CLEAN_CURRENT_OBSERVATIONS}) c JOIN cd ON cd.SurveyID = c.survey_id
+        WHERE c.species = 'chinook salmon'
+        UNION ALL
+        SELECT 'historical', e.run, e.count, ed.Date
+        FROM ({CLEAN_EARLY_OBSERVATIONS}) e JOIN ed ON ed.SurveyID = e.survey_id
+        WHERE e.species = 'chinook salmon')
+SELECT source, CAST(year(Date) AS INTEGER) AS year, run, COALESCE(sum(count), 0) AS fish,
+       count(*) AS observations
+FROM r GROUP BY ALL
+"""
+
+DENORMALIZED_OBSERVATIONS = _with_published("""
+, lr AS (SELECT unit, arg_min(struct_pack(rm := river_mile, ct := channel_type), area_sq_m)
+                  FILTER (WHERE river_mile IS NOT NULL) AS best,
+                avg(latitude) AS latitude, avg(longitude) AS longitude
+         FROM ll GROUP BY unit),
+  ob AS (SELECT fo.*, CASE WHEN regexp_full_match(unit, '[0-9]+[A-Za-z]')
+                           THEN unit[1:length(unit) - 1] ELSE unit END AS unit_base
+         FROM fo)
+SELECT ob.observation_id, ob.survey_id, ob.date, ob.unit, ob.unit_base, ob.count, ob.species,
+       lr.best.rm AS river_mile, lr.best.ct AS channel_type, lr.latitude, lr.longitude
+FROM ob LEFT JOIN lr ON lr.unit = ob.unit_base
+""")
+
+MISSING_ENRICHMENT = _with_published("""
+, fr AS (SELECT row_number() OVER () AS rid, * FROM fo),
+  m AS (SELECT fo.rid, fo.observation_id, fo.survey_id, fo.date, fo.unit,
+               bool_or(ll.river_mile IS NOT NULL AND ll.latitude IS NOT NULL) AS ok
+        FROM fr fo LEFT JOIN ll
+          ON ll.unit = fo.unit
+          OR (regexp_full_match(ll.unit, '[0-9]+')
+              AND regexp_full_match(fo.unit, '[0-9]+[A-Za-z]')
+              AND ll.unit = fo.unit[1:length(fo.unit) - 1])
+        GROUP BY ALL),
+  bad AS (SELECT * FROM m WHERE ok IS NOT TRUE)
+SELECT date, count(*) AS n_observations,
+       min(observation_id) AS example_observation_id,
+       arg_min({'u': unit}, (observation_id, survey_id)).u AS example_unit
+FROM bad GROUP BY date
+""")
+
