@@ -14,8 +14,42 @@ NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.Do
            T.DecimalType)
 
 
-def as_text(c: Column) -> Column:
-    """A value as text: integers without decimals, doubles as Spark prints them, dates ISO."""
+def double_text(c: Column) -> Column:
+    """A double as its shortest round-trip text in plain notation for exponents -4 to 15 and
+    scientific notation (``1e-05``, ``1.5e+16``) beyond, the way most tools print doubles.
+
+    Spark prints the same shortest digits but switches to ``1.0E7`` style outside
+    [1e-3, 1e7); such texts are rewritten from their mantissa digits and exponent.
+    """
+    s = c.cast("string")
+    pat = r"^(-?)(\d)\.(\d+)E(-?\d+)$"
+    sign = F.regexp_extract(s, pat, 1)
+    lead = F.regexp_extract(s, pat, 2)
+    frac = F.regexp_replace(F.regexp_extract(s, pat, 3), "0+$", "")
+    e = F.regexp_extract(s, pat, 4).cast("int")
+    digits = F.concat(lead, frac)
+    sci = F.concat(sign, lead, F.when(frac != "", F.concat(F.lit("."), frac)).otherwise(""),
+                   F.lit("e"), F.when(e < 0, F.lit("-")).otherwise(F.lit("+")),
+                   F.when(F.abs(e) < 10, F.lit("0")).otherwise(F.lit("")),
+                   F.abs(e).cast("string"))
+    int_len = e + 1
+    padded = F.rpad(digits, F.greatest(int_len, F.length(digits)), "0")
+    big = F.concat(sign, padded.substr(F.lit(1), int_len), F.lit("."),
+                   F.when(F.length(digits) > int_len,
+                          digits.substr(int_len + 1, F.length(digits)))
+                   .otherwise(F.lit("0")))
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -e - 1), digits)
+    return (F.when(~s.contains("E"), s)
+            .when((e >= 16) | (e < -4), sci)
+            .when(e >= 0, big)
+            .otherwise(small))
+
+
+def as_text(c: Column, dtype: T.DataType | None = None) -> Column:
+    """A value as text: integers without decimals, doubles in shortest round-trip form (see
+    ``double_text``), dates ISO."""
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        return double_text(c)
     return c.cast("string")
 
 
@@ -34,9 +68,10 @@ def distinct_values(df: DataFrame, cols: list[str]) -> DataFrame:
     One scan; the values of all columns are stacked and counted with a partial (map-side)
     aggregation, so a hot value is combined before the shuffle.
     """
+    types = {f.name: f.dataType for f in df.schema.fields}
     stacked = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), as_text(F.col(c)).alias("value")) for c in cols
-    ])).alias("kv")).select("kv.*")
+        F.struct(F.lit(c).alias("column_name"), as_text(F.col(c), types[c]).alias("value"))
+        for c in cols])).alias("kv")).select("kv.*")
     return stacked.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -107,7 +142,8 @@ def column_domains(df: DataFrame, table_name: str) -> DataFrame:
         bounded = isinstance(f.dataType, NUMERIC + (T.DateType,))
         aggs += [F.count_if(c.isNull()).alias(f"z{i}"), F.count_distinct(c).alias(f"d{i}")]
         if bounded:
-            aggs += [as_text(F.min(c)).alias(f"lo{i}"), as_text(F.max(c)).alias(f"hi{i}")]
+            aggs += [as_text(F.min(c), f.dataType).alias(f"lo{i}"),
+                     as_text(F.max(c), f.dataType).alias(f"hi{i}")]
         lo = F.col(f"lo{i}") if bounded else F.lit(None).cast("string")
         hi = F.col(f"hi{i}") if bounded else F.lit(None).cast("string")
         entries.append((f.name, [F.col(f"z{i}"), F.col(f"d{i}"), lo, hi]))

@@ -724,3 +724,143 @@ SELECT date, count(*) AS n_observations,
 FROM bad GROUP BY date
 """)
 
+
+DISTINCT_FIELD_VALUES = """
+SELECT column_name, value, count(*) AS rows
+FROM (SELECT unnest([
+        {'c': 'Unit', 'v': Unit}, {'c': 'Species', 'v': Species},
+        {'c': 'Count', 'v': CAST(Count AS VARCHAR)}, {'c': 'EstSize', 'v': CAST(EstSize AS VARCHAR)},
+        {'c': 'SizeClass', 'v': SizeClass}, {'c': 'Substrate', 'v': Substrate},
+        {'c': 'ICover', 'v': ICover}, {'c': 'OCover', 'v': CAST(OCover AS VARCHAR)},
+        {'c': 'HydrologyCode', 'v': HydrologyCode},
+        {'c': 'WaterDepthM', 'v': CAST(WaterDepthM AS VARCHAR)},
+        {'c': 'LWD', 'v': CAST(LWD AS VARCHAR)}, {'c': 'Observer', 'v': Observer}]) AS kv
+      FROM fish_counts) s, LATERAL (SELECT kv.c AS column_name, kv.v AS value) t
+GROUP BY ALL
+"""
+
+
+def _summary(table: str, column: str, expr: str) -> str:
+    return (f"SELECT '{table}' AS table_name, '{column}' AS column_name, count(x) AS n, "
+            f"count(*) - count(x) AS nulls, min(x) AS min, quantile_cont(x, 0.25) AS q1, "
+            f"quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3, avg(x) AS mean, "
+            f"max(x) AS max FROM (SELECT CAST({expr} AS DOUBLE) AS x FROM {table}) s")
+
+
+NUMERIC_PROFILE = " UNION ALL ".join(
+    [_summary("snorkel_surveys", "Date", "Date - DATE '1970-01-01'")]
+    + [_summary("snorkel_surveys", c, c) for c in
+       ["Flow", "Turbidity", "Temperature", "Visibility"]]
+    + [_summary("fish_counts", c, c) for c in
+       ["Count", "EstSize", "OCover", "WaterDepthM", "LWD"]])
+
+_COVERAGE = ["EstSize", "Substrate", "ICover", "OCover", "HydrologyCode", "WaterDepthM", "LWD"]
+
+FIELD_COVERAGE_BY_YEAR = """
+WITH d AS (SELECT SurveyID, min(Date) AS Date FROM snorkel_surveys WHERE Date IS NOT NULL
+           GROUP BY SurveyID),
+  o AS (SELECT f.*, CAST(year(d.Date) AS INTEGER) AS year FROM fish_counts f
+        JOIN d ON d.SurveyID = f.SID)
+""" + " UNION ALL ".join(
+    f"SELECT year, '{c}' AS field, count(*) AS rows, count({c}) AS recorded, "
+    f"CAST(min({c}) AS VARCHAR) AS min_value, CAST(max({c}) AS VARCHAR) AS max_value "
+    f"FROM o GROUP BY year" for c in _COVERAGE)
+
+
+def _domains(table: str, cols: dict[str, bool]) -> str:
+    """Per-column null count, distinct count and, for numeric and date columns, bounds."""
+    parts = []
+    for c, bounded in cols.items():
+        lo = f"CAST(min({c}) AS VARCHAR)" if bounded else "NULL"
+        hi = f"CAST(max({c}) AS VARCHAR)" if bounded else "NULL"
+        parts.append(f"SELECT '{table}' AS table_name, '{c}' AS column_name, "
+                     f"count(*) - count({c}) AS null_count, count(DISTINCT {c}) AS distinct_count, "
+                     f"{lo} AS min_value, {hi} AS max_value FROM {table}")
+    return " UNION ALL ".join(parts)
+
+
+ATTRIBUTE_DOMAINS = _with_published(" UNION ALL ".join([
+    _domains("sc", {"survey_id": False, "date": True, "survey_type": False,
+                    "section_type": False, "flow": True, "weather": False, "turbidity": True,
+                    "temperature": True, "visibility": True}),
+    _domains("fo", {"observation_id": True, "survey_id": False, "date": True, "unit": False,
+                    "count": True, "species": False, "fork_length": True, "size_class": False,
+                    "clipped": False, "substrate": True, "instream_cover": False,
+                    "overhead_cover": True, "channel_geomorphic_unit": False, "depth": True,
+                    "velocity": True}),
+    _domains("ll", {"unit": False, "unit_sub_level": False, "channel_type": False,
+                    "river_mile": True, "area_sq_m": True, "latitude": True,
+                    "longitude": True})])
+    .replace("'sc' AS table_name", "'survey_characteristics' AS table_name")
+    .replace("'fo' AS table_name", "'fish_observations' AS table_name")
+    .replace("'ll' AS table_name", "'locations_lookup' AS table_name"))
+
+VALIDATE_SOURCES = """
+WITH checks AS (
+  SELECT 'snorkel_surveys' AS table_name, 'survey_null_date' AS "check",
+         count(*) FILTER (WHERE Date IS NULL) AS bad_rows FROM snorkel_surveys
+  UNION ALL SELECT 'snorkel_surveys_early', 'survey_null_date',
+         count(*) FILTER (WHERE Date IS NULL) FROM snorkel_surveys_early
+  UNION ALL SELECT 'snorkel_surveys', 'survey_repeated_id', COALESCE(sum(n), 0)
+  FROM (SELECT count(*) AS n FROM snorkel_surveys GROUP BY SurveyID HAVING count(*) > 1) a
+  UNION ALL SELECT 'snorkel_surveys_early', 'survey_repeated_id', COALESCE(sum(n), 0)
+  FROM (SELECT count(*) AS n FROM snorkel_surveys_early GROUP BY SurveyID
+        HAVING count(*) > 1) b
+  UNION ALL SELECT 'fish_counts', 'observation_orphan', count(*) FROM fish_counts
+  WHERE SID NOT IN (SELECT SurveyID FROM snorkel_surveys WHERE SurveyID IS NOT NULL)
+  UNION ALL SELECT 'fish_counts_early', 'observation_orphan', count(*) FROM fish_counts_early
+  WHERE SurveyID NOT IN (SELECT SurveyID FROM snorkel_surveys_early WHERE SurveyID IS NOT NULL)
+  UNION ALL SELECT 'fish_counts', 'observation_null_unit', count(*) FROM fish_counts
+  WHERE Unit IS NULL OR regexp_full_match(Unit, '\\s*')
+  UNION ALL SELECT 'fish_counts_early', 'observation_null_unit', count(*) FROM fish_counts_early
+  WHERE Unit IS NULL OR regexp_full_match(Unit, '\\s*')
+  UNION ALL SELECT 'fish_counts', 'observation_repeated_id', COALESCE(sum(n), 0)
+  FROM (SELECT count(*) AS n FROM fish_counts GROUP BY ObsID HAVING count(*) > 1) c
+  UNION ALL SELECT 'fish_counts_early', 'observation_repeated_id', COALESCE(sum(n), 0)
+  FROM (SELECT count(*) AS n FROM fish_counts_early GROUP BY ObsID HAVING count(*) > 1) d)
+SELECT table_name, "check", CAST(bad_rows AS BIGINT) AS bad_rows FROM checks
+"""
+
+PUBLISH_RELEASE = _with_published("""
+SELECT 'survey_characteristics' AS table_name, count(*) AS row_count, 9 AS column_count,
+       'survey_id,date,survey_type,section_type,flow,weather,turbidity,temperature,visibility'
+         AS columns FROM sc
+UNION ALL
+SELECT 'fish_observations', count(*), 15,
+       'observation_id,survey_id,date,unit,count,species,fork_length,size_class,clipped,'
+       || 'substrate,instream_cover,overhead_cover,channel_geomorphic_unit,depth,velocity'
+FROM fo
+UNION ALL
+SELECT 'locations_lookup', count(*), 7,
+       'unit,unit_sub_level,channel_type,river_mile,area_sq_m,latitude,longitude' FROM ll
+""")
+
+_EARLY_ALL_UNITS = CLEAN_EARLY_OBSERVATIONS.replace("WHERE unit IS NOT NULL", "")
+
+RAW_TO_PUBLISHED_COUNTS = f"""
+WITH {_OBSERVATION_UNION},
+  early_all AS ({_EARLY_ALL_UNITS}),
+  known AS (SELECT op.* FROM op WHERE survey_id IN (SELECT survey_id FROM sc)),
+  grp AS (SELECT CASE WHEN survey_id LIKE '%\\_historical' ESCAPE '\\' THEN 'historical'
+                      ELSE 'current' END AS source, count(*) AS n
+          FROM known GROUP BY observation_id, survey_id, unit, count, species, fork_length,
+               size_class, clipped, substrate, instream_cover, overhead_cover,
+               channel_geomorphic_unit, depth, velocity),
+  tallies AS (
+    SELECT 'historical' AS source, 'null_unit' AS outcome,
+           (SELECT count(*) FROM early_all WHERE unit IS NULL) AS rows
+    UNION ALL SELECT 'current', 'null_unit', 0
+    UNION ALL SELECT CASE WHEN survey_id LIKE '%\\_historical' ESCAPE '\\' THEN 'historical'
+                          ELSE 'current' END, 'multi_unit', count(*)
+    FROM ou WHERE unit IN {_MULTI_UNIT} GROUP BY 1
+    UNION ALL SELECT CASE WHEN survey_id LIKE '%\\_historical' ESCAPE '\\' THEN 'historical'
+                          ELSE 'current' END, 'no_survey', count(*)
+    FROM op WHERE survey_id NOT IN (SELECT survey_id FROM sc) GROUP BY 1
+    UNION ALL SELECT source, 'published', count(*) FROM grp GROUP BY 1
+    UNION ALL SELECT source, 'duplicate', sum(n) - count(*) FROM grp GROUP BY 1),
+  grid AS (SELECT s.source, o.outcome FROM (VALUES ('current'), ('historical')) s(source),
+           (VALUES ('null_unit'), ('multi_unit'), ('no_survey'), ('duplicate'), ('published'))
+             o(outcome))
+SELECT grid.source, grid.outcome, CAST(COALESCE(sum(t.rows), 0) AS BIGINT) AS rows
+FROM grid LEFT JOIN tallies t USING (source, outcome) GROUP BY ALL
+"""
