@@ -3,8 +3,10 @@
 A polygon row carries its ring as text (``lon,lat,alt`` triples separated by white space).
 Area and centroid are folded over the ring's vertex arrays with Spark's higher-order functions,
 so each polygon is measured where it is read: no shuffle, no window, whatever the vertex count.
-Sums are taken about the ring's first vertex, which gives the same result as the textbook
-shoelace formula without the cancellation error of multiplying large projected coordinates.
+By default the sums are the textbook shoelace sums about the coordinate origin, so results
+agree with other implementations of the same formula to the last digits; ``about_first_vertex``
+takes them about the ring's first vertex instead, which avoids the cancellation error of
+multiplying large coordinates (about eight significant digits are otherwise lost).
 """
 
 from __future__ import annotations
@@ -58,13 +60,16 @@ def _planar(p: Column) -> Column:
     return F.struct(p["lon"].alias("x"), p["lat"].alias("y"))
 
 
-def _moments(df: DataFrame, points: str, out: str) -> DataFrame:
+def _moments(df: DataFrame, points: str, out: str, about_first_vertex: bool = False
+             ) -> DataFrame:
     """Adds ``out`` = struct(a2, sx, sy, ox, oy) of the ring of (x, y) points in column
     ``points``: twice the signed area and the first moments (times 6A), all taken about the
-    origin (ox, oy) = the ring's first vertex. Each vertex is paired with its successor
-    (wrapping around) by zipping the array with its rotation, and the pairs are folded once."""
+    origin (ox, oy): (0, 0), or the ring's first vertex when ``about_first_vertex``. Each vertex
+    is paired with its successor (wrapping around) by zipping the array with its rotation, and
+    the pairs are folded once."""
     pts = F.col(points)
-    o = F.element_at(pts, 1)
+    o = (F.element_at(pts, 1) if about_first_vertex
+         else F.struct(F.lit(0.0).alias("x"), F.lit(0.0).alias("y")))
     rel = F.transform(pts, lambda p: F.struct((p["x"] - o["x"]).alias("x"),
                                               (p["y"] - o["y"]).alias("y")))
     staged = df.withColumn("__rel", rel).withColumn("__o", o)
@@ -88,7 +93,7 @@ def _moments(df: DataFrame, points: str, out: str) -> DataFrame:
 
 
 def polygon_area(polygons: DataFrame, name: str = "name", coords: str = "coordinates",
-                 polygon_id: str = "polygon_id") -> DataFrame:
+                 polygon_id: str = "polygon_id", about_first_vertex: bool = False) -> DataFrame:
     """(polygon_id, name, area_sq_m, ground_sq_m) per polygon.
 
     area_sq_m is the shoelace area of the ring projected to Web Mercator metres; ground_sq_m
@@ -100,19 +105,20 @@ def polygon_area(polygons: DataFrame, name: str = "name", coords: str = "coordin
     distinct_lat = F.transform(F.array_distinct("__pts"), lambda q: q["lat"])
     p = p.withColumn("__lat", F.aggregate(distinct_lat, F.lit(0.0), lambda a, v: a + v)
                      / F.size(distinct_lat))
-    m = _moments(p, "__xy", "__m")
+    m = _moments(p, "__xy", "__m", about_first_vertex)
     area = F.abs(F.col("__m.a2")) / 2
     return m.select(polygon_id, name, area.alias("area_sq_m"),
                     (area * F.pow(F.cos(F.radians("__lat")), 2)).alias("ground_sq_m"))
 
 
 def polygon_centroid(polygons: DataFrame, name: str = "name", coords: str = "coordinates",
-                     polygon_id: str = "polygon_id") -> DataFrame:
+                     polygon_id: str = "polygon_id", about_first_vertex: bool = False
+                     ) -> DataFrame:
     """(polygon_id, name, longitude, latitude): area-weighted centroid of the planar ring
     (x = lon, y = lat). Reversing the vertex order leaves it unchanged."""
     p = polygons.select(polygon_id, name, F.transform(ring_points(F.col(coords)), _planar)
                         .alias("__xy"))
-    m = _moments(p, "__xy", "__m")
+    m = _moments(p, "__xy", "__m", about_first_vertex)
     six_a = F.col("__m.a2") * 3
     return m.select(polygon_id, name, (F.col("__m.ox") + F.col("__m.sx") / six_a)
                     .alias("longitude"),

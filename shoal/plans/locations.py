@@ -34,7 +34,10 @@ def section_vertex_mean(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def polygon_area(spark: SparkSession, source_dir: str) -> DataFrame:
-    return spatial.polygon_area(numbered_polygons(SourceCatalog(spark, source_dir)))
+    """Areas in projected metres are sums of products near 1e13, so they are taken about each
+    ring's first vertex, which keeps their digits exact well below a square metre."""
+    return spatial.polygon_area(numbered_polygons(SourceCatalog(spark, source_dir)),
+                                about_first_vertex=True)
 
 
 def polygon_centroid(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -84,7 +84,27 @@ def _key(row):
     return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
 
 
-def assert_same_rows(actual: list[tuple], expected: list[tuple]):
+def _close(x, y, rel_tol: float) -> bool:
+    if x == y:
+        return True
+    if isinstance(x, tuple) and isinstance(y, tuple) and len(x) == len(y):
+        return all(_close(a, b, rel_tol) for a, b in zip(x, y))
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=rel_tol, abs_tol=1e-9)
+    return False
+
+
+def assert_same_rows(actual: list[tuple], expected: list[tuple], rel_tol: float = 0.0):
+    """Equal as multisets of rows; floats are compared rounded to six places, or within
+    ``rel_tol`` when it is given (for sums of large products, whose last digits depend on the
+    order of summation)."""
+    if rel_tol:
+        a = sorted((tuple(v for v in r) for r in actual), key=_key)
+        e = sorted((tuple(v for v in r) for r in expected), key=_key)
+        assert len(a) == len(e), f"row count {len(a)} != {len(e)}"
+        for x, y in zip(a, e):
+            assert _close(x, y, rel_tol), f"{x} != {y}"
+        return
     a = sorted((tuple(_norm(v) for v in r) for r in actual), key=_key)
     e = sorted((tuple(_norm(v) for v in r) for r in expected), key=_key)
     assert len(a) == len(e), f"row count {len(a)} != {len(e)}"
