@@ -111,26 +111,36 @@ class RuleBook:
     # ------------------------------------------------------------------ applying
     @staticmethod
     def _chain(rules: list[Rule], x: Column, default: Column) -> Column:
-        """``CASE`` over the rules in order: exact runs grouped by target into IN sets."""
+        """``CASE`` over the rules in order. A run of consecutive exact rules is one branch: a
+        hash-set membership test (``IN``, compiled to ``InSet``) whose value is looked up in a
+        literal map, so the generated code stays small however many patterns a run holds."""
         expr = None
-        run: dict[str | None, list[str]] = {}
+        run: dict[str, str | None] = {}
 
-        def add(cond: Column, target: str | None):
+        def add(cond: Column, value: Column):
             nonlocal expr
-            value = F.lit(target).cast("string")
             expr = F.when(cond, value) if expr is None else expr.when(cond, value)
 
         def flush():
-            for target, patterns in run.items():
-                add(x.isin(patterns), target)
+            if not run:
+                return
+            targets = set(run.values())
+            if len(targets) == 1:
+                value = F.lit(targets.pop()).cast("string")
+            else:
+                pairs = []
+                for pattern, target in run.items():
+                    pairs += [F.lit(pattern), F.lit(target).cast("string")]
+                value = F.try_element_at(F.create_map(*pairs), x)
+            add(x.isin(list(run)), value)
             run.clear()
 
         for r in rules:
             if r.kind == EXACT:
-                run.setdefault(r.target, []).append(r.pattern)
+                run.setdefault(r.pattern, r.target)
             else:
                 flush()
-                add(x.rlike(r.pattern), r.target)
+                add(x.rlike(r.pattern), F.lit(r.target).cast("string"))
         flush()
         return default if expr is None else expr.otherwise(default)
 

@@ -37,11 +37,11 @@ def clean_current_surveys(raw: DataFrame, rules: RuleBook) -> DataFrame:
     Crew, comments and times are dropped; repeated rows are kept."""
     s = with_clean_names(raw.drop("Snorkelers", "ShoreCrew", "Comments", "TimeOfTemperature",
                                   "SnorkelStartTime", "SnorkelEndTime"))
+    s = s.withColumn("__normalised", normalize_name(F.col("section_name")))
     named = s.select(
         "survey_id", "date", "flow",
         rules.apply("weather_current", F.col("weather_code")).alias("weather"),
-        rules.apply("section_current", normalize_name(F.col("section_name")))
-        .alias("section_name"),
+        rules.apply("section_current", F.col("__normalised")).alias("section_name"),
         "units_covered", "turbidity", "temperature", "visibility", "survey_type")
     numbered = named.withColumn(
         "section_number",
@@ -56,10 +56,10 @@ def clean_early_surveys(raw: DataFrame, weather: DataFrame, rules: RuleBook) ->
                                     "SectionType", "Units", "Visibility", "Temperature",
                                     "WeatherCode"))
     s = decode_lookup(s, weather, "weather_code", "WeatherCode", "Weather", "weather_label")
+    s = s.withColumn("__titled", title_case(F.col("location")))
     return s.select(
         "survey_id", "date", F.col("river_flow").alias("flow"),
-        F.lower(rules.apply("section_early", title_case(F.col("location"))))
-        .alias("section_name"),
+        F.lower(rules.apply("section_early", F.col("__titled"))).alias("section_name"),
         F.lower("survey_type").alias("survey_type"), F.lower("section_type").alias("section_type"),
         F.col("units").alias("units_covered"), "visibility", "temperature",
         F.lower("weather_label").alias("weather"))
@@ -71,9 +71,13 @@ def clean_current_observations(raw: DataFrame, species: DataFrame, rules: RuleBo
     unit codes canonicalised; the woody-debris count folded into the cover code as ``C``."""
     s = with_clean_names(raw.drop("Observer", "Comments"))
     s = decode_lookup(s, species, "species", "SpeciesCode", "Species", "label")
+    # The sorted codes get their own projection, so each rule branch reads a column instead of
+    # repeating the sort (Catalyst keeps a non-trivial expression used several times apart).
+    s = s.withColumns({"__cover": canonical_packed(F.col("i_cover")),
+                       "__substrate": sort_chars(F.col("substrate"))})
     label = F.col("label")
-    cover = rules.apply("cover_current", canonical_packed(F.col("i_cover")))
-    substrate = rules.apply("substrate_current", sort_chars(F.col("substrate")))
+    cover = rules.apply("cover_current", F.col("__cover"))
+    substrate = rules.apply("substrate_current", F.col("__substrate"))
     return s.select(
         F.col("obs_id").alias("observation_id"), F.col("sid").alias("survey_id"),
         rules.apply("unit_current", F.col("unit")).alias("unit"), "count",
@@ -96,16 +100,17 @@ def clean_early_observations(raw: DataFrame, taxa: DataFrame, rules: RuleBook,
     s = with_clean_names(raw.drop("MaxFL", "BankDistance", "FishDepth", "AdjVelocity",
                                   "Snorkler", "Comments"))
     s = decode_lookup(s, taxa, "species", "OrganismCode", "CommonName", "label")
+    s = s.withColumns({"__unit": F.upper("unit"), "__cover": canonical_packed(F.col("hu_cicover"))})
     label = F.col("label")
     out = s.select(
         F.col("obs_id").alias("observation_id"), "survey_id",
-        rules.apply("unit_early", F.upper("unit")).alias("unit"),
+        rules.apply("unit_early", F.col("__unit")).alias("unit"),
         F.col("number").alias("count"),
         F.lower(rules.apply("species_early", label)).alias("species"),
         rules.apply("run_early", label).alias("run"),
         rules.apply("clipped_early", label).try_cast("boolean").alias("clipped"),
         F.col("fl").alias("fork_length"), F.col("hu_csubstrate").alias("substrate"),
-        rules.apply("cover_early", canonical_packed(F.col("hu_cicover"))).alias("instream_cover"),
+        rules.apply("cover_early", F.col("__cover")).alias("instream_cover"),
         digits_to_number(rules.apply("overhead_early", F.col("hu_cocover")), "int",
                          strip_spaces=True).alias("overhead_cover"),
         F.lower(rules.apply("habitat_early", F.col("hu_cunit"))).alias("channel_geomorphic_unit"),

@@ -345,9 +345,13 @@ _PAIRS = """
 
 POLYGON_AREA = f"""
 WITH {_VERTICES},
-  pts AS (SELECT polygon_id, name, position, count(*) OVER (PARTITION BY polygon_id) AS n,
-                 6378137 * radians(lon) AS x, 6378137 * ln(tan(pi() / 4 + radians(lat) / 2)) AS y
-          FROM v),
+  merc AS (SELECT polygon_id, name, position, count(*) OVER (PARTITION BY polygon_id) AS n,
+                  6378137 * radians(lon) AS mx,
+                  6378137 * ln(tan(pi() / 4 + radians(lat) / 2)) AS my
+           FROM v),
+  -- coordinates taken relative to each ring's first vertex (the area does not change)
+  pts AS (SELECT m.polygon_id, m.name, m.position, m.n, m.mx - f.mx AS x, m.my - f.my AS y
+          FROM merc m JOIN merc f ON f.polygon_id = m.polygon_id AND f.position = 1),
   {_PAIRS},
   lat AS (SELECT polygon_id, avg(lat) AS mean_lat
           FROM (SELECT DISTINCT polygon_id, lon, lat FROM v) d GROUP BY polygon_id),
