@@ -32,7 +32,12 @@ def split_wide_export(wide: DataFrame, species: DataFrame, sections: DataFrame,
     de-duplication (surveys and sites) so the export is read once per output.
     """
     w = decode_lookup(wide, species, "species", "SpeciesCode", "Species", "label")
-    name = rules.apply("section_current", normalize_name(F.col("section_name")))
+    # Costly inputs of the rule chains get their own projection, evaluated once per row.
+    w = w.withColumns({"__name": normalize_name(F.col("section_name")),
+                       "__cover": canonical_packed(F.col("instream_cover")),
+                       "__habitat": merge_by_era(F.col("hydrology"), F.col("unit_type"),
+                                                 F.col("date"), LAST_EARLY_HABITAT_YEAR)})
+    name = rules.apply("section_current", F.col("__name"))
     cleaned = w.select(
         "survey_id", "date",
         null_sentinels(F.col("flow"), [0.0]).alias("flow"),
@@ -44,12 +49,10 @@ def split_wide_export(wide: DataFrame, species: DataFrame, sections: DataFrame,
         rules.apply("run_current", F.col("label")).alias("run"),
         rules.apply("clipped_current", F.col("label")).try_cast("boolean").alias("clipped"),
         F.col("est_size").alias("fork_length"), "size_class", "substrate",
-        null_sentinels(rules.apply("cover_current", canonical_packed(F.col("instream_cover"))),
+        null_sentinels(rules.apply("cover_current", F.col("__cover")),
                        INVALID_COVER_CODES).alias("instream_cover"),
         null_sentinels(F.col("overhead_cover"), INVALID_OVERHEAD_CODES).alias("overhead_cover"),
-        F.lower(rules.apply("habitat_current",
-                            merge_by_era(F.col("hydrology"), F.col("unit_type"), F.col("date"),
-                                         LAST_EARLY_HABITAT_YEAR)))
+        F.lower(rules.apply("habitat_current", F.col("__habitat")))
         .alias("channel_geomorphic_unit"),
         F.col("water_depth_m").alias("depth"))
     cleaned = cleaned.withColumn(
