@@ -142,15 +142,27 @@ def column_domains(df: DataFrame, table_name: str) -> DataFrame:
         bounded = isinstance(f.dataType, NUMERIC + (T.DateType,))
         aggs += [F.count_if(c.isNull()).alias(f"z{i}"), F.count_distinct(c).alias(f"d{i}")]
         if bounded:
-            aggs += [as_text(F.min(c), f.dataType).alias(f"lo{i}"),
-                     as_text(F.max(c), f.dataType).alias(f"hi{i}")]
-        lo = F.col(f"lo{i}") if bounded else F.lit(None).cast("string")
-        hi = F.col(f"hi{i}") if bounded else F.lit(None).cast("string")
-        entries.append((f.name, [F.col(f"z{i}"), F.col(f"d{i}"), lo, hi]))
+            aggs += [F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}")]
+        # Bounds travel as (double, other text) so that doubles are formatted by one shared
+        # expression after the reshape, not once per column inside the aggregation.
+        is_double = isinstance(f.dataType, (T.DoubleType, T.FloatType))
+
+        def bound(name: str):
+            if not bounded:
+                return [F.lit(None).cast("double"), F.lit(None).cast("string")]
+            if is_double:
+                return [F.col(name).cast("double"), F.lit(None).cast("string")]
+            return [F.lit(None).cast("double"), F.col(name).cast("string")]
+
+        entries.append((f.name, [F.col(f"z{i}"), F.col(f"d{i}"), *bound(f"lo{i}"),
+                                 *bound(f"hi{i}")]))
     row = df.agg(*aggs)
     out = _unpivot_one_row(row, [], entries, ["column_name", "null_count", "distinct_count",
-                                              "min_value", "max_value"])
-    return out.select(F.lit(table_name).alias("table_name"), "*")
+                                              "lo_d", "lo_t", "hi_d", "hi_t"])
+    return out.select(F.lit(table_name).alias("table_name"), "column_name", "null_count",
+                      "distinct_count",
+                      F.coalesce(double_text(F.col("lo_d")), F.col("lo_t")).alias("min_value"),
+                      F.coalesce(double_text(F.col("hi_d")), F.col("hi_t")).alias("max_value"))
 
 
 def histogram_bounds(df: DataFrame, col: str) -> tuple[float | None, float | None]:
