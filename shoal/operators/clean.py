@@ -29,6 +29,11 @@ def in_values(c: Column, values: list) -> Column:
     return F.coalesce(c.isin(values), F.lit(False))
 
 
+def match_pattern(c: Column, regex: str) -> Column:
+    """Case-sensitive, unanchored regex match that is never NULL: a NULL value does not match."""
+    return F.coalesce(c.rlike(regex), F.lit(False))
+
+
 def classify_membership(c: Column, values: list, yes: str, no: str) -> Column:
     """``yes`` for listed values, ``no`` for everything else, NULL included."""
     return F.when(in_values(c, values), F.lit(yes)).otherwise(F.lit(no))

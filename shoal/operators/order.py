@@ -47,3 +47,19 @@ def slice_rows(df: DataFrame, order: list[Column], offset: int, n: int,
     w = Window.orderBy(*order)
     return (head.withColumn(name, F.row_number().over(w).cast("bigint"))
             .where(F.col(name) > offset))
+
+
+def first_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """The first whole row of each key in the order of ``order`` (ties broken by the remaining
+    columns, so the choice is deterministic).
+
+    One aggregation keeps the smallest (order, row) struct per key; it combines map-side, so a
+    key holding a large share of the rows is reduced in every task before the shuffle, and no
+    window has to sort a whole key group in one task.
+    """
+    rest = [c for c in df.columns if c not in keys]
+    ordered = [c for c in order if c in rest] + [c for c in rest if c not in order]
+    best = F.min(F.struct(*[F.col(c).alias(c) for c in ordered]))
+    return (df.groupBy(*keys).agg(best.alias("__first"))
+            .select(*keys, *[F.col(f"__first.{c}").alias(c) for c in rest])
+            .select(*df.columns))

@@ -79,6 +79,34 @@ def group_count(df: DataFrame, keys: list[str | Column], name: str = "n") -> Dat
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
+def frequency_table(df: DataFrame, col: str, include_null: bool = True,
+                    name: str = "rows") -> DataFrame:
+    """Rows per value of ``col``; NULL is one of the values unless ``include_null`` is off."""
+    src = df if include_null else df.where(F.col(col).isNotNull())
+    return group_count(src, [col], name)
+
+
+def count_distinct_values(df: DataFrame, col: str) -> DataFrame:
+    """(distinct_values, non_null_values, null_rows): distinct values of ``col`` with NULL
+    counted as one value when present, distinct non-NULL values, and rows holding NULL."""
+    c = F.col(col)
+    non_null = F.count_distinct(c)
+    nulls = F.count_if(c.isNull())
+    return df.agg((non_null + F.when(nulls > 0, 1).otherwise(0)).alias("distinct_values"),
+                  non_null.alias("non_null_values"), nulls.alias("null_rows"))
+
+
+def agreement_count(df: DataFrame, a: str, b: str) -> DataFrame:
+    """(both, equal, only_a, only_b, neither): how often two columns that should agree are both
+    recorded, equal, or recorded on one side only."""
+    x, y = F.col(a), F.col(b)
+    return df.agg(F.count_if(x.isNotNull() & y.isNotNull()).alias("both"),
+                  F.count_if(x == y).alias("equal"),
+                  F.count_if(x.isNotNull() & y.isNull()).alias("only_a"),
+                  F.count_if(x.isNull() & y.isNotNull()).alias("only_b"),
+                  F.count_if(x.isNull() & y.isNull()).alias("neither"))
+
+
 def duplicate_keys(df: DataFrame, keys: list[str], name: str = "n") -> DataFrame:
     """Keys that occur more than once, with their row count."""
     return group_count(df, keys, name).where(F.col(name) > 1)
