@@ -14,7 +14,7 @@ from shoal.functions.names import clean_names
 from shoal.functions.text import list_tokens
 from shoal.operators.clean import fill_since, in_values, strip_unit_letter
 from shoal.operators.joins import checked_broadcast
-from shoal.operators.profile import key_audit
+from shoal.operators.profile import agreement_count, key_audit
 from shoal.plans import cleaning
 from shoal.plans.release import (CURRENT, HISTORICAL, MULTI_UNIT_LABELS,
                                  RANDOM_SECTION_FROM_YEAR, SURVEY_COLUMNS, UNIT_SURVEY_FROM_YEAR,
@@ -319,12 +319,8 @@ def presence_flags(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def size_field_agreement(spark: SparkSession, source_dir: str) -> DataFrame:
     fe = SourceCatalog(spark, source_dir).fish_counts_early
-    fl, mx = F.col("FL"), F.col("MaxFL")
-    return fe.agg(F.count_if(fl.isNotNull() & mx.isNotNull()).alias("both"),
-                  F.count_if(fl == mx).alias("equal"),
-                  F.count_if(fl.isNotNull() & mx.isNull()).alias("fl_only"),
-                  F.count_if(fl.isNull() & mx.isNotNull()).alias("max_only"),
-                  F.count_if(fl.isNull() & mx.isNull()).alias("neither"))
+    return agreement_count(fe, "FL", "MaxFL").withColumnsRenamed(
+        {"only_a": "fl_only", "only_b": "max_only"})
 
 
 def count_distinct_units(spark: SparkSession, source_dir: str) -> DataFrame:
