@@ -173,8 +173,12 @@ class RuleBook:
         exact = (rs.where(F.col("kind") == EXACT)
                  .groupBy(F.col("pattern").alias("__pattern"))
                  .agg(F.min_by(F.struct("priority", "target"), "priority").alias("__exact")))
+        # Regex rules cannot be joined on; they stay an inline chain, fetched after a bound.
         regex_rows = (rs.where(F.col("kind") == REGEX).orderBy("priority")
-                      .select("priority", "pattern", "target").collect())
+                      .select("priority", "pattern", "target")
+                      .limit(self.inline_limit + 1).collect())
+        if len(regex_rows) > self.inline_limit:
+            raise RuleSetTooLarge(f"{name}: more than {self.inline_limit} regex rules")
         regex_hit = None
         for r in regex_rows:
             hit = F.struct(F.lit(r.priority).alias("priority"),
