@@ -157,11 +157,14 @@ def reconcile_unit_sections(spark: SparkSession, source_dir: str) -> DataFrame:
     rel = Release(spark, source_dir)
     surveys = rel.current_surveys.select(F.col("survey_id").alias("__sid"),
                                          F.col("section_name").alias("survey_section")).distinct()
-    seen = (rel.sources.fish_counts.select("SID", F.col("Unit").alias("unit"))
-            .where(F.col("unit").isNotNull())
-            .join(surveys, F.col("SID") == F.col("__sid"))
+    # Observations are counted per (survey, unit) before the join, so the join sees one row
+    # per pair rather than one per observation, and a hot unit or survey is combined map-side.
+    pairs = (rel.sources.fish_counts.where(F.col("Unit").isNotNull())
+             .groupBy("SID", F.col("Unit").alias("unit"))
+             .agg(F.count(F.lit(1)).alias("__n")))
+    seen = (pairs.join(surveys, F.col("SID") == F.col("__sid"))
             .groupBy("unit", "survey_section")
-            .agg(F.count(F.lit(1)).alias("observations"),
+            .agg(F.sum("__n").cast("bigint").alias("observations"),
                  F.count_distinct("SID").alias("surveys")))
     lookup = checked_broadcast(rel.sources.section_units.where(F.col("unit").isNotNull())
                                .select(F.col("unit").alias("__u"),

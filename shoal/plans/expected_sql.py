@@ -868,3 +868,13 @@ WITH {_OBSERVATION_UNION},
 SELECT grid.source, grid.outcome, CAST(COALESCE(sum(t.rows), 0) AS BIGINT) AS rows
 FROM grid LEFT JOIN tallies t USING (source, outcome) GROUP BY ALL
 """
+
+RECONCILE_UNIT_SECTIONS = f"""
+WITH s AS (SELECT DISTINCT survey_id, section_name FROM ({CLEAN_CURRENT_SURVEYS}) c),
+  u AS (SELECT DISTINCT unit, section_name FROM section_units WHERE unit IS NOT NULL)
+SELECT f.Unit AS unit, u.section_name AS lookup_section, s.section_name AS survey_section,
+       count(*) AS observations, count(DISTINCT f.SID) AS surveys
+FROM fish_counts f JOIN s ON s.survey_id = f.SID JOIN u ON u.unit = f.Unit
+WHERE u.section_name IS DISTINCT FROM s.section_name
+GROUP BY ALL
+"""
