@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoal.operators.joins import checked_broadcast
-from shoal.operators.profile import (approx_quartiles, column_domains, distinct_values,
+from shoal.operators.profile import (approx_quartiles, as_text, column_domains, distinct_values,
                                      histogram, histogram_bounds, numeric_summary, side_by_side)
 from shoal.plans.release import PUBLISHED, Release
 from shoal.sources.catalog import SourceCatalog
@@ -67,16 +67,23 @@ def field_coverage_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     src = SourceCatalog(spark, source_dir)
     dates = (src.snorkel_surveys.where(F.col("Date").isNotNull())
              .groupBy(F.col("SurveyID").alias("__sid")).agg(F.min("Date").alias("__date")))
-    obs = src.fish_counts.select("SID", *COVERAGE_FIELDS) \
-        .join(dates, F.col("SID") == F.col("__sid"))
-    aggs = [F.count(F.lit(1)).alias("rows")]
+    types = {f.name: f.dataType for f in src.fish_counts.schema.fields}
+    # Statistics per survey first (they combine map-side), so the join to the survey dates
+    # sees one row per survey; the per-year figures are then combined from those.
+    per_survey = [F.count(F.lit(1)).alias("n")]
     for i, c in enumerate(COVERAGE_FIELDS):
-        aggs += [F.count(c).alias(f"r{i}"), F.min(c).cast("string").alias(f"lo{i}"),
-                 F.max(c).cast("string").alias(f"hi{i}")]
+        per_survey += [F.count(c).alias(f"r{i}"), F.min(c).alias(f"lo{i}"),
+                       F.max(c).alias(f"hi{i}")]
+    obs = (src.fish_counts.groupBy("SID").agg(*per_survey)
+           .join(dates, F.col("SID") == F.col("__sid")))
+    aggs = [F.sum("n").cast("bigint").alias("rows")]
+    for i, c in enumerate(COVERAGE_FIELDS):
+        aggs += [F.sum(f"r{i}").cast("bigint").alias(f"r{i}"), F.min(f"lo{i}").alias(f"lo{i}"),
+                 F.max(f"hi{i}").alias(f"hi{i}")]
     per_year = obs.groupBy(F.year("__date").alias("year")).agg(*aggs)
     entries = F.array(*[F.struct(F.lit(c).alias("field"), F.col(f"r{i}").alias("recorded"),
-                                 F.col(f"lo{i}").alias("min_value"),
-                                 F.col(f"hi{i}").alias("max_value"))
+                                 as_text(F.col(f"lo{i}"), types[c]).alias("min_value"),
+                                 as_text(F.col(f"hi{i}"), types[c]).alias("max_value"))
                         for i, c in enumerate(COVERAGE_FIELDS)])
     return per_year.select("year", "rows", F.inline(entries)) \
         .select("year", "field", "rows", "recorded", "min_value", "max_value")

@@ -86,18 +86,22 @@ def run_composition_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     rel = Release(spark, source_dir)
 
     def dated(obs: DataFrame, surveys: DataFrame, source: str) -> DataFrame:
+        # Totals per (survey, run) first: the join to the survey dates then sees one row per
+        # pair, and a survey holding many of the rows is combined map-side.
+        per_survey = (obs.where(F.col("species") == RUN_SPECIES)
+                      .groupBy("survey_id", "run")
+                      .agg(F.sum("count").alias("__fish"), F.count(F.lit(1)).alias("__n")))
         dates = (surveys.where(F.col("Date").isNotNull())
                  .groupBy(F.col("SurveyID").alias("__sid")).agg(F.min("Date").alias("__date")))
-        return (obs.where(F.col("species") == RUN_SPECIES)
-                .join(dates, F.col("survey_id") == F.col("__sid"))
+        return (per_survey.join(dates, F.col("survey_id") == F.col("__sid"))
                 .select(F.lit(source).alias("source"), F.year("__date").alias("year"), "run",
-                        "count"))
+                        "__fish", "__n"))
 
     both = dated(rel.early_observations, rel.sources.snorkel_surveys_early, HISTORICAL) \
         .unionByName(dated(rel.current_observations, rel.sources.snorkel_surveys, CURRENT))
     return (both.groupBy("source", "year", "run")
-            .agg(F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("fish"),
-                 F.count(F.lit(1)).alias("observations")))
+            .agg(F.coalesce(F.sum("__fish"), F.lit(0)).cast("bigint").alias("fish"),
+                 F.sum("__n").cast("bigint").alias("observations")))
 
 
 def survey_effort_by_section_year(spark: SparkSession, source_dir: str) -> DataFrame:
