@@ -19,6 +19,7 @@ from shoal.operators.joins import decode_lookup
 from shoal.operators.rules import RuleBook
 from shoal.plans.recoding import LAST_EARLY_HABITAT_YEAR, PERMANENT_SECTIONS
 from shoal.plans.release import MULTI_UNIT_LABELS
+from shoal.session import checkpoint_dir
 
 INVALID_OVERHEAD_CODES = [4]  # overhead-cover code treated as unrecorded by the archived rules
 INVALID_COVER_CODES = ["BG"]  # packed cover code treated as unrecorded by the archived rules
@@ -28,8 +29,8 @@ def split_wide_export(wide: DataFrame, species: DataFrame, sections: DataFrame,
                       rules: RuleBook) -> dict[str, DataFrame]:
     """{"surveys", "sites", "observations"} from one wide export.
 
-    The cleaned wide rows are one projection; each output is a projection of it with its own
-    de-duplication (surveys and sites) so the export is read once per output.
+    The cleaned wide rows are one projection, checkpointed once; each output is a projection of
+    it with its own de-duplication (surveys and sites).
     """
     w = decode_lookup(wide, species, "species", "SpeciesCode", "Species", "label")
     # Costly inputs of the rule chains get their own projection, evaluated once per row.
@@ -60,6 +61,10 @@ def split_wide_export(wide: DataFrame, species: DataFrame, sections: DataFrame,
     cleaned = cleaned.withColumn(
         "section_type", classify_membership(F.col("section_number"), PERMANENT_SECTIONS,
                                             "permanent", "random"))
+    # Materialised once in the shared checkpoint folder: the three outputs are projections of
+    # it, and the export is not cleaned again for each of them.
+    checkpoint_dir(cleaned.sparkSession)
+    cleaned = cleaned.checkpoint(eager=True)
     surveys = cleaned.select("survey_id", "date", "flow", "temperature", "turbidity",
                              "visibility", "weather", "survey_type", "units_covered",
                              "section_name", "section_number", "section_type").distinct()
