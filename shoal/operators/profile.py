@@ -211,11 +211,13 @@ def bin_of(x: Column, lo: float, hi: float, bins: int) -> Column:
 
 
 def histogram(df: DataFrame, col: str, bins: int = 30, by: list[str] | None = None,
-              extra: list[Column] | None = None, bounds=None) -> DataFrame:
+              extra: list[Column] | None = None, bounds=None,
+              weight: str | None = None) -> DataFrame:
     """Counts of non-null ``col`` in equal-width bins from its minimum to its maximum.
 
     Without ``by``: one row per bin (empty bins included) with lower, upper and rows. With
-    ``by``: one row per (group, bin) that has rows, plus any ``extra`` aggregates.
+    ``by``: one row per (group, bin) that has rows, plus any ``extra`` aggregates. ``weight``
+    names a column of row counts when ``df`` is already a tally of (value, rows).
     """
     spark = df.sparkSession
     lo, hi = bounds if bounds is not None else histogram_bounds(df, col)
@@ -228,7 +230,8 @@ def histogram(df: DataFrame, col: str, bins: int = 30, by: list[str] | None = No
                                      F.lit(None).cast("double").alias("upper"),
                                      F.lit(0).cast("bigint").alias("rows"))
     binned = df.where(F.col(col).isNotNull()).withColumn("bin", bin_of(F.col(col), lo, hi, bins))
-    aggs = [F.count(F.lit(1)).alias("rows"), *(extra or [])]
+    rows = F.sum(weight).cast("bigint") if weight else F.count(F.lit(1))
+    aggs = [rows.alias("rows"), *(extra or [])]
     if by:
         return binned.groupBy(*by, "bin").agg(*aggs)
     counts = binned.groupBy("bin").agg(*aggs)

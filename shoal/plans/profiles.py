@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from shoal.operators.joins import checked_broadcast
 from shoal.operators.profile import (approx_quartiles, as_text, column_domains, distinct_values,
-                                     histogram, histogram_bounds, numeric_summary, side_by_side)
+                                     histogram, numeric_summary, side_by_side)
 from shoal.plans.release import PUBLISHED, Release
+from shoal.session import checkpoint_dir
 from shoal.sources.catalog import SourceCatalog
 
 HISTOGRAM_BINS = 30
@@ -36,18 +37,28 @@ def approx_numeric_profile(spark: SparkSession, source_dir: str) -> DataFrame:
                                       ["Number", "FL", "Depth", "Velocity"]))
 
 
+def fork_length_tallies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """(species, fork_length, rows, fish) over the published observations with a fork length,
+    checkpointed: the bounds and the bins of the histograms are both taken from this tally, so
+    the observations are built and read once. Measured lengths repeat, so the tally is far
+    smaller than the observations (and never larger)."""
+    checkpoint_dir(spark)
+    obs = Release(spark, source_dir).fish_observations.where(F.col("fork_length").isNotNull())
+    return (obs.groupBy("species", "fork_length")
+            .agg(F.count(F.lit(1)).alias("rows"), F.sum("count").alias("fish"))
+            .checkpoint(eager=True))
+
+
 def fork_length_histogram(spark: SparkSession, source_dir: str,
                           bins: int = HISTOGRAM_BINS) -> DataFrame:
-    obs = Release(spark, source_dir).fish_observations
-    return histogram(obs, "fork_length", bins)
+    return histogram(fork_length_tallies(spark, source_dir), "fork_length", bins, weight="rows")
 
 
 def fork_length_by_species_histogram(spark: SparkSession, source_dir: str,
                                      bins: int = HISTOGRAM_BINS) -> DataFrame:
-    obs = Release(spark, source_dir).fish_observations
-    bounds = histogram_bounds(obs, "fork_length")
-    return histogram(obs, "fork_length", bins, by=["species"],
-                     extra=[F.sum("count").cast("bigint").alias("fish")], bounds=bounds) \
+    tally = fork_length_tallies(spark, source_dir)
+    return histogram(tally, "fork_length", bins, by=["species"], weight="rows",
+                     extra=[F.sum("fish").cast("bigint").alias("fish")]) \
         .select("species", "bin", "rows", "fish")
 
 
