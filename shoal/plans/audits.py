@@ -69,19 +69,29 @@ def split_checked(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, bad
 
 
-def validate_sources(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Counts rows failing each source check; failing rows are written to a quarantine table
-    per source (one row per failed check) and the clean rows are returned by ``split_checked``
-    for the next step."""
-    src = SourceCatalog(spark, source_dir)
+def _flagged_sources(src: SourceCatalog) -> dict[str, tuple[DataFrame, list[str]]]:
     s_cur, s_early = src.snorkel_surveys, src.snorkel_surveys_early
-    flagged = {
+    return {
         "snorkel_surveys": (flag_surveys(s_cur), SURVEY_CHECKS),
         "snorkel_surveys_early": (flag_surveys(s_early), SURVEY_CHECKS),
         "fish_counts": (flag_observations(src.fish_counts, "SID", s_cur), OBSERVATION_CHECKS),
         "fish_counts_early": (flag_observations(src.fish_counts_early, "SurveyID", s_early),
                               OBSERVATION_CHECKS),
     }
+
+
+def clean_source_rows(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The rows of each checked source table that pass every check, columns unchanged: the
+    input of the next step once ``validate_sources`` has set the failing rows aside."""
+    flagged = _flagged_sources(SourceCatalog(spark, source_dir))
+    return {table: split_checked(df)[0] for table, (df, _) in flagged.items()}
+
+
+def validate_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts rows failing each source check; failing rows are written to a quarantine table
+    per source (one row per failed check, with the check name), and ``clean_source_rows`` gives
+    the passing rows unchanged."""
+    flagged = _flagged_sources(SourceCatalog(spark, source_dir))
     counts = []
     for table, (df, _) in flagged.items():
         _, bad = split_checked(df)
