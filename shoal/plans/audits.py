@@ -224,35 +224,41 @@ OUTCOMES = ["null_unit", "multi_unit", "no_survey", "duplicate", "published"]
 
 def raw_to_published_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every raw observation row's outcome, by the first reason that applies: null unit
-    (early rows), multi-unit label, no dated survey, duplicate of a kept row, else published."""
+    (early rows), multi-unit label, no dated survey, duplicate of a kept row, else published.
+
+    One pass: each source is cleaned once and every row is tagged with its first reason. Rows
+    already accounted for have their columns blanked, so they collapse into one group per
+    (source, reason); the others are grouped on all published columns, which counts the kept
+    rows (groups) and their duplicates (rows beyond the first) together.
+    """
     rel = Release(spark, source_dir)
     early = cleaning.clean_early_observations(rel.sources.fish_counts_early,
                                               rel.sources.species_taxa, rel.rules,
                                               keep_missing_unit=True)
-    e_null = early.where(F.col("unit").isNull()).agg(F.count(F.lit(1)).alias("rows")) \
-        .select(F.lit(HISTORICAL).alias("source"), F.lit("null_unit").alias("outcome"), "rows")
-    raw_union = (early.where(F.col("unit").isNotNull()).withColumn("__src", F.lit(HISTORICAL))
-                 .unionByName(rel.current_observations.withColumn("__src", F.lit(CURRENT)),
-                              allowMissingColumns=True))
-    multi = (raw_union.where(in_values(F.col("unit"), MULTI_UNIT_LABELS))
-             .groupBy(F.col("__src").alias("source")).agg(F.count(F.lit(1)).alias("rows"))
-             .withColumn("outcome", F.lit("multi_unit")))
-    shaped = union_observations(rel.early_observations, rel.current_observations, rel.rules)
-    known = rel.survey_characteristics.select(F.col("survey_id").alias("__sid")).distinct()
+    shaped = union_observations(early, rel.current_observations, rel.rules,
+                                drop_multi_unit=False)
+    cols = shaped.columns
+    known = rel.survey_characteristics.select(F.col("survey_id").alias("__sid")).distinct() \
+        .withColumn("__known", F.lit(True))
     j = shaped.join(known, F.col("survey_id") == F.col("__sid"), "left")
     source = F.when(F.col("survey_id").endswith("_" + HISTORICAL), F.lit(HISTORICAL)) \
         .otherwise(F.lit(CURRENT))
-    no_survey = (j.where(F.col("__sid").isNull()).groupBy(source.alias("source"))
-                 .agg(F.count(F.lit(1)).alias("rows")).withColumn("outcome", F.lit("no_survey")))
-    groups = (j.where(F.col("__sid").isNotNull()).drop("__sid")
-              .groupBy(*shaped.columns).agg(F.count(F.lit(1)).alias("__n"))
-              .groupBy(source.alias("source"))
-              .agg(F.count(F.lit(1)).alias("published"),
-                   (F.sum("__n") - F.count(F.lit(1))).alias("duplicate")))
-    kept = groups.select("source", F.inline(F.array(
-        F.struct(F.lit("duplicate").alias("outcome"), F.col("duplicate").alias("rows")),
-        F.struct(F.lit("published").alias("outcome"), F.col("published").alias("rows")))))
-    found = e_null.unionByName(multi).unionByName(no_survey).unionByName(kept)
+    reason = (F.when((source == HISTORICAL) & F.col("unit").isNull(), F.lit("null_unit"))
+              .when(in_values(F.col("unit"), MULTI_UNIT_LABELS), F.lit("multi_unit"))
+              .when(F.col("__known").isNull(), F.lit("no_survey")))
+    tagged = j.select(source.alias("source"), reason.alias("outcome"), *cols)
+    keyed = tagged.select("source", "outcome", *[F.when(F.col("outcome").isNull(), F.col(c))
+                                                  .alias(c) for c in cols])
+    per_row = keyed.groupBy("source", "outcome", *cols).agg(F.count(F.lit(1)).alias("__n"))
+    per_reason = per_row.groupBy("source", "outcome").agg(
+        F.count(F.lit(1)).alias("__groups"), F.sum("__n").alias("__rows"))
+    entries = (F.when(F.col("outcome").isNull(), F.array(
+        F.struct(F.lit("published").alias("outcome"), F.col("__groups").alias("rows")),
+        F.struct(F.lit("duplicate").alias("outcome"),
+                 (F.col("__rows") - F.col("__groups")).alias("rows"))))
+        .otherwise(F.array(F.struct(F.col("outcome").alias("outcome"),
+                                    F.col("__rows").alias("rows")))))
+    found = per_reason.select("source", F.inline(entries))
     frame = spark.createDataFrame([(s, o) for s in (CURRENT, HISTORICAL) for o in OUTCOMES],
                                   "source string, outcome string")
     return (frame.join(found, ["source", "outcome"], "left")

@@ -79,10 +79,11 @@ def publish_surveys(early: DataFrame, current: DataFrame, sections: DataFrame,
     return s.select(*SURVEY_COLUMNS).distinct()
 
 
-def union_observations(early: DataFrame, current: DataFrame, rules) -> DataFrame:
+def union_observations(early: DataFrame, current: DataFrame, rules,
+                       drop_multi_unit: bool = True) -> DataFrame:
     """Both sources' cleaned observations in published shape, before dating: ids namespaced,
-    multi-unit labels dropped (NULL units kept), listed species patches applied, habitat
-    lower-cased and missing counts set to 0."""
+    multi-unit labels dropped (NULL units kept; ``drop_multi_unit=False`` keeps them too),
+    listed species patches applied, habitat lower-cased and missing counts set to 0."""
     e = early.select(
         "observation_id", namespace_key(F.col("survey_id"), HISTORICAL).alias("survey_id"),
         "unit", "count", "species", "fork_length", F.lit(None).cast("string").alias("size_class"),
@@ -93,7 +94,9 @@ def union_observations(early: DataFrame, current: DataFrame, rules) -> DataFrame
         "unit", "count", "species", "fork_length", "size_class", "clipped", "substrate",
         "instream_cover", "overhead_cover", "channel_geomorphic_unit", "depth",
         F.lit(None).cast("double").alias("velocity"))
-    u = e.unionByName(c).where(~in_values(F.col("unit"), MULTI_UNIT_LABELS))
+    u = e.unionByName(c)
+    if drop_multi_unit:
+        u = u.where(~in_values(F.col("unit"), MULTI_UNIT_LABELS))
     return u.withColumns({
         "species": rules.patch("observation_species_patch",
                                F.col("observation_id").cast("string"), F.col("species")),
