@@ -97,3 +97,17 @@ def list_tokens(c: Column | str, separators: str = ", -") -> Column:
     """
     pattern = "[" + "".join("\\" + ch if ch in "-]\\^[" else ch for ch in separators) + "]"
     return F.filter(F.split(_col(c), pattern), lambda t: t != "")
+
+
+MICROS_PER_DAY = 86_400_000_000
+
+
+def wall_clock_date(ts: Column | str) -> Column:
+    """The calendar date of a timestamp recorded as local wall-clock time without a zone.
+
+    Such values are read as instants whose epoch microseconds spell the wall-clock time, so the
+    date is taken from those microseconds; unlike ``to_date`` it does not move with the session
+    time zone.
+    """
+    days = F.floor(F.unix_micros(_col(ts)) / F.lit(MICROS_PER_DAY)).cast("int")
+    return F.date_from_unix_date(days)

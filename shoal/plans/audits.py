@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoal.functions.names import clean_names
-from shoal.functions.text import list_tokens
+from shoal.functions.text import list_tokens, wall_clock_date
 from shoal.operators.clean import fill_since, in_values, strip_unit_letter
 from shoal.operators.joins import checked_broadcast
 from shoal.operators.profile import agreement_count, key_audit
@@ -319,7 +319,7 @@ def late_entered_surveys(spark: SparkSession, source_dir: str,
                          threshold: int = LATE_ENTRY_DAYS) -> DataFrame:
     s = SourceCatalog(spark, source_dir).snorkel_surveys.distinct().where(
         F.col("Date").isNotNull())
-    lag = F.datediff(F.to_date("EnteredAt"), F.col("Date"))
+    lag = F.datediff(wall_clock_date("EnteredAt"), F.col("Date"))
     return (s.withColumn("__lag", lag).groupBy(F.year("Date").alias("year"))
             .agg(F.count(F.lit(1)).alias("surveys"),
                  F.count_if(F.col("__lag") > threshold).alias("late"),

@@ -214,3 +214,20 @@ def test_polygon_measures_of_known_shapes(spark):
         assert math.isclose(r.area_sq_m, expected, rel_tol=1e-12)
         assert math.isclose(r.ground_sq_m, expected * math.cos(math.radians(0.5)) ** 2,
                             rel_tol=1e-12)
+
+
+def test_wall_clock_date_ignores_session_zone(spark):
+    from shoal.functions.text import wall_clock_date
+
+    df = spark.createDataFrame([(dt.datetime(2019, 5, 14, 6, 14, 1),),
+                                (dt.datetime(2019, 5, 14, 23, 59, 59),), (None,)], "t timestamp")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/Los_Angeles", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+            fixed = spark.createDataFrame(df.collect(), "t timestamp")
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            got = [r[0] for r in fixed.select(wall_clock_date("t")).collect()]
+            assert got == [dt.date(2019, 5, 14), dt.date(2019, 5, 14), None], zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
