@@ -27,6 +27,15 @@ def double_text(c: Column) -> Column:
     lead = F.regexp_extract(s, pat, 2)
     frac = F.regexp_replace(F.regexp_extract(s, pat, 3), "0+$", "")
     e = F.regexp_extract(s, pat, 4).cast("int")
+    # Some JVMs print a 17th digit where 16 already identify the double; the 16-digit rounding
+    # is used whenever it converts back to the same value.
+    alt = F.format_string("%.15e", c)
+    alt_pat = r"^-?(\d)\.(\d+)e([+-]\d+)$"
+    shorter = ((F.length(F.concat(lead, frac)) == 17) & (alt.cast("double") == c))
+    lead = F.when(shorter, F.regexp_extract(alt, alt_pat, 1)).otherwise(lead)
+    frac = F.when(shorter, F.regexp_replace(F.regexp_extract(alt, alt_pat, 2), "0+$", "")) \
+        .otherwise(frac)
+    e = F.when(shorter, F.regexp_extract(alt, alt_pat, 3).cast("int")).otherwise(e)
     digits = F.concat(lead, frac)
     sci = F.concat(sign, lead, F.when(frac != "", F.concat(F.lit("."), frac)).otherwise(""),
                    F.lit("e"), F.when(e < 0, F.lit("-")).otherwise(F.lit("+")),
