@@ -31,7 +31,8 @@ def double_text(c: Column) -> Column:
     # is used whenever it converts back to the same value.
     alt = F.format_string("%.15e", c)
     alt_pat = r"^-?(\d)\.(\d+)e([+-]\d+)$"
-    shorter = ((F.length(F.concat(lead, frac)) == 17) & (alt.cast("double") == c))
+    shorter = F.coalesce(c.isNotNull() & (F.length(F.concat(lead, frac)) == 17)
+                         & (alt.try_cast("double") == c), F.lit(False))
     lead = F.when(shorter, F.regexp_extract(alt, alt_pat, 1)).otherwise(lead)
     frac = F.when(shorter, F.regexp_replace(F.regexp_extract(alt, alt_pat, 2), "0+$", "")) \
         .otherwise(frac)

@@ -231,3 +231,11 @@ def test_wall_clock_date_ignores_session_zone(spark):
             assert got == [dt.date(2019, 5, 14), dt.date(2019, 5, 14), None], zone
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_double_text_shortest_round_trip(spark):
+    from shoal.operators.profile import double_text
+
+    vals = [None, 0.0, 2.5, 0.1, 1e-05, 0.0005, 15000000.0, 1e16, 1e22, -2.5e-07, 750000.0]
+    got = values(spark, [(v,) for v in vals], "x double", double_text(F.col("x")))
+    assert got == [None if v is None else repr(v) for v in vals]
