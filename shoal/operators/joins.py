@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 # planner (sort-merge join, or AQE's own runtime broadcast when the measured size is small).
 BROADCAST_MAX_ROWS = 200_000
 
-_checked: dict[tuple[int, int], bool] = {}
+_checked: dict[tuple, bool] = {}
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     """Whether ``df`` has at most ``max_rows`` rows; the check reads at most ``max_rows + 1``
-    rows and is remembered per plan."""
-    key = (df.semanticHash(), max_rows)
+    rows and is remembered per plan and set of input files (a rewritten table has new files)."""
+    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
     if key not in _checked:
         _checked[key] = df.limit(max_rows + 1).count() <= max_rows
     return _checked[key]
