@@ -14,7 +14,7 @@ from shoal.llm.jobs import (TOXIC_FROM, WORD_TOKENIZER, surrogate_key, tokenizer
                             toxicity_model)
 from shoal.llm.ngram_join import one_per_group
 from shoal.llm.packing import pack_documents
-from shoal.llm.staging import staged
+from shoal.llm.staging import free_name, staged
 from shoal.llm.surrogates import replace_private_data
 from shoal.llm.toxicity import toxicity_score
 
@@ -22,8 +22,9 @@ from shoal.llm.toxicity import toxicity_score
 def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that the toxicity model accepts."""
     model = toxicity_model(spark, source_dir)
-    return (docs.withColumn("toxicity score", toxicity_score(model, docs["text"]))
-            .where(F.col("toxicity score") < TOXIC_FROM).drop("toxicity score"))
+    score = free_name(docs, "score")
+    return (docs.withColumn(score, toxicity_score(model, docs["text"]))
+            .where(F.col(score) < TOXIC_FROM).drop(score))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -33,8 +34,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 def replace_private(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """All documents, with surrogates for personal data and credentials."""
-    return replace_private_data(docs, surrogate_key(), count_column="replaced entities").drop(
-        "replaced entities")
+    count = free_name(docs, "n_replaced")
+    return replace_private_data(docs, surrogate_key(), count_column=count).drop(count)
 
 
 def pack(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shoal.llm.components import connected_components
 from shoal.llm.shingles import key_count, sampled_keys, shingle_sets
-from shoal.llm.staging import staged
+from shoal.llm.staging import free_name, staged
 from shoal.operators.joins import checked_broadcast
 
 TILE_ROWS = 1024
@@ -171,18 +171,18 @@ def one_per_group(docs: DataFrame, words: int = 5, percent: int = 80, id_column:
     without words, are kept.
     """
     groups = staged(similar_documents(docs, words, percent, id_column, text_column), "groups")
-    surplus = groups.where("component_id <> " + f"`{id_column}`").select(
-        F.col(id_column).alias("surplus")).distinct()
-    own = F.col(f"`{id_column}`")
-    kept = docs.join(checked_broadcast(surplus), own == F.col("surplus"), "left_anti")
-    repeated = staged(groups.where("n_shingles > 0").groupBy(F.col(id_column).alias("repeated"))
-                      .count().where("count > 1 and repeated is not null").select("repeated"),
-                      "repeated-ids")
-    if repeated.isEmpty():
+    own, surplus, repeated = docs[id_column], free_name(docs, "surplus"), free_name(docs, "again")
+    linked = groups.where(groups["component_id"] != groups[id_column]).select(
+        groups[id_column].alias(surplus)).distinct()
+    kept = docs.join(checked_broadcast(linked), own == F.col(surplus), "left_anti")
+    ids = staged(groups.where("n_shingles > 0").groupBy(F.col(id_column).alias(repeated)).count()
+                 .where((F.col("count") > 1) & F.col(repeated).isNotNull()).select(repeated),
+                 "repeated-ids")
+    if ids.isEmpty():
         return kept
-    again = checked_broadcast(repeated)
+    again = checked_broadcast(ids)
+    place = free_name(docs, "place")
     first = F.row_number().over(Window.partitionBy(own).orderBy(F.desc_nulls_last(text_column)))
-    return kept.join(again, own == F.col("repeated"), "left_anti").unionByName(
-        kept.join(again, own == F.col("repeated"), "left_semi")
-        .withColumn("place among copies", first).where("`place among copies` = 1")
-        .drop("place among copies"))
+    return kept.join(again, own == F.col(repeated), "left_anti").unionByName(
+        kept.join(again, own == F.col(repeated), "left_semi")
+        .withColumn(place, first).where(F.col(place) == 1).drop(place))

@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoal.llm.staging import free_name
+
 #: Given names by gender and script; a name is only replaced by one of its own list.
 GIVEN_NAMES = {
     "female, Latin": ("Anna", "Carmen", "Claire", "Elena", "Emma", "Julia", "Laura", "Lucia",
@@ -31,6 +33,7 @@ GIVEN_NAMES = {
 #: Letters that stand in for each other in surnames, by case and script.
 _SURNAME_LETTERS = ("aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоу", "бвгдзклмнпрст")
 _CLASSES = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+_HEXADECIMAL = ("0123456789abcdef", "0123456789ABCDEF")
 _ROUNDS = 6
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
@@ -39,7 +42,7 @@ ENTITIES = re.compile("|".join((
     r"(?P<email>[\w.+-]+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})",
     r"(?P<phone>\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}(?!\d)"
     r"|(?<!\d)\(\d{3}\) ?\d{3}-\d{4}(?!\d))",
-    r"(?P<card>(?<![\d.])\d(?:[ -]?\d){12,18}(?![\d.]*\d))",
+    r"(?P<card>(?<![\d.])[2-6](?:[ -]?\d){12,18}(?![\d.]*\d))",
     rf"(?P<address>(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\d))",
     r"(?P<access_key>\bAKIA[0-9A-Z]{16}\b)",
     r"(?P<secret>(?<![A-Za-z])(?i:password|passwd|secret|token|api[_-]?key)\s?[=:]\s?[\"']?"
@@ -122,9 +125,11 @@ class Surrogates:
         return original[:4] + self.text(original[4:], "access key")
 
     def secret(self, original: str) -> str:
-        """The field's name and the quotes stay."""
-        name, value = re.fullmatch(r"(\w+(?:-\w+)?\s?[=:]\s?)(.*)", original, re.S).groups()
-        return name + self.text(value, "secret")
+        """The field's name and the quotes stay, and a hexadecimal value stays one."""
+        name, value, end = re.fullmatch(r"(\w+(?:-\w+)?\s?[=:]\s?[\"']?)(.*?)([\"']?)", original,
+                                        re.S).groups()
+        hexadecimal = next((a for a in _HEXADECIMAL if set(value) <= set(a)), None)
+        return name + self.text(value, "secret", (hexadecimal,) if hexadecimal else _CLASSES) + end
 
     def name(self, original: str) -> str:
         given, surname = original.split(" ")
@@ -166,8 +171,8 @@ def replace_private_data(docs: DataFrame, key: str, text_column: str = "text",
                          count_column: str = "n_replaced") -> DataFrame:
     """``docs`` with surrogates in its text column, and the number of replacements per row.
 
-    Other columns, null texts and texts without entities stay as they are. ``key`` is a secret:
-    whoever has it can undo the replacement.
+    Other columns, null texts and texts without entities stay as they are; a column named like
+    the count is replaced by it. ``key`` is a secret: whoever has it can undo the replacement.
     """
 
     @F.pandas_udf("text string, replaced int")
@@ -175,10 +180,11 @@ def replace_private_data(docs: DataFrame, key: str, text_column: str = "text",
         made = [(None, []) if t is None else replace_entities(t, _surrogates(key)) for t in texts]
         return pd.DataFrame({"text": [t for t, _ in made], "replaced": [len(f) for _, f in made]})
 
-    columns = [F.col("`made`.text").alias(c) if c == text_column else F.col(f"`{c}`")
-               for c in docs.columns]
-    return docs.withColumn("made", replaced(docs[text_column])).select(
-        *columns, F.col("made.replaced").alias(count_column))
+    made = free_name(docs, "made")
+    columns = [F.col(f"{made}.text").alias(c) if c == text_column else F.col(f"`{c}`")
+               for c in docs.columns if c != count_column]
+    return docs.withColumn(made, replaced(docs[text_column])).select(
+        *columns, F.col(f"{made}.replaced").alias(count_column))
 
 
 def surrogate_collisions(docs: DataFrame, key: str, text_column: str = "text") -> DataFrame:

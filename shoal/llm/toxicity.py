@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shoal.llm.automaton import CACHE_ENTRIES
 
-#: Terms of a group stand in for each other; each is swapped for the next one.
+#: Terms of a group stand in for each other.
 IDENTITY_TERMS = (
     ("women", "men"), ("woman", "man"), ("girls", "boys"), ("female", "male"),
     ("black", "white", "asian", "latino"), ("africans", "europeans", "asians", "americans"),
@@ -30,27 +30,35 @@ IDENTITY_TERMS = (
     ("immigrants", "natives"), ("disabled", "elderly", "young"),
 )
 SAMPLE_ROWS = 16_000
-FEATURES = 512
+FEATURES = 128
 #: Word beginnings of these lengths catch inflected forms.
 STEMS = (4, 5, 6)
 _WORDS = re.compile(r"\w+")
-_SWAP = {term: group[(i + 1) % len(group)] for group in IDENTITY_TERMS
-         for i, term in enumerate(group)}
+#: One table of swaps for each distance between two terms of a group.
+_SWAPS = [{term: group[(i + step) % len(group)] for group in IDENTITY_TERMS
+           for i, term in enumerate(group)} for step in range(1, max(map(len, IDENTITY_TERMS)))]
 
 
 def word_features(word: str) -> list[str]:
     return [word, *(word[:n] + "*" for n in STEMS if len(word) > n)]
 
 
-def text_features(text: str, swapped: bool = False) -> set[str]:
-    """Features of a text, or of its counterfactual."""
-    words = set(_WORDS.findall(text.lower()))
-    if swapped:
-        words = {_SWAP.get(w, w) for w in words}
+def text_words(text: str) -> set[str]:
+    return set(_WORDS.findall(text.lower()))
+
+
+def text_features(words: set[str]) -> set[str]:
     return {f for w in words for f in word_features(w)}
 
 
-_IDENTITY_FEATURES = frozenset(f for term in _SWAP for f in word_features(term))
+def counterfactuals(words: set[str]) -> list[set[str]]:
+    """The words with every identity term swapped, once for each other term of its group."""
+    if _SWAPS[0].keys().isdisjoint(words):
+        return []
+    return [{swap.get(w, w) for w in words} for swap in _SWAPS]
+
+
+_IDENTITY_FEATURES = frozenset(f for term in _SWAPS[0] for f in word_features(term))
 
 
 @dataclass(frozen=True)
@@ -95,13 +103,12 @@ def _hits(model: ToxicityModel) -> _Hits:
     return _last[0]
 
 
-def fit_weights(held: np.ndarray, swapped: np.ndarray, toxic: np.ndarray, ridge: float = 0.05,
+def fit_weights(held: np.ndarray, changes: np.ndarray, toxic: np.ndarray, ridge: float = 0.05,
                 fairness: float = 10.0) -> tuple[np.ndarray, float]:
     """Weights and bias that minimise the log loss, a small ridge, and ``fairness`` times the
-    squared changes of score between ``held`` and ``swapped``; by Newton's method."""
+    squared differences of score along ``changes``; by Newton's method."""
     x = np.c_[held, np.ones(len(held))]
-    change = held - swapped
-    change = np.c_[change, np.zeros(len(held))][np.abs(change).sum(axis=1) > 0]
+    change = np.c_[changes, np.zeros(len(changes))]
     penalty = 2 * fairness * change.T @ change + ridge * np.diag(np.r_[np.ones(held.shape[1]), 1e-3])
     w = np.zeros(x.shape[1])
     for _ in range(25):
@@ -134,7 +141,7 @@ def fit_toxicity(labelled: DataFrame, text_column: str = "text", label_column: s
         counts: Counter[str] = Counter()
         for batch in batches:
             for text in batch["text"]:
-                counts.update(text_features(text))
+                counts.update(text_features(text_words(text)))
         yield pd.DataFrame(counts.items(), columns=["feature", "n"])
 
     least = max(2, toxic // 400)
@@ -146,7 +153,7 @@ def fit_toxicity(labelled: DataFrame, text_column: str = "text", label_column: s
         counts: Counter[str] = Counter()
         for batch in batches:
             for text in batch["text"]:
-                counts.update(text_features(text) & candidates.keys())
+                counts.update(text_features(text_words(text)) & candidates.keys())
         yield pd.DataFrame(counts.items(), columns=["feature", "n"])
 
     in_clean = {r["feature"]: r["n"] for r in
@@ -164,19 +171,25 @@ def fit_toxicity(labelled: DataFrame, text_column: str = "text", label_column: s
     place = {f: i for i, f in enumerate(names)}
 
     def locate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        at = lambda words: sorted(place[f] for f in text_features(words) & place.keys())
         for batch in batches:
-            yield pd.DataFrame({"toxic": batch["toxic"], **{
-                column: [sorted(place[f] for f in text_features(t, swapped) & place.keys())
-                         for t in batch["text"]]
-                for column, swapped in (("held", False), ("swapped", True))}})
+            words = [text_words(text) for text in batch["text"]]
+            yield pd.DataFrame({"toxic": batch["toxic"], "held": [at(w) for w in words],
+                                "swapped": [[at(c) for c in counterfactuals(w)] for w in words]})
 
-    found = rows.mapInPandas(locate, "toxic int, held array<int>, swapped array<int>").toPandas()
+    found = rows.mapInPandas(
+        locate, "toxic int, held array<int>, swapped array<array<int>>").toPandas()
     rows.unpersist()
-    held, swapped = (np.zeros((len(found), len(names)), np.float32) for _ in range(2))
-    for matrix, column in ((held, "held"), (swapped, "swapped")):
-        for i, at in enumerate(found[column]):
-            matrix[i, at] = 1
-    weights, bias = fit_weights(held, swapped, found["toxic"].to_numpy(), fairness=fairness)
+    held = np.zeros((len(found), len(names)), np.float32)
+    changes = np.zeros((int(found["swapped"].map(len).sum()), len(names)), np.float32)
+    row = 0
+    for i, (at, swapped) in enumerate(zip(found["held"], found["swapped"])):
+        held[i, at] = 1
+        for other in swapped:
+            changes[row, at] += 1
+            changes[row, other] -= 1
+            row += 1
+    weights, bias = fit_weights(held, changes, found["toxic"].to_numpy(), fairness=fairness)
     return ToxicityModel(dict(zip(names, weights.tolist())), bias)
 
 
