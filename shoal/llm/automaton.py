@@ -22,6 +22,7 @@ import regex
 from pyspark.sql import DataFrame
 
 CACHE_ENTRIES = 600_000
+_CACHED_WORDS = 1_200_000
 
 
 class MergeAutomaton:
@@ -96,8 +97,6 @@ class MergeAutomaton:
         Longer arcs are tried first. Every prefix has only one accepted path, so a position is
         entered at most once and the search is linear in the word's length.
         """
-        if not word:
-            return []
         table, size, end = self._table, self._size, len(word)
         path: list[tuple[int, list[tuple[int, int]], int]] = []  # state, untried arcs, token
         state, arcs = 0, self._arcs(word, 0)
@@ -149,29 +148,30 @@ class WordTokenizer:
         self._special = regex.compile(
             "(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self._symbols = byte_symbols()
-        self._cache: dict[str, list[int]] = {}
 
-    def encode(self, text: str) -> list[int]:
-        """Token ids of a text; words met before come from a bounded cache."""
+    def pieces(self, text: str) -> Iterator[str]:
+        """The words and special tokens of a text in order, normalised."""
         if self._special and "<|" in text and self._special.search(text):
-            parts = self._special.split(text)
-            return [i for p in parts for i in ([self.special[p]] if p in self.special
-                                               else self.encode(p))]
+            for part in self._special.split(text):
+                yield from [part] if part in self.special else self.pieces(part)
+            return
         if not text.isascii():
             text = unicodedata.normalize("NFC", text)
         # Single letters are lowered, so a sigma's place in its word plays no part.
         text = "".join(c.lower() for c in text) if "Σ" in text else text.lower()
-        out: list[int] = []
-        for word in self._words.findall(text):
-            ids = self._cache.get(word)
-            if ids is None:
-                if len(self._cache) >= CACHE_ENTRIES // 2:
-                    self._cache.clear()
-                spelled = word if word.isascii() and word.isprintable() else "".join(
-                    self._symbols[b] for b in word.encode())
-                ids = self._cache[word] = self.automaton.encode(spelled)
-            out += ids
-        return out
+        yield from self._words.findall(text)
+
+    def encode_piece(self, piece: str) -> list[int]:
+        """Token ids of one word or special token."""
+        if piece in self.special:
+            return [self.special[piece]]
+        if not (piece.isascii() and piece.isprintable()):
+            piece = "".join(self._symbols[b] for b in piece.encode())
+        return self.automaton.encode(piece)
+
+    def encode(self, text: str) -> list[int]:
+        """Token ids of a text."""
+        return [i for piece in self.pieces(text) for i in self.encode_piece(piece)]
 
     def decode(self, ids: Iterable[str]) -> str:
         """The labels of the arcs with these ids, joined by one space."""
@@ -183,32 +183,44 @@ def word_tokenizer(spec: str) -> WordTokenizer:
     return WordTokenizer(spec)
 
 
-class ChunkCache(dict):
-    """Remembers what ``compute`` gives for a run of text between blanks, up to a bound.
-
-    No token of a word-level vocabulary spans a blank or a line break, so a text's encoding is
-    the concatenation of its runs' encodings, and frequent runs are looked up, not encoded.
-    """
+class Remembered(dict):
+    """What ``compute`` gives for a string, remembered up to a bound."""
 
-    def __init__(self, compute: Callable[[str], object]):
+    def __init__(self, compute: Callable[[str], object], most: int):
         super().__init__()
-        self.compute = compute
+        self.compute, self.most = compute, most
 
-    def __missing__(self, chunk: str):
-        if len(self) >= CACHE_ENTRIES:
+    def __missing__(self, key: str):
+        if len(self) >= self.most:
             self.clear()
-        value = self[chunk] = self.compute(chunk)
+        value = self[key] = self.compute(key)
         return value
 
-    def of(self, text: str) -> Iterator:
-        """Values of the text's runs in order, empty ones left out."""
-        return filter(None, map(self.__getitem__, text.replace("\n", " ").split(" ")))
+
+class EncodedRuns:
+    """Encodings of texts, put together from those of their parts.
+
+    No token of a word-level vocabulary spans a blank or a line break, so a text's encoding joins
+    those of its runs between blanks. Frequent runs are looked up, and so are the words of new
+    ones. ``render`` turns token ids into text or bytes, which ``joint`` holds together.
+    """
+
+    def __init__(self, spec: str, render: Callable[[list[int]], str | bytes], joint: str | bytes):
+        tokenizer = word_tokenizer(spec)
+        words = Remembered(lambda word: render(tokenizer.encode_piece(word)), _CACHED_WORDS)
+        self._runs = Remembered(
+            lambda run: joint.join(map(words.__getitem__, tokenizer.pieces(run))), CACHE_ENTRIES)
+        self._joint = joint
+
+    def encode(self, text: str | None) -> str | bytes:
+        """The rendered token ids of a text; null counts as empty."""
+        runs = (text or "").replace("\n", " ").split(" ")
+        return self._joint.join(filter(None, map(self._runs.__getitem__, runs)))
 
 
 @lru_cache(maxsize=2)
-def _id_texts(spec: str) -> ChunkCache:
-    encode = word_tokenizer(spec).encode
-    return ChunkCache(lambda chunk: " ".join(map(str, encode(chunk))))
+def _id_texts(spec: str) -> EncodedRuns:
+    return EncodedRuns(spec, lambda ids: " ".join(map(str, ids)), " ")
 
 
 def encode_documents(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id",
@@ -242,7 +254,7 @@ def _encoded(docs: DataFrame, tokenizer_path: str, id_column: str, text_column:
         for batch in batches:
             rows = []
             for text in batch["text"]:
-                ids = " ".join(runs.of(text)) if text else ""
+                ids = runs.encode(text)
                 rows.append(present(ids, tokenizer.decode(ids.split(" ")) if ids else ""))
             yield pd.DataFrame(rows, columns=names).assign(id=batch["id"].values)[["id", *names]]
 

@@ -7,6 +7,7 @@ thousands of pieces a group loses less than one sequence against packing all of
 
 from __future__ import annotations
 
+import struct
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -18,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoal.llm.automaton import ChunkCache, word_tokenizer
+from shoal.llm.automaton import EncodedRuns
 from shoal.llm.staging import staged
 
 GROUP_PIECES = 50_000
@@ -80,9 +81,8 @@ def fill_sequences(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.n
 
 
 @lru_cache(maxsize=2)
-def _id_bytes(spec: str) -> ChunkCache:
-    encode = word_tokenizer(spec).encode
-    return ChunkCache(lambda chunk: np.array(encode(chunk), dtype="<u4").tobytes())
+def _id_bytes(spec: str) -> EncodedRuns:
+    return EncodedRuns(spec, lambda ids: struct.pack(f"<{len(ids)}I", *ids), b"")
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int,
@@ -97,7 +97,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
         for batch in batches:
             rows = []
             for key, text in zip(batch["id"], batch["text"]):
-                ids = b"".join(runs.of(text or "")) + end
+                ids = runs.encode(text) + end
                 rows += [(key, at // width, at // 4, min(width, len(ids) - at) // 4,
                           zlib.crc32(ids[at:at + width])) for at in range(0, len(ids), width)]
             yield pd.DataFrame(rows, columns=["id", "piece", "start", "length", "ids_crc32"])
