@@ -212,12 +212,20 @@ def histogram_bounds(df: DataFrame, col: str) -> tuple[float | None, float | Non
 
 def bin_of(x: Column, lo: float, hi: float, bins: int) -> Column:
     """Equal-width bin 1..bins of ``x`` on [lo, hi]; ``hi`` falls in the last bin and every
-    value falls in bin 1 when lo = hi."""
+    value falls in bin 1 when lo = hi. A value on an edge belongs to the bin that starts there:
+    the quotient may round to either side, so it is checked against the edges themselves."""
     if hi == lo:
         return F.when(x.isNotNull(), F.lit(1))
-    w = (hi - lo) / bins
-    raw = F.floor((x.cast("double") - F.lit(lo)) / F.lit(w)) + 1
-    return F.least(F.greatest(raw, F.lit(1)), F.lit(bins)).cast("int")
+    w, value = (hi - lo) / bins, x.cast("double")
+    raw = F.floor((value - F.lit(lo)) / F.lit(w)) + 1
+    near = (raw + F.when(value >= bin_edge(lo, w, raw), 1).otherwise(0)
+            - F.when(value < bin_edge(lo, w, raw - 1), 1).otherwise(0))
+    return F.least(F.greatest(near, F.lit(1)), F.lit(bins)).cast("int")
+
+
+def bin_edge(lo: float, width: float, number: Column) -> Column:
+    """Upper edge of a bin, and lower edge of the next one."""
+    return F.lit(lo) + number * F.lit(width)
 
 
 def histogram(df: DataFrame, col: str, bins: int = 30, by: list[str] | None = None,
@@ -248,8 +256,8 @@ def histogram(df: DataFrame, col: str, bins: int = 30, by: list[str] | None = No
     w = (hi - lo) / bins
     edges = spark.range(1, bins + 1).select(
         F.col("id").cast("int").alias("bin"),
-        (F.lit(lo) + (F.col("id") - 1) * F.lit(w)).alias("lower"),
-        (F.lit(lo) + F.col("id") * F.lit(w)).alias("upper"))
+        bin_edge(lo, w, F.col("id") - 1).alias("lower"),
+        bin_edge(lo, w, F.col("id")).alias("upper"))
     return (edges.join(F.broadcast(counts), "bin", "left")
             .select("bin", "lower", "upper", F.coalesce("rows", F.lit(0)).alias("rows")))
 

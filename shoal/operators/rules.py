@@ -5,12 +5,10 @@ A rule table has one row per rule: ``ruleset``, ``priority`` (ascending; the fir
 found anywhere in the value), ``pattern``, ``target`` (NULL means the result is NULL) and
 ``unmatched`` (``keep``: unmatched values pass through; ``null``: they become NULL).
 
-Applying a ruleset compiles it into one native ``CASE WHEN`` expression: consecutive exact rules
-become hash-set membership tests (Catalyst turns large ``IN`` lists into ``InSet``) and regex rules
-become ``RLIKE`` tests, all evaluated inside whole-stage code generation with no join and no
-shuffle. A ruleset is fetched to the driver only after its size has been checked; a ruleset with
-more exact rules than ``inline_limit`` is applied as a join against its (deduplicated) exact rules
-instead, combined with the inline regex chain by priority, so any rule-table size is handled.
+The rule table is configuration: it is kept by hand and doesn't grow with the data, so it is read
+whole, once. Applying a ruleset compiles it into one native ``CASE WHEN`` expression: consecutive
+exact rules become a hash-set membership test (Catalyst turns large ``IN`` lists into ``InSet``)
+and regex rules become ``RLIKE`` tests, evaluated with no join and no shuffle.
 """
 
 from __future__ import annotations
@@ -32,60 +30,25 @@ class Rule:
     unmatched: str
 
 
-class RuleSetTooLarge(Exception):
-    """Raised when a ruleset exceeds the inline limit and must be applied as a join."""
-
-
 class RuleBook:
     """The rulesets of one rule table."""
 
-    def __init__(self, rules: DataFrame, inline_limit: int = 2000, table_limit: int = 20_000):
+    def __init__(self, rules: DataFrame):
         self.rules_df = rules
-        self.inline_limit = inline_limit
-        self.table_limit = table_limit
-        self._cache: dict[str, list[Rule]] = {}
         self._all: dict[str, list[Rule]] | None = None
-        self._complete = False
 
     # ------------------------------------------------------------------ loading
-    def _fetch(self) -> dict[str, list[Rule]] | None:
-        """All rulesets in one bounded fetch, or None when the table exceeds ``table_limit``."""
-        if self._all is None:
-            rows = (self.rules_df.select("ruleset", "priority", "kind", "pattern", "target",
-                                         "unmatched")
-                    .limit(self.table_limit + 1).collect())
-            if len(rows) > self.table_limit:
-                self._all = {}
-                self._complete = False
-            else:
-                grouped: dict[str, list[Rule]] = {}
-                for r in sorted(rows, key=lambda r: (r.ruleset, r.priority, r.kind, r.pattern)):
-                    grouped.setdefault(r.ruleset, []).append(
-                        Rule(r.priority, r.kind, r.pattern, r.target, r.unmatched))
-                self._all = grouped
-                self._complete = True
-        return self._all if self._complete else None
-
     def ruleset(self, name: str) -> list[Rule]:
         """The rules of one ruleset in priority order (repeated exact patterns included;
-        ``effective`` drops them).
-
-        The whole rule table is fetched in one job when it has at most ``table_limit`` rows;
-        otherwise each ruleset is fetched on its own, bounded by ``inline_limit + 1`` rows.
-        """
-        whole = self._fetch()
-        if whole is not None:
-            return whole.get(name, [])
-        if name not in self._cache:
-            rows = (self.rules_df.where(F.col("ruleset") == name)
-                    .select("priority", "kind", "pattern", "target", "unmatched")
-                    .orderBy("priority", "kind", "pattern")
-                    .limit(self.inline_limit + 1).collect())
-            if len(rows) > self.inline_limit:
-                raise RuleSetTooLarge(name)
-            self._cache[name] = [Rule(r.priority, r.kind, r.pattern, r.target, r.unmatched)
-                                 for r in rows]
-        return self._cache[name]
+        ``effective`` drops them)."""
+        if self._all is None:
+            rows = self.rules_df.select("ruleset", "priority", "kind", "pattern", "target",
+                                        "unmatched").collect()
+            self._all = {}
+            for r in sorted(rows, key=lambda r: (r.ruleset, r.priority, r.kind, r.pattern)):
+                self._all.setdefault(r.ruleset, []).append(
+                    Rule(r.priority, r.kind, r.pattern, r.target, r.unmatched))
+        return self._all.get(name, [])
 
     def unmatched_policy(self, name: str, rules: list[Rule] | None = None) -> str:
         policies = {r.unmatched for r in (rules if rules is not None else self.ruleset(name))}
@@ -157,45 +120,8 @@ class RuleBook:
         key matches no rule keep ``current``."""
         return self._chain(self.effective(self.ruleset(name)), key, current)
 
-    # ------------------------------------------------------------------ large rulesets
-    def apply_joined(self, df: DataFrame, name: str, x: str, out: str) -> DataFrame:
-        """Adds ``out`` = the ruleset applied to column ``x`` for rulesets of any size.
-
-        Exact rules are joined on the value (a shuffle join unless the planner finds the rule
-        side small); regex rules, which cannot be joined, stay an inline chain. The lower
-        priority of the two candidates wins, as in ``apply``.
-        """
-        rs = self.rules_df.where(F.col("ruleset") == name)
-        policy_rows = rs.select("unmatched").distinct().limit(2).collect()
-        if len(policy_rows) > 1:
-            raise ValueError(f"ruleset {name} mixes unmatched policies")
-        policy = policy_rows[0].unmatched if policy_rows else "keep"
-        exact = (rs.where(F.col("kind") == EXACT)
-                 .groupBy(F.col("pattern").alias("__pattern"))
-                 .agg(F.min_by(F.struct("priority", "target"), "priority").alias("__exact")))
-        # Regex rules cannot be joined on; they stay an inline chain, fetched after a bound.
-        regex_rows = (rs.where(F.col("kind") == REGEX).orderBy("priority")
-                      .select("priority", "pattern", "target")
-                      .limit(self.inline_limit + 1).collect())
-        if len(regex_rows) > self.inline_limit:
-            raise RuleSetTooLarge(f"{name}: more than {self.inline_limit} regex rules")
-        regex_hit = None
-        for r in regex_rows:
-            hit = F.struct(F.lit(r.priority).alias("priority"),
-                           F.lit(r.target).cast("string").alias("target"))
-            cond = F.col(x).rlike(r.pattern)
-            regex_hit = F.when(cond, hit) if regex_hit is None else regex_hit.when(cond, hit)
-        joined = df.join(exact, F.col(x) == F.col("__pattern"), "left")
-        e, g = F.col("__exact"), (regex_hit if regex_hit is not None else F.lit(None))
-        default = F.col(x).cast("string") if policy == "keep" else F.lit(None).cast("string")
-        result = (F.when(e.isNotNull() & (g.isNull() | (e["priority"] < g["priority"])),
-                         e["target"])
-                  .when(g.isNotNull(), g["target"])
-                  .otherwise(default))
-        return joined.withColumn(out, result).drop("__pattern", "__exact")
-
-
-def rule_conflicts(rules: DataFrame, regex_limit: int = 2000) -> DataFrame:
+
+def rule_conflicts(rules: DataFrame) -> DataFrame:
     """Rules that can never fire.
 
     A rule is shadowed when an earlier rule of its ruleset (lower priority) is ``exact`` with the
@@ -204,16 +130,13 @@ def rule_conflicts(rules: DataFrame, regex_limit: int = 2000) -> DataFrame:
     shadowed_by (priority of the earliest shadowing rule).
 
     Repeats come from an aggregation per (ruleset, pattern). Regex shadows are tested by one
-    expression per rule row: the regex rules (which cannot be joined on) are fetched, bounded,
-    and compiled into a chain ordered by priority, so no pairs of rules are materialised.
+    expression per rule row: the regex rules (which cannot be joined on) are fetched and
+    compiled into a chain ordered by priority, so no pairs of rules are materialised.
     """
     r = rules.select("ruleset", "priority", "kind", "pattern")
     first_exact = (r.where(F.col("kind") == EXACT)
                    .groupBy("ruleset", "pattern").agg(F.min("priority").alias("first_exact")))
-    regex = (r.where(F.col("kind") == REGEX).orderBy("ruleset", "priority")
-             .limit(regex_limit + 1).collect())
-    if len(regex) > regex_limit:
-        raise RuleSetTooLarge(f"more than {regex_limit} regex rules")
+    regex = r.where(F.col("kind") == REGEX).orderBy("ruleset", "priority").collect()
     regex_by = None
     for g in regex:
         cond = ((F.col("ruleset") == g.ruleset) & (F.col("priority") > g.priority)
@@ -234,4 +157,4 @@ def rule_conflicts(rules: DataFrame, regex_limit: int = 2000) -> DataFrame:
                     by.cast("int").alias("shadowed_by")))
 
 
-__all__ = ["Rule", "RuleBook", "RuleSetTooLarge", "rule_conflicts"]
+__all__ = ["Rule", "RuleBook", "rule_conflicts"]

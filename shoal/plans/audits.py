@@ -368,3 +368,24 @@ def normalized_headers(spark: SparkSession, source_dir: str) -> DataFrame:
                            T.StructField("clean_name", T.StringType()),
                            T.StructField("position", T.IntegerType())])
     return spark.createDataFrame(rows, schema)
+
+
+def section_name_vocabulary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cleaned section names of both sources in lower case: how many surveys of each source
+    carry a name, where it is found, and whether the section lookup knows it."""
+    rel = Release(spark, source_dir)
+    name = F.lower("section_name").alias("name")
+    both = (rel.current_surveys.select(name, F.col("survey_id").alias("current"),
+                                       F.lit(None).cast("bigint").alias("historical"))
+            .unionByName(rel.early_surveys.select(
+                name, F.lit(None).cast("bigint").alias("current"),
+                F.col("survey_id").alias("historical"))).where("name is not null"))
+    counts = both.groupBy("name").agg(F.count_distinct("current").alias("current_surveys"),
+                                      F.count_distinct("historical").alias("historical_surveys"))
+    known = rel.sources.section_units.select(F.lower("section_name").alias("name")).where(
+        "name is not null").distinct().withColumn("known", F.lit(True))
+    current, historical = F.col("current_surveys") > 0, F.col("historical_surveys") > 0
+    return counts.join(known, "name", "left").select(
+        "name", "current_surveys", "historical_surveys",
+        F.when(current & historical, "both").when(current, "current").otherwise("historical")
+        .alias("found_in"), F.coalesce("known", F.lit(False)).alias("in_lookup"))

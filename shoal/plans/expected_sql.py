@@ -161,7 +161,7 @@ _OBSERVATION_UNION = f"""
            fork_length, size_class, clipped, substrate, instream_cover, overhead_cover,
            lower(channel_geomorphic_unit) AS channel_geomorphic_unit, depth, velocity
     FROM ou WHERE unit IS NULL OR unit NOT IN {_MULTI_UNIT}),
-  sc AS (SELECT DISTINCT survey_id, date FROM ({SURVEY_CHARACTERISTICS}) s)
+  sc AS (SELECT survey_id, min(date) AS date FROM ({SURVEY_CHARACTERISTICS}) s GROUP BY 1)
 """
 
 FISH_OBSERVATIONS = f"""
@@ -425,16 +425,20 @@ FROM fish_counts_early
 """
 
 _BINS = """
-  b AS (SELECT min(fork_length) AS lo, max(fork_length) AS hi FROM fo),
-  fb AS (SELECT fo.*, CASE WHEN b.hi = b.lo THEN 1
-                           ELSE least(CAST(floor((fork_length - b.lo) / ((b.hi - b.lo) / 30))
-                                           AS INTEGER) + 1, 30) END AS bin
-         FROM fo, b WHERE fork_length IS NOT NULL)
+  b AS (SELECT min(fork_length) AS lo, max(fork_length) AS hi,
+               (max(fork_length) - min(fork_length)) / 30 AS w FROM fo),
+  fk AS (SELECT fo.*, b.lo, b.w, CASE WHEN b.w = 0 THEN 1
+                ELSE CAST(floor((fork_length - b.lo) / b.w) AS INTEGER) + 1 END AS k
+         FROM fo, b WHERE fork_length IS NOT NULL),
+  fb AS (SELECT *, CASE WHEN w = 0 THEN 1
+                        ELSE least(30, k + CASE WHEN fork_length >= lo + k * w THEN 1
+                                                WHEN fork_length < lo + (k - 1) * w THEN -1
+                                                ELSE 0 END) END AS bin FROM fk)
 """
 
 FORK_LENGTH_HISTOGRAM = _with_published(f""", {_BINS}
-SELECT CAST(g.bin AS INTEGER) AS bin, b.lo + (g.bin - 1) * (b.hi - b.lo) / 30 AS lower,
-       b.lo + g.bin * (b.hi - b.lo) / 30 AS upper, COALESCE(c.rows, 0) AS rows
+SELECT CAST(g.bin AS INTEGER) AS bin, b.lo + (g.bin - 1) * b.w AS lower,
+       b.lo + g.bin * b.w AS upper, COALESCE(c.rows, 0) AS rows
 FROM b, (SELECT range AS bin FROM range(1, 31)) g
 LEFT JOIN (SELECT bin, count(*) AS rows FROM fb GROUP BY bin) c ON c.bin = g.bin
 WHERE b.lo IS NOT NULL
@@ -878,3 +882,38 @@ FROM fish_counts f JOIN s ON s.survey_id = f.SID JOIN u ON u.unit = f.Unit
 WHERE u.section_name IS DISTINCT FROM s.section_name
 GROUP BY ALL
 """
+
+_CATEGORIES = " UNION ALL ".join(
+    f"SELECT '{c}' AS field, CAST({c} AS VARCHAR) AS value, date FROM fo"
+    for c in ("channel_geomorphic_unit", "instream_cover", "overhead_cover", "substrate"))
+
+CATEGORY_COVERAGE_BY_YEAR = _with_published(f""",
+  v AS ({_CATEGORIES}),
+  y AS (SELECT DISTINCT year(date) AS year FROM fo)
+SELECT k.field, k.value, CAST(y.year AS INTEGER) AS year, count(v.date) AS observations,
+       count(DISTINCT v.date) AS days
+FROM (SELECT DISTINCT field, value FROM v) k CROSS JOIN y
+LEFT JOIN v ON v.field = k.field AND v.value IS NOT DISTINCT FROM k.value AND year(v.date) = y.year
+GROUP BY ALL
+""")
+
+WOODY_DEBRIS_BY_SECTION_DAY = f"""
+SELECT s.Date AS date, u.section_name, f.LWD AS lwd, count(DISTINCT f.ObsID) AS observations
+FROM (SELECT *, {rule('unit_current', 'Unit')} AS u FROM fish_counts) f
+JOIN snorkel_surveys s ON s.SurveyID = f.SID AND s.Date IS NOT NULL
+JOIN section_units u ON u.unit = f.u
+WHERE f.LWD IS NOT NULL GROUP BY ALL
+"""
+
+SECTION_NAME_VOCABULARY = f"""
+WITH n AS (
+  SELECT lower(section_name) AS name, survey_id AS c, NULL AS h FROM ({CLEAN_CURRENT_SURVEYS}) a
+  UNION ALL
+  SELECT lower(section_name), NULL, survey_id FROM ({CLEAN_EARLY_SURVEYS}) b)
+SELECT name, count(DISTINCT c) AS current_surveys, count(DISTINCT h) AS historical_surveys,
+       CASE WHEN count(c) > 0 AND count(h) > 0 THEN 'both' WHEN count(c) > 0 THEN 'current'
+            ELSE 'historical' END AS found_in,
+       name IN (SELECT lower(section_name) FROM section_units WHERE section_name IS NOT NULL)
+         AS in_lookup
+FROM n WHERE name IS NOT NULL GROUP BY name
+"""

@@ -100,6 +100,35 @@ def field_coverage_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
         .select("year", "field", "rows", "recorded", "min_value", "max_value")
 
 
+CATEGORY_FIELDS = ["channel_geomorphic_unit", "instream_cover", "overhead_cover", "substrate"]
+
+
+def category_coverage_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """In which years each habitat, cover and substrate category was recorded.
+
+    One row per field, value found anywhere (null included) and year of the published
+    observations: its ``observations`` and the ``days`` among them, 0 where the category is
+    missing from a year. Observations are tallied per day first, so a common category combines
+    before the shuffle.
+    """
+    obs = Release(spark, source_dir).fish_observations
+    daily = obs.groupBy("date", *CATEGORY_FIELDS).agg(F.count(F.lit(1)).alias("n"))
+    fields = F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).cast("string").alias("value"))
+                       for c in CATEGORY_FIELDS])
+    per_day = (daily.select("date", "n", F.inline(fields)).groupBy("field", "value", "date")
+               .agg(F.sum("n").alias("n")))
+    found = (per_day.groupBy("field", "value", F.year("date").alias("year"))
+             .agg(F.sum("n").alias("observations"), F.count(F.lit(1)).alias("days")))
+    per_value = found.groupBy("field", "value").agg(F.map_from_entries(F.collect_list(
+        F.struct("year", F.struct("observations", "days")))).alias("by_year"))
+    years = [r.year for r in obs.select(F.year("date").alias("year")).distinct().collect()]
+    here = F.try_element_at("by_year", F.col("year"))
+    return (per_value.withColumn("year", F.explode(F.lit(sorted(years)).cast("array<int>")))
+            .select("field", "value", "year",
+                    F.coalesce(here["observations"], F.lit(0)).alias("observations"),
+                    F.coalesce(here["days"], F.lit(0)).alias("days")))
+
+
 def attribute_domains(spark: SparkSession, source_dir: str) -> DataFrame:
     rel = Release(spark, source_dir)
     parts = [column_domains(rel.table(name), name) for name in PUBLISHED]

@@ -109,9 +109,10 @@ def date_observations(observations: DataFrame, surveys: DataFrame) -> DataFrame:
     """Attaches each observation's survey date; observations of unknown surveys are dropped.
 
     Duplicates are removed first (all columns hashed, so a hot survey is spread out), then the
-    dates of the distinct (survey_id, date) pairs are joined on survey_id.
+    dates are joined on survey_id. A survey recorded with several dates counts as of the first,
+    so that no observation is doubled.
     """
-    dates = surveys.select("survey_id", "date").distinct()
+    dates = surveys.groupBy("survey_id").agg(F.min("date").alias("date"))
     return (observations.distinct().join(dates, "survey_id", "inner")
             .select(*OBSERVATION_COLUMNS))
 

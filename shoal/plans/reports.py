@@ -179,3 +179,23 @@ def denormalized_observations(spark: SparkSession, source_dir: str) -> DataFrame
     return (obs.join(per_unit, F.col("unit_base") == F.col("__lu"), "left")
             .select("observation_id", "survey_id", "date", "unit", "unit_base", "count",
                     "species", "river_mile", "channel_type", "latitude", "longitude"))
+
+
+def woody_debris_by_section_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The woody-debris counts recorded on each day in each section, which publication drops.
+
+    One row per date, section and count (zeros included) with the distinct ``observations``
+    behind it. The section is that of the observed unit; a unit listed under several sections
+    counts in each, and units that the lookup doesn't know are left out.
+    """
+    src = SourceCatalog(spark, source_dir)
+    days = src.snorkel_surveys.where("Date is not null").select(
+        F.col("SurveyID").alias("survey"), F.col("Date").alias("date")).distinct()
+    sections = checked_broadcast(src.section_units.select(
+        F.col("unit").alias("listed"), "section_name").distinct())
+    obs = src.fish_counts.where("LWD is not null").select(
+        "ObsID", F.col("SID").alias("survey"), F.col("LWD").alias("lwd"),
+        src.rules.apply("unit_current", F.col("Unit")).alias("unit"))
+    return (obs.join(sections, F.col("unit") == F.col("listed")).join(days, "survey")
+            .groupBy("date", "section_name", "lwd")
+            .agg(F.count_distinct("ObsID").alias("observations")))

@@ -45,8 +45,10 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType,
 
 
 def csv_sink(df: DataFrame, path: str, null_token: str = "NA") -> None:
-    """Overwrites a folder of headed CSV files, NULL written as ``null_token``."""
+    """Overwrites a folder of headed CSV files, NULL written as ``null_token`` and text as it is,
+    outer blanks included."""
     (df.write.mode("overwrite").option("header", True).option("nullValue", null_token)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("escape", '"').option("timestampFormat", TIMESTAMP_FORMAT)
      .option("dateFormat", DATE_FORMAT).csv(path))
 

@@ -44,14 +44,11 @@ def test_published_csv_reads_back(spark, small_dir):
         table = rel.table(name)
         assert report[name].columns == ",".join(cols)
         assert report[name].column_count == len(cols)
-        back = csv_scan(spark, f"{target}/{name}", table.schema)
+        # Plain CSV reading, which keeps outer blanks: the files hold the rows as they are.
+        back = (spark.read.schema(table.schema).option("header", True).option("escape", '"')
+                .option("nullValue", "NA").option("emptyValue", "").csv(f"{target}/{name}"))
         assert report[name].row_count == back.count()
-        # Text is trimmed on read and empty text reads as null, so compare on that basis.
-        norm = table.select(*[
-            (F.when(F.trim(F.col(f.name)) != "", F.trim(F.col(f.name)))
-             if f.dataType.simpleString() == "string" else F.col(f.name)).alias(f.name)
-            for f in table.schema.fields])
-        assert_same_rows(spark_rows(back), spark_rows(norm))
+        assert_same_rows(spark_rows(back), spark_rows(table))
     # A rerun replaces the files and reports the same rows.
     again = {r.table_name: r for r in exchange.publish_release(spark, small_dir, target).collect()}
     assert again == report

@@ -110,15 +110,30 @@ def test_rulebook_first_match_and_policies(spark):
     w = spark.createDataFrame([("CLR",), ("clr",), ("RAIN",), (None,)], "x string")
     assert [r[0] for r in w.select(book.apply("wx", F.col("x"))).collect()] == \
         ["clear", None, "precipitation", None]
-    # the join form used for very large rulesets gives the same values
-    joined = book.apply_joined(df.withColumn("i", F.monotonically_increasing_id()), "sp", "x",
-                               "y").orderBy("i")
-    assert [r.y for r in joined.collect()] == got
     conflicts = {(r.ruleset, r.priority): (r.reason, r.shadowed_by)
                  for r in rule_conflicts(rules_table(spark)).collect()}
     assert conflicts == {("sp", 6): ("regex_shadow", 5), ("sp", 7): ("repeat", 3)}
 
 
+def test_rulebook_reads_a_large_rule_table_whole(spark):
+    rows = rules_table(spark).unionByName(spark.range(21_000).selectExpr(
+        "'many' AS ruleset", "cast(id AS int) AS priority", "'exact' AS kind",
+        "concat('p', id) AS pattern", "concat('t', id % 7) AS target", "'keep' AS unmatched"))
+    x = spark.createDataFrame([("p20999",), ("p3",), ("other",)], "x string")
+    assert [r[0] for r in x.select(RuleBook(rows).apply("many", F.col("x"))).collect()] == [
+        "t6", "t3", "other"]
+
+
+def test_a_value_on_an_edge_starts_the_next_bin(spark):
+    """Quotients such as (0.4 - 0.1) / 0.1 round to either side of the edge."""
+    lo, hi, bins = 0.1, 3.1, 30
+    w = (hi - lo) / bins
+    edges = [lo + k * w for k in range(bins + 1)]
+    df = spark.createDataFrame([(e,) for e in edges], "v double")
+    counts = {r.bin: r.rows for r in histogram(df, "v", bins, bounds=(lo, hi)).collect()}
+    assert counts == {b: 1 for b in range(1, bins)} | {bins: 2}
+
+
 def test_lookup_joins(spark):
     facts = spark.createDataFrame([(1, "A"), (2, "a"), (3, None), (4, "Z")], "id int, code string")
     # The code table's label column collides with a fact column by case only.
