@@ -7,6 +7,7 @@ splits are fitted on a bounded sample, and every vector is then sorted into ever
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,50 +19,68 @@ from shoal.llm.components import connected_components
 from shoal.llm.staging import staged
 from shoal.llm.vectors import matrix, usable
 
-TREES = 8
+#: Chance of a pair at the least cosine to share no leaf of any tree.
+MISS_CHANCE = 1e-3
 LEAF_ROWS = 1024
 SAMPLE_ROWS = 20_000
 #: Share of a node's vectors, on either side of its split, that go to both sides.
 SPILL = 0.04
 
 
+def tree_count(levels: int, cosine: float) -> int:
+    """Trees needed to keep ``MISS_CHANCE``. Every level parts some close pairs, so deeper trees,
+    as more vectors need, take more of them. Measured on simulated projections of such pairs."""
+    one, other = np.random.default_rng(3).standard_normal((2, 200_000))
+    other = cosine * one + np.sqrt(1 - cosine ** 2) * other
+    low, high = np.quantile(one, [0.5 - SPILL, 0.5 + SPILL])
+    parted = ((one < low) & (other >= high)) | ((other < low) & (one >= high))
+    together = (1 - parted.mean()) ** levels
+    return math.ceil(math.log(MISS_CHANCE) / math.log1p(-together)) if together < 1 else 1
+
+
 class Forest:
     """Random directions, one per tree and level, with the split range of every node."""
 
-    def __init__(self, sample: np.ndarray, levels: int, trees: int = TREES, seed: int = 7):
+    def __init__(self, sample: np.ndarray, levels: int, trees: int, seed: int = 7):
         rng = np.random.default_rng(seed)
         self.levels = levels
         self.directions = rng.standard_normal((trees, levels, sample.shape[1]))
-        self.splits: list[list[np.ndarray]] = [[] for _ in range(trees)]
+        self.splits: list[list[tuple[np.ndarray, np.ndarray]]] = [[] for _ in range(trees)]
         for tree in range(trees):
             node = np.zeros(len(sample), np.int64)
             for level in range(levels):
                 along = sample @ self.directions[tree, level]
-                ranges = self._ranges(along, node, 1 << level)
-                self.splits[tree].append(ranges)
-                node = 2 * node + (along >= ranges[node, 1])
+                self.splits[tree].append(self._split(along, node))
+                node = 2 * node + (along >= self._ranges(self.splits[tree][-1], node)[:, 1])
 
     @staticmethod
-    def _ranges(along: np.ndarray, node: np.ndarray, nodes: int) -> np.ndarray:
-        """Lower end, median and upper end of each node's overlap; nodes with few sampled
-        vectors use those of the whole level."""
+    def _split(along: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The nodes with enough sampled vectors, ascending, and the lower end, median and upper
+        end of each one's overlap; the last row is that of the whole level, for all other nodes.
+        So the size of a level is bounded by the sample, not by its number of nodes."""
         steps = [0.5 - SPILL, 0.5, 0.5 + SPILL]
-        out = np.tile(np.quantile(along, steps), (nodes, 1))
         order = np.argsort(node, kind="stable")
         present, starts = np.unique(node[order], return_index=True)
-        for n, part in zip(present, np.split(along[order], starts[1:])):
-            if len(part) >= 16:
-                out[n] = np.quantile(part, steps)
-        return out
+        parts = {n: part for n, part in zip(present, np.split(along[order], starts[1:]))
+                 if len(part) >= 16}
+        return (np.array(list(parts), np.int64),
+                np.array([np.quantile(part, steps) for part in [*parts.values(), along]]))
+
+    @staticmethod
+    def _ranges(split: tuple[np.ndarray, np.ndarray], node: np.ndarray) -> np.ndarray:
+        known, ranges = split
+        at = np.searchsorted(known, node)
+        return ranges[np.where(np.append(known, -1)[at] == node, at, len(known))]
 
     def leaves(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Row numbers and leaf numbers, ascending per row; leaf numbers differ across trees."""
         rows, found = [], []
         for tree, splits in enumerate(self.splits):
             row, node = np.arange(len(vectors)), np.zeros(len(vectors), np.int64)
-            for level, ranges in enumerate(splits):
+            for level, split in enumerate(splits):
                 along = (vectors @ self.directions[tree, level])[row]
-                left, right = along < ranges[node, 2], along >= ranges[node, 0]
+                ranges = self._ranges(split, node)
+                left, right = along < ranges[:, 2], along >= ranges[:, 0]
                 row = np.concatenate([row[left], row[right]])
                 node = np.concatenate([2 * node[left], 2 * node[right] + 1])
             rows.append(row)
@@ -123,7 +142,7 @@ def near_duplicate_vectors(vectors: DataFrame, least_cosine: float, id_column: s
              F.min("id").alias("first_id"))
         .withColumn("node", F.monotonically_increasing_id()), "vector-classes")
     counted = classes.groupBy(F.size("vector").alias("size")).count().collect()
-    tiles = [_leaf_tiles(classes.where(F.size("vector") == size), n, leaf_rows)
+    tiles = [_leaf_tiles(classes.where(F.size("vector") == size), n, leaf_rows, least_cosine)
              for size, n in counted if n > 1]
     if tiles:
         compared = staged(_union(tiles).groupBy("size", "leaf", "first_part", "second_part").applyInPandas(
@@ -155,12 +174,12 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def _leaf_tiles(classes: DataFrame, count: int, leaf_rows: int) -> DataFrame:
+def _leaf_tiles(classes: DataFrame, count: int, leaf_rows: int, least_cosine: float) -> DataFrame:
     """Each vector once for every leaf it lies in, and leaves cut into tiles of bounded size."""
     sample = classes.orderBy(F.xxhash64("node")).limit(SAMPLE_ROWS).select("vector").toPandas()
     levels = max(0, int(np.ceil(np.log2(count / leaf_rows))))
     forest = classes.sparkSession.sparkContext.broadcast(
-        Forest(_unit(matrix(sample["vector"])), levels))
+        Forest(_unit(matrix(sample["vector"])), levels, tree_count(levels, least_cosine)))
 
     def sort_in(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
