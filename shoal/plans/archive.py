@@ -1,85 +1,91 @@
-"""Splitting a wide one-row-per-fish export into survey, site and observation tables.
+"""Splitting the older wide one-row-per-fish export into survey, site and observation tables.
 
-This restates the superseded cleaning that worked on a single wide export rather than on the
-database tables. Its rules differ from the current pipelines in a few places, kept here as
-parameters: placeholder zeros of flow and temperature are NULL, overhead cover 4 is NULL, the
-cover repair ``BG`` gives NULL, rows without a count are dropped, and section membership is
-decided by the section number alone.
+The export covers both eras in one table, with the values of its survey repeated on every row. Its
+cleaning differs from that of the database tables: it has rules of its own (``export_rules``), zeros
+of flow and temperature are placeholders, overhead cover 4 means unrecorded, rows without a count
+are dropped, and a section is permanent if it has a number.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoal.functions.text import normalize_name
-from shoal.operators.clean import (canonical_packed, classify_membership, in_values,
-                                   merge_by_era, null_sentinels)
-from shoal.operators.joins import decode_lookup
+from shoal.operators.clean import classify_membership, merge_by_era, null_sentinels
+from shoal.operators.joins import checked_broadcast, decode_lookup
 from shoal.operators.rules import RuleBook
-from shoal.plans.recoding import LAST_EARLY_HABITAT_YEAR, PERMANENT_SECTIONS
-from shoal.plans.release import MULTI_UNIT_LABELS
-from shoal.session import checkpoint_dir
+from shoal.plans.recoding import LAST_EARLY_HABITAT_YEAR
+from shoal.session import checkpoint_dir, output_path
+from shoal.sources.catalog import SourceCatalog
+from shoal.sources.files import write_table
 
-INVALID_OVERHEAD_CODES = [4]  # overhead-cover code treated as unrecorded by the archived rules
-INVALID_COVER_CODES = ["BG"]  # packed cover code treated as unrecorded by the archived rules
+UNRECORDED_OVERHEAD_COVER = 4
+NUMBERED_SECTIONS = list(range(1, 21))
 
+SURVEY_FIELDS = ["survey_id", "date", "flow", "temperature", "turbidity", "visibility", "weather",
+                 "start_time", "end_time", "units_covered", "section_name", "section_number",
+                 "section_type"]
+SITE_FIELDS = ["unit", "section_name", "section_number", "section_type"]
+OBSERVATION_FIELDS = ["survey_id", "date", "unit", "channel_geomorphic_unit", "species", "count",
+                      "fork_length", "substrate", "instream_cover", "overhead_cover",
+                      "water_depth_m", "tagged", "clipped"]
 
-def split_wide_export(wide: DataFrame, species: DataFrame, sections: DataFrame,
-                      rules: RuleBook) -> dict[str, DataFrame]:
-    """{"surveys", "sites", "observations"} from one wide export.
 
-    The cleaned wide rows are one projection, checkpointed once; each output is a projection of
-    it with its own de-duplication (surveys and sites).
+def clean_wide_export(wide: DataFrame, taxa: DataFrame, rules: RuleBook) -> DataFrame:
+    """The export's rows with decoded species, one habitat column and recoded values."""
+    w = decode_lookup(wide, taxa, "species", "OrganismCode", "CommonName", "label")
+    habitat = merge_by_era(F.col("hydrology"), F.col("unit_type"), F.col("date"),
+                           LAST_EARLY_HABITAT_YEAR)
+    recorded = rules.apply("clipped", F.col("label")).try_cast("boolean")
+    return w.withColumns({
+        "flow": null_sentinels(F.col("flow"), [0.0]),
+        "temperature": null_sentinels(F.col("temperature"), [0.0]),
+        "section_name": rules.apply("section", F.col("section_name")),
+        "section_type": classify_membership(F.col("section_number"), NUMBERED_SECTIONS,
+                                            "permanent", "random"),
+        "unit": F.upper(rules.apply("unit", F.col("unit"))),
+        "species": F.initcap(rules.apply("species", F.col("label"))),
+        "clipped": F.coalesce(recorded, F.col("clipped")),
+        "channel_geomorphic_unit": rules.apply("hydrology", habitat),
+        "instream_cover": rules.apply("cover", F.upper("instream_cover")),
+        "overhead_cover": null_sentinels(F.col("overhead_cover"), [UNRECORDED_OVERHEAD_COVER]),
+    })
+
+
+def split_cleaned_export(cleaned: DataFrame, sections: DataFrame,
+                         miles: DataFrame) -> dict[str, DataFrame]:
+    """``surveys``, ``sites`` and ``observations`` of the cleaned export.
+
+    Sites are the curated units and those seen in the export only, each with its river mile and
+    channel type. Rows without a unit have no place, so they are kept for their survey only.
     """
-    w = decode_lookup(wide, species, "species", "SpeciesCode", "Species", "label")
-    # Costly inputs of the rule chains get their own projection, evaluated once per row.
-    w = w.withColumns({"__name": normalize_name(F.col("section_name")),
-                       "__cover": canonical_packed(F.col("instream_cover")),
-                       "__habitat": merge_by_era(F.col("hydrology"), F.col("unit_type"),
-                                                 F.col("date"), LAST_EARLY_HABITAT_YEAR)})
-    name = rules.apply("section_current", F.col("__name"))
-    cleaned = w.select(
-        "survey_id", "date",
-        null_sentinels(F.col("flow"), [0.0]).alias("flow"),
-        null_sentinels(F.col("temperature"), [0.0]).alias("temperature"),
-        "turbidity", "visibility", "weather", "survey_type", "units_covered",
-        name.alias("section_name"),
-        F.upper("unit").alias("unit"), "count",
-        F.lower(rules.apply("species_current", F.col("label"))).alias("species"),
-        rules.apply("run_current", F.col("label")).alias("run"),
-        rules.apply("clipped_current", F.col("label")).try_cast("boolean").alias("clipped"),
-        F.col("est_size").alias("fork_length"), "size_class", "substrate",
-        null_sentinels(rules.apply("cover_current", F.col("__cover")),
-                       INVALID_COVER_CODES).alias("instream_cover"),
-        null_sentinels(F.col("overhead_cover"), INVALID_OVERHEAD_CODES).alias("overhead_cover"),
-        F.lower(rules.apply("habitat_current", F.col("__habitat")))
-        .alias("channel_geomorphic_unit"),
-        F.col("water_depth_m").alias("depth"))
-    cleaned = cleaned.withColumn(
-        "section_number", rules.apply("section_number", F.col("section_name")).try_cast("int"))
-    cleaned = cleaned.withColumn(
-        "section_type", classify_membership(F.col("section_number"), PERMANENT_SECTIONS,
-                                            "permanent", "random"))
-    # Materialised once in the shared checkpoint folder: the three outputs are projections of
-    # it, and the export is not cleaned again for each of them.
-    checkpoint_dir(cleaned.sparkSession)
-    cleaned = cleaned.checkpoint(eager=True)
-    surveys = cleaned.select("survey_id", "date", "flow", "temperature", "turbidity",
-                             "visibility", "weather", "survey_type", "units_covered",
-                             "section_name", "section_number", "section_type").distinct()
-    seen_sites = (cleaned.where(F.col("unit").isNotNull()
-                                & ~in_values(F.col("unit"), MULTI_UNIT_LABELS))
-                  .select("unit", "section_name", "section_number", "section_type").distinct())
-    curated = sections.where(F.col("unit").isNotNull()).select(
-        F.upper("unit").alias("unit"), "section_name", "section_number",
-        F.lower(F.trim("section_type")).alias("section_type"))
-    sites = curated.unionByName(
-        seen_sites.join(curated.select(F.col("unit").alias("__u")).distinct(),
-                        F.col("unit") == F.col("__u"), "left_anti"))
-    observations = (cleaned.where(F.col("unit").isNotNull() & F.col("count").isNotNull()
-                                  & ~in_values(F.col("unit"), MULTI_UNIT_LABELS))
-                    .select("survey_id", "unit", "count", "species", "run", "clipped",
-                            "fork_length", "size_class", "substrate", "instream_cover",
-                            "overhead_cover", "channel_geomorphic_unit", "depth"))
-    return {"surveys": surveys, "sites": sites, "observations": observations}
+    placed = cleaned.where(F.col("unit").isNotNull())
+    curated = sections.where(F.col("unit").isNotNull()).withColumns(
+        {"unit": F.upper("unit"), "section_type": F.lower(F.trim("section_type"))})
+    known = checked_broadcast(curated.select(F.col("unit").alias("known")).distinct())
+    seen = placed.select(*SITE_FIELDS).distinct().join(known, F.col("unit") == F.col("known"),
+                                                       "left_anti")
+    sites = curated.select(*SITE_FIELDS).unionByName(seen)
+    river = checked_broadcast(miles.select(F.col("SnorkelSections").alias("place"),
+                                           F.col("RiverMile").alias("river_mile"),
+                                           F.col("Channel").alias("channel_type")))
+    return {
+        "surveys": cleaned.select(*SURVEY_FIELDS).distinct(),
+        "sites": sites.join(river, F.col("unit") == F.col("place"), "left").drop("place"),
+        "observations": placed.where(F.col("count").isNotNull()).select(*OBSERVATION_FIELDS),
+    }
+
+
+def split_wide_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes the three tables, replacing earlier ones, and returns their rows and columns."""
+    src = SourceCatalog(spark, source_dir)
+    # Kept in the shared checkpoint folder, so the export is cleaned once for all three tables.
+    checkpoint_dir(spark)
+    cleaned = clean_wide_export(src.wide_export, src.species_taxa,
+                                RuleBook(src.export_rules)).checkpoint(eager=True)
+    counts = []
+    for name, table in split_cleaned_export(cleaned, src.section_units,
+                                            src.river_mile_units).items():
+        written = write_table(table, output_path(spark, "wide_export", name))
+        counts.append((name, written.count(), len(written.columns)))
+    return spark.createDataFrame(counts, "table_name string, rows bigint, columns int")

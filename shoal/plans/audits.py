@@ -135,7 +135,7 @@ def missing_enrichment(spark: SparkSession, source_dir: str) -> DataFrame:
     rel = Release(spark, source_dir)
     by_unit = checked_broadcast(enrichment_by_unit(rel.locations_lookup))
     by_base = by_unit.select(F.col("__lu").alias("__bu"), F.col("__ok").alias("__bok"))
-    obs = rel.fish_observations.select("date", "observation_id", "survey_id", "unit")
+    obs = rel.observations("unit")
     j = (obs.join(by_unit, F.col("unit") == F.col("__lu"), "left")
          .join(checked_broadcast(by_base),
                (strip_unit_letter(F.col("unit")) == F.col("__bu"))
@@ -163,14 +163,20 @@ def units_missing_from_lookup(spark: SparkSession, source_dir: str) -> DataFrame
 
 def reconcile_unit_sections(spark: SparkSession, source_dir: str) -> DataFrame:
     """Units whose lookup section differs from the canonical section of the current surveys
-    that observed them: unit, lookup_section, survey_section, observations, surveys."""
+    that observed them: unit, lookup_section, survey_section, observations, surveys.
+
+    Unit labels are cleaned first, so that variants such as ``32A`` meet the lookup's ``32``.
+    Surveys without a section name say nothing about a unit's section and are left out.
+    """
     rel = Release(spark, source_dir)
     surveys = rel.current_surveys.select(F.col("survey_id").alias("__sid"),
-                                         F.col("section_name").alias("survey_section")).distinct()
+                                         F.col("section_name").alias("survey_section")) \
+        .where(F.col("survey_section").isNotNull()).distinct()
     # Observations are counted per (survey, unit) before the join, so the join sees one row
     # per pair rather than one per observation, and a hot unit or survey is combined map-side.
-    pairs = (rel.sources.fish_counts.where(F.col("Unit").isNotNull())
-             .groupBy("SID", F.col("Unit").alias("unit"))
+    pairs = (rel.sources.fish_counts
+             .select("SID", rel.rules.apply("unit_current", F.col("Unit")).alias("unit"))
+             .where(F.col("unit").isNotNull()).groupBy("SID", "unit")
              .agg(F.count(F.lit(1)).alias("__n")))
     seen = (pairs.join(surveys, F.col("SID") == F.col("__sid"))
             .groupBy("unit", "survey_section")
@@ -317,8 +323,8 @@ LATE_ENTRY_DAYS = 365
 
 def late_entered_surveys(spark: SparkSession, source_dir: str,
                          threshold: int = LATE_ENTRY_DAYS) -> DataFrame:
-    s = SourceCatalog(spark, source_dir).snorkel_surveys.distinct().where(
-        F.col("Date").isNotNull())
+    s = SourceCatalog(spark, source_dir).snorkel_surveys.select(
+        "SurveyID", "Date", "EnteredAt").distinct().where(F.col("Date").isNotNull())
     lag = F.datediff(wall_clock_date("EnteredAt"), F.col("Date"))
     return (s.withColumn("__lag", lag).groupBy(F.year("Date").alias("year"))
             .agg(F.count(F.lit(1)).alias("surveys"),
@@ -343,7 +349,7 @@ def size_field_agreement(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def count_distinct_units(spark: SparkSession, source_dir: str) -> DataFrame:
-    per_unit = (Release(spark, source_dir).fish_observations.groupBy("unit")
+    per_unit = (Release(spark, source_dir).observations("unit").groupBy("unit")
                 .agg(F.count(F.lit(1)).alias("n")))
     return per_unit.agg(F.count(F.lit(1)).alias("distinct_units"),
                         F.count("unit").alias("non_null_units"),

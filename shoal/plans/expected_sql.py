@@ -874,15 +874,56 @@ FROM grid LEFT JOIN tallies t USING (source, outcome) GROUP BY ALL
 """
 
 RECONCILE_UNIT_SECTIONS = f"""
-WITH s AS (SELECT DISTINCT survey_id, section_name FROM ({CLEAN_CURRENT_SURVEYS}) c),
-  u AS (SELECT DISTINCT unit, section_name FROM section_units WHERE unit IS NOT NULL)
-SELECT f.Unit AS unit, u.section_name AS lookup_section, s.section_name AS survey_section,
+WITH s AS (SELECT DISTINCT survey_id, section_name FROM ({CLEAN_CURRENT_SURVEYS}) c
+           WHERE section_name IS NOT NULL),
+  u AS (SELECT DISTINCT unit, section_name FROM section_units WHERE unit IS NOT NULL),
+  f AS (SELECT SID, {rule('unit_current', 'Unit')} AS unit FROM fish_counts)
+SELECT f.unit, u.section_name AS lookup_section, s.section_name AS survey_section,
        count(*) AS observations, count(DISTINCT f.SID) AS surveys
-FROM fish_counts f JOIN s ON s.survey_id = f.SID JOIN u ON u.unit = f.Unit
+FROM f JOIN s ON s.survey_id = f.SID JOIN u ON u.unit = f.unit
 WHERE u.section_name IS DISTINCT FROM s.section_name
 GROUP BY ALL
 """
 
+SITE_RIVER_MILES = f"""
+SELECT s.unit, s.section_name, s.section_number, s.section_type, m.RiverMile AS river_mile,
+       m.Channel AS channel_type
+FROM ({COMPLETE_SITE_LOOKUP}) s LEFT JOIN river_mile_units m ON m.SnorkelSections = s.unit
+"""
+
+ABUNDANCE_BY_RIVER_MILE = f"""
+WITH o AS (SELECT *, year(date) AS year FROM ({DENORMALIZED_OBSERVATIONS}) d),
+  m AS (SELECT year, river_mile, count(DISTINCT survey_id) AS surveys FROM o GROUP BY ALL),
+  t AS (SELECT m.year, m.river_mile, k.species, m.surveys,
+               CAST((SELECT COALESCE(sum(o.count), 0) FROM o WHERE o.year = m.year
+                     AND o.river_mile IS NOT DISTINCT FROM m.river_mile
+                     AND o.species = k.species) AS BIGINT) AS fish
+        FROM m CROSS JOIN (VALUES ('chinook salmon'), ('o. mykiss')) k(species))
+SELECT CAST(year AS INTEGER), river_mile, species, surveys, fish, fish / surveys,
+       fish / NULLIF(sum(fish) OVER (PARTITION BY year, species), 0)
+FROM t
+"""
+
+UNIT_DETECTIONS = _with_published(f""",
+  listing AS (SELECT CAST(survey_id AS VARCHAR) || '_' || source AS survey_id,
+                upper(CASE source WHEN 'historical' THEN {rule('unit_early', 'unit')}
+                      ELSE {rule('unit_current', 'unit')} END) AS unit
+              FROM ({SURVEYS_WITH_UNITS}) l),
+  seen AS (SELECT survey_id, upper(CASE WHEN survey_id LIKE '%historical'
+                THEN {rule('unit_early', 'unit')} ELSE {rule('unit_current', 'unit')} END) AS unit,
+              species, count FROM fo),
+  pair AS (SELECT survey_id, unit FROM listing UNION SELECT survey_id, unit FROM seen),
+  day AS (SELECT survey_id, min(date) AS date FROM ({SURVEY_CHARACTERISTICS}) c GROUP BY ALL)
+SELECT p.survey_id, p.unit, day.date,
+       (p.survey_id, p.unit) IN (SELECT (survey_id, unit) FROM listing WHERE unit IS NOT NULL),
+       count(s.survey_id) > 0,
+       CAST(COALESCE(sum(s.count) FILTER (s.species = 'chinook salmon'), 0) AS BIGINT),
+       CAST(COALESCE(sum(s.count) FILTER (s.species = 'o. mykiss'), 0) AS BIGINT)
+FROM pair p JOIN day USING (survey_id)
+LEFT JOIN seen s ON s.survey_id = p.survey_id AND s.unit = p.unit
+WHERE p.unit IS NOT NULL GROUP BY ALL
+""")
+
 _CATEGORIES = " UNION ALL ".join(
     f"SELECT '{c}' AS field, CAST({c} AS VARCHAR) AS value, date FROM fo"
     for c in ("channel_geomorphic_unit", "instream_cover", "overhead_cover", "substrate"))

@@ -9,7 +9,8 @@ from shoal.operators.clean import in_values
 from shoal.operators.order import slice_rows, with_position
 from shoal.operators.sets import shared_values
 from shoal.plans.release import MULTI_UNIT_LABELS, Release
-from shoal.sources.catalog import SourceCatalog
+from shoal.sources.catalog import SourceCatalog, dimension_scan
+from shoal.sources.schemas import RIVER_MILE_UNITS
 
 
 def surveys_in_date_order(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -19,7 +20,7 @@ def surveys_in_date_order(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sorted_unit_values(spark: SparkSession, source_dir: str) -> DataFrame:
-    units = (Release(spark, source_dir).fish_observations.select("unit")
+    units = (Release(spark, source_dir).observations("unit").select("unit")
              .where(F.col("unit").isNotNull()).distinct())
     return with_position(units, [F.col("unit").asc()]).select("position", "unit")
 
@@ -46,6 +47,18 @@ def units_only_in_current(spark: SparkSession, source_dir: str) -> DataFrame:
     return counts.join(early, F.col("unit") == F.col("__u"), "left_anti")
 
 
+def site_river_miles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The completed unit lookup with each site's river mile and channel type, null for sites
+    with no place on the river. Fails if the river-mile lookup has a null or repeated unit."""
+    src = SourceCatalog(spark, source_dir)
+    miles = dimension_scan(spark, src.path("river_mile_units"), RIVER_MILE_UNITS,
+                           ["SnorkelSections"])
+    return (complete_site_lookup(spark, source_dir)
+            .join(miles, F.col("unit") == F.col("SnorkelSections"), "left")
+            .select("unit", "section_name", "section_number", "section_type",
+                    F.col("RiverMile").alias("river_mile"), F.col("Channel").alias("channel_type")))
+
+
 def complete_site_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
     src = SourceCatalog(spark, source_dir)
     lookup = src.section_units.where(F.col("unit").isNotNull())

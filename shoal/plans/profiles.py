@@ -43,7 +43,8 @@ def fork_length_tallies(spark: SparkSession, source_dir: str) -> DataFrame:
     the observations are built and read once. Measured lengths repeat, so the tally is far
     smaller than the observations (and never larger)."""
     checkpoint_dir(spark)
-    obs = Release(spark, source_dir).fish_observations.where(F.col("fork_length").isNotNull())
+    obs = Release(spark, source_dir).observations("fork_length", "species", "count") \
+        .where(F.col("fork_length").isNotNull())
     return (obs.groupBy("species", "fork_length")
             .agg(F.count(F.lit(1)).alias("rows"), F.sum("count").alias("fish"))
             .checkpoint(eager=True))
@@ -111,8 +112,8 @@ def category_coverage_by_year(spark: SparkSession, source_dir: str) -> DataFrame
     missing from a year. Observations are tallied per day first, so a common category combines
     before the shuffle.
     """
-    obs = Release(spark, source_dir).fish_observations
-    daily = obs.groupBy("date", *CATEGORY_FIELDS).agg(F.count(F.lit(1)).alias("n"))
+    rel = Release(spark, source_dir)
+    daily = rel.observations(*CATEGORY_FIELDS).groupBy("date", *CATEGORY_FIELDS).agg(F.count(F.lit(1)).alias("n"))
     fields = F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).cast("string").alias("value"))
                        for c in CATEGORY_FIELDS])
     per_day = (daily.select("date", "n", F.inline(fields)).groupBy("field", "value", "date")
@@ -121,7 +122,7 @@ def category_coverage_by_year(spark: SparkSession, source_dir: str) -> DataFrame
              .agg(F.sum("n").alias("observations"), F.count(F.lit(1)).alias("days")))
     per_value = found.groupBy("field", "value").agg(F.map_from_entries(F.collect_list(
         F.struct("year", F.struct("observations", "days")))).alias("by_year"))
-    years = [r.year for r in obs.select(F.year("date").alias("year")).distinct().collect()]
+    years = [r.year for r in rel.observations().select(F.year("date").alias("year")).distinct().collect()]
     here = F.try_element_at("by_year", F.col("year"))
     return (per_value.withColumn("year", F.explode(F.lit(sorted(years)).cast("array<int>")))
             .select("field", "value", "year",
@@ -142,7 +143,7 @@ def taxonomic_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each published species with its observations, fish and taxonomy (matched on the
     lower-cased common name; empty ranks count as missing; several matches give the smallest)."""
     rel = Release(spark, source_dir)
-    per_species = (rel.fish_observations.where(F.col("species").isNotNull())
+    per_species = (rel.observations("species", "count").where(F.col("species").isNotNull())
                    .groupBy("species")
                    .agg(F.count(F.lit(1)).alias("observations"),
                         F.sum("count").cast("bigint").alias("fish")))

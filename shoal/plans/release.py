@@ -6,9 +6,10 @@ table's lazy plan once per instance. Only the publish jobs write; reports compos
 Scale notes. The one large join attaches survey dates to observations: both sides grow with
 the data, so it is left to the planner (sort-merge, or AQE's runtime broadcast when the survey
 side turns out small) with AQE's skew handling for a hot survey. Observation duplicates are
-removed *before* that join, on a hash of all columns, so a survey holding a third of the rows is
-spread over many tasks instead of landing in one. Code tables are broadcast after a row-count
-check.
+removed *before* that join, on a hash that includes the observation id, so a survey holding a
+third of the rows is spread over many tasks instead of landing in one. Reports name the columns
+they need, and only those are read, de-duplicated and shuffled. Code tables are broadcast after a
+row-count check.
 """
 
 from __future__ import annotations
@@ -105,16 +106,16 @@ def union_observations(early: DataFrame, current: DataFrame, rules,
     })
 
 
-def date_observations(observations: DataFrame, surveys: DataFrame) -> DataFrame:
-    """Attaches each observation's survey date; observations of unknown surveys are dropped.
+def first_dates(early: DataFrame, current: DataFrame) -> DataFrame:
+    """(survey_id, date) of every dated survey of both sources. A survey recorded with several
+    dates counts as of the first, so that no observation is doubled by joining them."""
 
-    Duplicates are removed first (all columns hashed, so a hot survey is spread out), then the
-    dates are joined on survey_id. A survey recorded with several dates counts as of the first,
-    so that no observation is doubled.
-    """
-    dates = surveys.groupBy("survey_id").agg(F.min("date").alias("date"))
-    return (observations.distinct().join(dates, "survey_id", "inner")
-            .select(*OBSERVATION_COLUMNS))
+    def dated(surveys: DataFrame, source: str) -> DataFrame:
+        return surveys.select(namespace_key(F.col("survey_id"), source).alias("survey_id"), "date")
+
+    return (dated(early, HISTORICAL).unionByName(dated(current, CURRENT))
+            .where(F.col("date").isNotNull()).groupBy("survey_id")
+            .agg(F.min("date").alias("date")))
 
 
 def publish_locations(centroids: DataFrame, miles: DataFrame) -> DataFrame:
@@ -163,9 +164,26 @@ class Release:
         return union_observations(self.early_observations, self.current_observations,
                                   self.rules)
 
+    @cached_property
+    def survey_dates(self) -> DataFrame:
+        return first_dates(self.early_surveys, self.current_surveys)
+
+    def undated(self, *columns: str) -> DataFrame:
+        """The observations with their ids and ``columns``, copies removed, before the join that
+        dates them and drops those of unknown surveys. Copies share their observation id, so the
+        other columns aren't needed to find them."""
+        return self.undated_observations.select("observation_id", "survey_id",
+                                                *columns).distinct()
+
+    def observations(self, *columns: str) -> DataFrame:
+        """``fish_observations`` with its ids, ``date`` and ``columns`` only."""
+        return self.undated(*columns).join(self.survey_dates, "survey_id")
+
     @cached_property
     def fish_observations(self) -> DataFrame:
-        return date_observations(self.undated_observations, self.survey_characteristics)
+        measures = [c for c in OBSERVATION_COLUMNS
+                    if c not in ("observation_id", "survey_id", "date")]
+        return self.observations(*measures).select(*OBSERVATION_COLUMNS)
 
     @cached_property
     def locations_lookup(self) -> DataFrame:

@@ -7,7 +7,7 @@ survey or species is combined before the shuffle; lookups of unit areas and loca
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoal.operators.clean import strip_unit_letter
@@ -16,7 +16,7 @@ from shoal.operators.reshape import explode_list
 from shoal.plans.release import CURRENT, HISTORICAL, Release
 from shoal.sources.catalog import SourceCatalog
 
-CLIP_SPECIES = ["chinook salmon", "o. mykiss"]  # species whose hatchery fish are fin-clipped
+CLIP_SPECIES = ["chinook salmon", "o. mykiss"]  # the salmonids; their hatchery fish are clipped
 RUN_SPECIES = "chinook salmon"  # the species recorded with a run
 
 
@@ -26,7 +26,7 @@ def _source_of(survey_id: str = "survey_id"):
 
 
 def species_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
-    obs = Release(spark, source_dir).fish_observations
+    obs = Release(spark, source_dir).observations("species", "count")
     return (obs.groupBy(_source_of().alias("source"), "species")
             .agg(F.count(F.lit(1)).alias("observations"),
                  F.sum("count").cast("bigint").alias("fish")))
@@ -41,16 +41,25 @@ def active_days_per_year(spark: SparkSession, source_dir: str,
                  F.count(F.lit(1)).alias("surveys")))
 
 
+def dated_totals(rel: Release, column: str) -> DataFrame:
+    """``fish`` and ``observations`` per survey and value of ``column``, with the survey's date.
+    The join to the dates sees one row per pair, however many observations a survey holds."""
+    return (rel.undated(column, "count").groupBy("survey_id", column)
+            .agg(F.sum("count").alias("fish"), F.count(F.lit(1)).alias("observations"))
+            .join(rel.survey_dates, "survey_id"))
+
+
 def fish_totals_by_species_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    obs = Release(spark, source_dir).fish_observations
-    return (obs.groupBy(F.year("date").alias("year"), "species")
-            .agg(F.sum("count").cast("bigint").alias("fish"),
-                 F.count(F.lit(1)).alias("observations"),
-                 F.count_distinct("survey_id").alias("surveys")))
+    return (dated_totals(Release(spark, source_dir), "species")
+            .groupBy(F.year("date").alias("year"), "species")
+            .agg(F.sum("fish").cast("bigint").alias("fish"),
+                 F.sum("observations").cast("bigint").alias("observations"),
+                 F.count(F.lit(1)).alias("surveys")))
 
 
 def clipped_share_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    obs = Release(spark, source_dir).fish_observations.where(F.col("species").isin(CLIP_SPECIES))
+    obs = Release(spark, source_dir).observations("species", "clipped", "count") \
+        .where(F.col("species").isin(CLIP_SPECIES))
 
     def fish_where(cond):
         return F.coalesce(F.sum(F.when(cond, F.col("count"))), F.lit(0)).cast("bigint")
@@ -72,10 +81,10 @@ def unit_areas(centroids: DataFrame) -> DataFrame:
 
 def fish_density_by_unit(spark: SparkSession, source_dir: str) -> DataFrame:
     rel = Release(spark, source_dir)
-    per = (rel.fish_observations.where(F.col("unit").isNotNull())
+    per = (dated_totals(rel, "unit").where(F.col("unit").isNotNull())
            .groupBy(F.year("date").alias("year"), "unit")
-           .agg(F.sum("count").cast("bigint").alias("fish"),
-                F.count_distinct("survey_id").alias("surveys")))
+           .agg(F.sum("fish").cast("bigint").alias("fish"),
+                F.count(F.lit(1)).alias("surveys")))
     areas = checked_broadcast(unit_areas(rel.sources.unit_centroids))
     return (per.join(areas, F.col("unit") == F.col("__unit"), "left")
             .select("year", "unit", "fish", "surveys", "area_sq_m",
@@ -116,10 +125,9 @@ def survey_effort_by_section_year(spark: SparkSession, source_dir: str) -> DataF
 
 def observations_per_survey(spark: SparkSession, source_dir: str) -> DataFrame:
     rel = Release(spark, source_dir)
-    per = (rel.fish_observations.groupBy("survey_id", "date")
-           .agg(F.count(F.lit(1)).alias("observations"),
-                F.sum("count").cast("bigint").alias("fish"),
-                F.count_distinct("species").alias("species")))
+    per = (dated_totals(rel, "species").groupBy("survey_id", "date")
+           .agg(F.sum("observations").alias("observations"), F.sum("fish").alias("fish"),
+                F.count("species").alias("species")))
     surveys = rel.survey_characteristics.select("survey_id", "date").distinct()
     return (surveys.join(per, ["survey_id", "date"], "left")
             .select("survey_id", "date",
@@ -129,11 +137,12 @@ def observations_per_survey(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def survey_unit_lists(src: SourceCatalog) -> DataFrame:
-    """(survey_id, source, date, units) of both survey tables, exact duplicate rows once."""
-    cur = src.snorkel_surveys.distinct().select(
+    """(survey_id, source, date, units) of both survey tables. Current surveys are stored with
+    copies, which share their id; early ones without."""
+    cur = src.snorkel_surveys.select(
         F.col("SurveyID").alias("survey_id"), F.lit(CURRENT).alias("source"),
-        F.col("Date").alias("date"), F.col("UnitsCovered").alias("units"))
-    early = src.snorkel_surveys_early.distinct().select(
+        F.col("Date").alias("date"), F.col("UnitsCovered").alias("units")).distinct()
+    early = src.snorkel_surveys_early.select(
         F.col("SurveyID").alias("survey_id"), F.lit(HISTORICAL).alias("source"),
         F.col("Date").alias("date"), F.col("Units").alias("units"))
     return cur.unionByName(early)
@@ -145,8 +154,8 @@ def surveys_with_units(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def explode_units_covered(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = SourceCatalog(spark, source_dir).snorkel_surveys.distinct() \
-        .select(F.col("SurveyID").alias("survey_id"), "UnitsCovered")
+    s = SourceCatalog(spark, source_dir).snorkel_surveys.select(
+        F.col("SurveyID").alias("survey_id"), "UnitsCovered").distinct()
     return explode_list(s, "UnitsCovered", "unit", ordinal="ordinal") \
         .select("survey_id", "ordinal", "unit")
 
@@ -175,12 +184,65 @@ def location_per_unit(locations: DataFrame) -> DataFrame:
 def denormalized_observations(spark: SparkSession, source_dir: str) -> DataFrame:
     rel = Release(spark, source_dir)
     per_unit = checked_broadcast(location_per_unit(rel.locations_lookup))
-    obs = rel.fish_observations.withColumn("unit_base", strip_unit_letter(F.col("unit")))
+    obs = rel.observations("unit", "count", "species").withColumn("unit_base", strip_unit_letter(F.col("unit")))
     return (obs.join(per_unit, F.col("unit_base") == F.col("__lu"), "left")
             .select("observation_id", "survey_id", "date", "unit", "unit_base", "count",
                     "species", "river_mile", "channel_type", "latitude", "longitude"))
 
 
+def abundance_by_river_mile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fish per survey of Chinook salmon and steelhead, per year and river mile.
+
+    ``surveys`` counts every survey with an observation there, whatever its species, so a mile
+    where a species was looked for in vain has 0 fish. ``share`` is the mile's part of the year's
+    fish of that species. Units with no river mile form a group of their own.
+    """
+    per_survey = (denormalized_observations(spark, source_dir)
+                  .groupBy(F.year("date").alias("year"), "river_mile", "survey_id")
+                  .agg(*[F.sum(F.when(F.col("species") == s, F.col("count"))).alias(s)
+                         for s in CLIP_SPECIES]))
+    per_mile = per_survey.groupBy("year", "river_mile").agg(
+        F.count(F.lit(1)).alias("surveys"),
+        F.array(*[F.struct(F.lit(s).alias("species"),
+                           F.coalesce(F.sum(f"`{s}`"), F.lit(0)).cast("bigint").alias("fish"))
+                  for s in CLIP_SPECIES]).alias("found"))
+    # One row per year, mile and species is left: few enough to total in a window.
+    total = F.sum("fish").over(Window.partitionBy("year", "species"))
+    return (per_mile.select("year", "river_mile", "surveys", F.inline("found"))
+            .select("year", "river_mile", "species", "surveys", "fish",
+                    (F.col("fish") / F.col("surveys")).alias("fish_per_survey"),
+                    F.when(total != 0, F.col("fish") / total).alias("share")))
+
+
+def unit_detections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every dated survey and unit it listed or observed: whether it did either, and how many
+    Chinook salmon and steelhead it found there. Units listed without a fish are the absences."""
+    rel = Release(spark, source_dir)
+
+    def canonical(unit: str, historical: Column) -> Column:
+        return F.upper(F.when(historical, rel.rules.apply("unit_early", F.col(unit)))
+                       .otherwise(rel.rules.apply("unit_current", F.col(unit))))
+
+    lists = explode_list(survey_unit_lists(rel.sources), "units", "unit")
+    listed = lists.select(
+        F.concat_ws("_", F.col("survey_id").cast("string"), "source").alias("survey_id"),
+        canonical("unit", F.col("source") == HISTORICAL).alias("unit"), F.lit(True).alias("listed"),
+        F.lit(False).alias("observed"), *[F.lit(0).cast("bigint").alias(s) for s in CLIP_SPECIES])
+    observed = rel.undated("unit", "species", "count").select(
+        "survey_id", canonical("unit", _source_of() == HISTORICAL).alias("unit"),
+        F.lit(False).alias("listed"), F.lit(True).alias("observed"),
+        *[F.when(F.col("species") == s, F.col("count")).otherwise(0).alias(s)
+          for s in CLIP_SPECIES])
+    chinook, mykiss = (F.sum(f"`{s}`").cast("bigint") for s in CLIP_SPECIES)
+    return (listed.unionByName(observed).where(F.col("unit").isNotNull())
+            .groupBy("survey_id", "unit")
+            .agg(F.max("listed").alias("listed"), F.max("observed").alias("observed"),
+                 chinook.alias("chinook_fish"), mykiss.alias("mykiss_fish"))
+            .join(rel.survey_dates, "survey_id")
+            .select("survey_id", "unit", "date", "listed", "observed", "chinook_fish",
+                    "mykiss_fish"))
+
+
 def woody_debris_by_section_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """The woody-debris counts recorded on each day in each section, which publication drops.
 

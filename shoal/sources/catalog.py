@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoal.operators.joins import checked_broadcast
-from shoal.sources.schemas import SOURCE_SCHEMAS
+from shoal.sources.schemas import EXPORT_SCHEMAS, SOURCE_SCHEMAS
+
+_SCHEMAS = SOURCE_SCHEMAS | EXPORT_SCHEMAS
 
 
 class DimensionKeyError(ValueError):
@@ -60,11 +62,11 @@ class SourceCatalog:
         return f"{self.root}/{name}[.]{self.fmt}"
 
     def table(self, name: str) -> DataFrame:
-        schema = SOURCE_SCHEMAS[name]
+        schema = _SCHEMAS[name]
         return self.spark.read.format(self.fmt).schema(schema).load(self.path(name))
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in SOURCE_SCHEMAS:
+        if name in _SCHEMAS:
             return self.table(name)
         raise AttributeError(name)
 

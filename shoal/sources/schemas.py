@@ -78,6 +78,23 @@ RECODE_RULES = _schema(
     ("unmatched", S),
 )
 
+EXPORT_RULES = RECODE_RULES
+
+WIDE_EXPORT = _schema(
+    ("survey_id", L), ("date", DT), ("flow", D), ("weather", S), ("turbidity", D),
+    ("temperature", D), ("visibility", D), ("start_time", S), ("end_time", S),
+    ("section_name", S), ("section_number", I), ("units_covered", S), ("unit", S),
+    ("hydrology", S), ("unit_type", S), ("species", S), ("count", L), ("fork_length", D),
+    ("substrate", S), ("instream_cover", S), ("overhead_cover", I), ("water_depth_m", D),
+    ("tagged", T.BooleanType()), ("clipped", T.BooleanType()),
+)
+
+# Tables of the older combined export, which has its own cleaning.
+EXPORT_SCHEMAS: dict[str, T.StructType] = {
+    "wide_export": WIDE_EXPORT,
+    "export_rules": EXPORT_RULES,
+}
+
 SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "snorkel_surveys": SNORKEL_SURVEYS,
     "snorkel_surveys_early": SNORKEL_SURVEYS_EARLY,

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from shoal.plans.release import Release
 from shoal.sources.catalog import SourceCatalog
 from shoal.streaming.observations import start_observation_stream
-from shoal.streaming.upsert import merge_batch
+from shoal.streaming import upsert
+from shoal.streaming.upsert import merge_batch, merged_surveys
 from tests.conftest import assert_same_rows, spark_rows
 
 
@@ -41,5 +43,26 @@ def test_upsert_equals_published_current_rows(spark, small_dir):
         merge_batch(batch, target, src, buckets=8)
     published = Release(spark, small_dir).survey_characteristics
     expected = published.where(F.col("survey_id").endswith("_current"))
-    actual = spark.read.parquet(target).select(*published.columns)
-    assert_same_rows(spark_rows(actual), spark_rows(expected))
+    assert_same_rows(spark_rows(merged_surveys(spark, target)), spark_rows(expected))
+
+
+def test_merge_stopped_before_the_switch_loses_nothing(spark, small_dir, monkeypatch):
+    target = f"{tempfile.mkdtemp(prefix='shoal-upsert-test-')}/surveys"
+    src = SourceCatalog(spark, small_dir)
+    late = F.year("EnteredAt") >= 2015
+    older, newer = src.snorkel_surveys.where(~late), src.snorkel_surveys.where(late)
+    merge_batch(older, target, src, buckets=8)
+    before = spark_rows(merged_surveys(spark, target))
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(upsert, "list_buckets", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            merge_batch(newer, target, src, buckets=8)
+    assert_same_rows(spark_rows(merged_surveys(spark, target)), before)
+    merge_batch(newer, target, src, buckets=8)
+    expected = Release(spark, small_dir).survey_characteristics.where(
+        F.col("survey_id").endswith("_current"))
+    assert_same_rows(spark_rows(merged_surveys(spark, target)), spark_rows(expected))
