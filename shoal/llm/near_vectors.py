@@ -22,74 +22,125 @@ from shoal.llm.vectors import matrix, usable
 #: Chance of a pair at the least cosine to share no leaf of any tree.
 MISS_CHANCE = 1e-3
 LEAF_ROWS = 1024
+#: Rows of a tile that are compared with the whole tile at a time.
+BLOCK_ROWS = 1024
 SAMPLE_ROWS = 20_000
 #: Share of a node's vectors, on either side of its split, that go to both sides.
 SPILL = 0.04
+#: Largest share of a node's vectors in both sides; beyond it a split hardly saves comparisons.
+MOST_SPILL = 0.25
 
 
-def tree_count(levels: int, cosine: float) -> int:
-    """Trees needed to keep ``MISS_CHANCE``. Every level parts some close pairs, so deeper trees,
-    as more vectors need, take more of them. Measured on simulated projections of such pairs."""
+def parted_share(cosine: float) -> float:
+    """Share of the pairs at ``cosine`` that a split at the median of all vectors parts. Measured on
+    simulated projections of such pairs."""
     one, other = np.random.default_rng(3).standard_normal((2, 200_000))
     other = cosine * one + np.sqrt(1 - cosine ** 2) * other
     low, high = np.quantile(one, [0.5 - SPILL, 0.5 + SPILL])
-    parted = ((one < low) & (other >= high)) | ((other < low) & (one >= high))
-    together = (1 - parted.mean()) ** levels
+    return (((one < low) & (other >= high)) | ((other < low) & (one >= high))).mean()
+
+
+def tree_count(levels: int, cosine: float) -> int:
+    """Trees needed to keep ``MISS_CHANCE``. Every level parts some close pairs, so deeper trees,
+    as more vectors need, take more of them."""
+    together = (1 - parted_share(cosine)) ** levels
     return math.ceil(math.log(MISS_CHANCE) / math.log1p(-together)) if together < 1 else 1
 
 
 class Forest:
-    """Random directions, one per tree and level, with the split range of every node."""
+    """Random directions, one per tree and turn, with the split range of every node.
 
-    def __init__(self, sample: np.ndarray, levels: int, trees: int, seed: int = 7):
+    A split whose median lies inside a large group of close vectors would part many of its links.
+    Its overlap is widened until it parts no more of them than ``tree_count`` allows for. Where
+    that leaves too little to part, the node goes on whole to the next direction; there are twice
+    as many turns as splits for that. A group that no direction parts stays in one leaf.
+    """
+
+    def __init__(self, sample: np.ndarray, levels: int, trees: int, cosine: float, seed: int = 7):
         rng = np.random.default_rng(seed)
-        self.levels = levels
-        self.directions = rng.standard_normal((trees, levels, sample.shape[1]))
+        self.levels, self.turns = levels, 2 * levels
+        self.directions = rng.standard_normal((trees, self.turns, sample.shape[1]))
         self.splits: list[list[tuple[np.ndarray, np.ndarray]]] = [[] for _ in range(trees)]
+        pairs, parted = linked_pairs(sample, cosine) if levels else None, parted_share(cosine)
         for tree in range(trees):
-            node = np.zeros(len(sample), np.int64)
-            for level in range(levels):
-                along = sample @ self.directions[tree, level]
-                self.splits[tree].append(self._split(along, node))
-                node = 2 * node + (along >= self._ranges(self.splits[tree][-1], node)[:, 1])
+            node, done = np.zeros((2, len(sample)), np.int64)
+            for turn in range(self.turns):
+                along = sample @ self.directions[tree, turn]
+                self.splits[tree].append(self._split(along, node, pairs, parted))
+                ranges = self._ranges(self.splits[tree][-1], node, done)
+                node = 2 * node + (along >= ranges[:, 1])
+                done += np.isfinite(ranges[:, 1])
 
     @staticmethod
-    def _split(along: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _split(along: np.ndarray, node: np.ndarray, pairs: np.ndarray, parted: float
+               ) -> tuple[np.ndarray, np.ndarray]:
         """The nodes with enough sampled vectors, ascending, and the lower end, median and upper
         end of each one's overlap; the last row is that of the whole level, for all other nodes.
         So the size of a level is bounded by the sample, not by its number of nodes."""
-        steps = [0.5 - SPILL, 0.5, 0.5 + SPILL]
         order = np.argsort(node, kind="stable")
         present, starts = np.unique(node[order], return_index=True)
         parts = {n: part for n, part in zip(present, np.split(along[order], starts[1:]))
                  if len(part) >= 16}
-        return (np.array(list(parts), np.int64),
-                np.array([np.quantile(part, steps) for part in [*parts.values(), along]]))
+        inside = pairs[node[pairs[:, 0]] == node[pairs[:, 1]]]
+        inside = inside[np.argsort(node[inside[:, 0]], kind="stable")]
+        known = np.array(list(parts), np.int64)
+        first, last = (np.searchsorted(node[inside[:, 0]], known, side) for side in ("left", "right"))
+        return known, np.array(
+            [_overlap(part, along[inside[i:j]], parted)
+             for part, i, j in zip(parts.values(), first, last)]
+            + [_overlap(along, along[pairs], parted)])
 
-    @staticmethod
-    def _ranges(split: tuple[np.ndarray, np.ndarray], node: np.ndarray) -> np.ndarray:
+    def _ranges(self, split: tuple[np.ndarray, np.ndarray], node: np.ndarray, done: np.ndarray
+                ) -> np.ndarray:
+        """The overlap of each row's node; infinite where it isn't split, or was often enough."""
         known, ranges = split
         at = np.searchsorted(known, node)
-        return ranges[np.where(np.append(known, -1)[at] == node, at, len(known))]
+        found = ranges[np.where(np.append(known, -1)[at] == node, at, len(known))]
+        found[done >= self.levels] = np.inf
+        return found
 
     def leaves(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Row numbers and leaf numbers, ascending per row; leaf numbers differ across trees."""
         rows, found = [], []
         for tree, splits in enumerate(self.splits):
-            row, node = np.arange(len(vectors)), np.zeros(len(vectors), np.int64)
-            for level, split in enumerate(splits):
-                along = (vectors @ self.directions[tree, level])[row]
-                ranges = self._ranges(split, node)
+            row, (node, done) = np.arange(len(vectors)), np.zeros((2, len(vectors)), np.int64)
+            for turn, split in enumerate(splits):
+                along = (vectors @ self.directions[tree, turn])[row]
+                ranges = self._ranges(split, node, done)
+                done = done + np.isfinite(ranges[:, 1])
                 left, right = along < ranges[:, 2], along >= ranges[:, 0]
                 row = np.concatenate([row[left], row[right]])
                 node = np.concatenate([2 * node[left], 2 * node[right] + 1])
+                done = np.concatenate([done[left], done[right]])
             rows.append(row)
-            found.append(node + (tree << self.levels))
+            found.append(node + (tree << self.turns))
         row, leaf = np.concatenate(rows), np.concatenate(found)
         order = np.lexsort((leaf, row))
         return row[order], leaf[order]
 
 
+def linked_pairs(unit: np.ndarray, cosine: float) -> np.ndarray:
+    """Each row with the next one that is linked with it, if there is one."""
+    unit, pairs = unit.astype(np.float32), [np.zeros((0, 2), np.int64)]
+    for start in range(0, len(unit), 1024):
+        later = np.triu(unit[start:start + 1024] @ unit[start:].T >= cosine, 1)
+        rows = np.flatnonzero(later.any(axis=1))
+        pairs.append(start + np.stack([rows, later[rows].argmax(axis=1)], axis=1))
+    return np.concatenate(pairs)
+
+
+def _overlap(along: np.ndarray, pairs: np.ndarray, parted: float) -> np.ndarray:
+    """Lower end, median and upper end of a split that parts at most the share ``parted`` of
+    ``pairs``; infinite if too many vectors would go to both sides."""
+    low, median, high = np.quantile(along, [0.5 - SPILL, 0.5, 0.5 + SPILL])
+    if len(pairs):
+        reach = np.quantile(np.minimum(median - pairs.min(axis=1), pairs.max(axis=1) - median),
+                            1 - parted)
+        low, high = min(low, median - reach), max(high, median + reach)
+    both = ((along >= low) & (along < high)).mean()
+    return np.array([low, median, high]) if both <= MOST_SPILL else np.full(3, np.inf)
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.sqrt((vectors ** 2).sum(axis=1))[:, None]
 
@@ -99,25 +150,38 @@ def compare_tile(tile: pd.DataFrame, least_cosine: float) -> pd.DataFrame:
     smallest node that it reaches inside the tile.
 
     A tile holds one leaf, or two parts of a large one, of which only pairs across are compared.
+    Rows that all lie in one earlier leaf were compared there, so only the others are compared,
+    with each other and with these.
     """
     unit, leaf = _unit(matrix(tile["vector"])), int(tile["leaf"].iloc[0])
-    linked = unit @ unit.T >= least_cosine
-    np.fill_diagonal(linked, False)
-    if tile["first_part"].iloc[0] != tile["second_part"].iloc[0]:
-        part = tile["part"].to_numpy()
-        linked &= part[:, None] != part
     rows = np.repeat(np.arange(len(tile)), tile["leaves"].map(len))
     leaves = np.concatenate(tile["leaves"].to_numpy())
     earlier, column = np.unique(leaves[leaves < leaf], return_inverse=True)
-    member = np.zeros((len(tile), len(earlier)), np.float32)
+    member = np.zeros((len(tile), len(earlier) + 1), np.float32)
     member[rows[leaves < leaf], column] = 1
-    fresh = linked & (member @ member.T == 0)
-    node = tile["node"].to_numpy()
-    root, before = node.copy(), None
+    new = np.flatnonzero(member[:, member.sum(axis=0).argmax()] == 0)
+    old = np.setdiff1d(np.arange(len(tile)), new)
+    across = tile["first_part"].iloc[0] != tile["second_part"].iloc[0]
+    part, copies, node = (tile[c].to_numpy() for c in ("part", "copies", "node"))
+    links, blocks = np.zeros(len(tile), np.int64), []
+    for start in range(0, len(new), BLOCK_ROWS):
+        block = new[start:start + BLOCK_ROWS]
+        linked = unit[block] @ unit.T >= least_cosine
+        linked[np.arange(len(block)), block] = False
+        if across:
+            linked &= part[block][:, None] != part
+        fresh = linked & (member[block] @ member.T == 0)
+        links[block] += fresh @ copies
+        links[old] += copies[block] @ fresh[:, old]
+        blocks.append((block, linked))
+    root, before, none = node.copy(), None, np.iinfo(np.int64).max
     while before is None or (before != root).any():
-        before = root
-        root = np.minimum(root, np.where(linked, root, np.iinfo(np.int64).max).min(axis=1))
-    return pd.DataFrame({"node": node, "links": fresh @ tile["copies"].to_numpy(), "root": root})
+        before = root.copy()
+        for block, linked in blocks:
+            root[block] = np.minimum(root[block], np.where(linked, root, none).min(axis=1))
+            root[old] = np.minimum(root[old], np.where(linked[:, old], root[block][:, None],
+                                                       none).min(axis=0))
+    return pd.DataFrame({"node": node, "links": links, "root": root})
 
 
 def near_duplicate_vectors(vectors: DataFrame, least_cosine: float, id_column: str = "vec_id",
@@ -179,7 +243,8 @@ def _leaf_tiles(classes: DataFrame, count: int, leaf_rows: int, least_cosine: fl
     sample = classes.orderBy(F.xxhash64("node")).limit(SAMPLE_ROWS).select("vector").toPandas()
     levels = max(0, int(np.ceil(np.log2(count / leaf_rows))))
     forest = classes.sparkSession.sparkContext.broadcast(
-        Forest(_unit(matrix(sample["vector"])), levels, tree_count(levels, least_cosine)))
+        Forest(_unit(matrix(sample["vector"])), levels, tree_count(levels, least_cosine),
+               least_cosine))
 
     def sort_in(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -90,6 +90,20 @@ def test_near_duplicates_match_all_pairs(vectors, leaf_rows):
     assert all(found[i][2] == (found[i][1] == i) for i in found)
 
 
+def test_links_inside_a_large_group_are_counted(spark):
+    """A third of the vectors are different near copies of one."""
+    rng = np.random.default_rng(4)
+    made = rng.standard_normal((1800, 24))
+    made[::3] = made[0] + 0.25 * rng.standard_normal((600, 24))
+    unit = made / np.linalg.norm(made, axis=1)[:, None]
+    linked = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    rows = [(i, v.tolist(), 0.0) for i, v in enumerate(made)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, score double")
+    found = {r[0]: r[1] for r in near_duplicate_vectors(df, 0.9, leaf_rows=40).collect()}
+    assert all(found[i] <= n for i, n in enumerate(linked))
+    assert sum(found.values()) >= 0.999 * linked.sum()
+
+
 def test_repeated_and_empty_vector_tables(spark, vectors):
     twice = spark.createDataFrame([(5, [1.0, 0.0], 0.0), (5, [1.0, 0.0], 0.0), (9, [0.0, 1.0], 0.0),
                                    (None, [0.0, 2.0], 0.0), (8, [1.0], 0.0)], SCHEMA)
