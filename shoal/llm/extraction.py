@@ -46,22 +46,32 @@ _FURNITURE_NAMES = frozenset(
     "toolbar widget".split())
 #: A start tag of these ends an open paragraph; list items and cells end their own kind.
 _ENDS_SAME = frozenset("li dt dd tr td th option".split())
+#: Words before a furniture word that tell of the layout around it, as in ``no-sidebar``.
+_LAYOUT = frozenset("has hide no show with without".split())
 
 
-def blocks(page: str | None) -> Iterator[tuple[str, str | None, str]]:
+def blocks(page: str | None) -> list[tuple[str, str | None, str]]:
     """Blocks of text in page order: style path, what its markup names it (``article``,
-    ``furniture`` or None), and the text with white space folded."""
+    ``furniture`` or None), and the text with white space folded. A form around the whole text
+    of a page names nothing."""
+    found = list(_named_blocks(page))
+    around = set.intersection(*(set(names) for _, names, _ in found)) if found else set()
+    return [(path, _named([n for n in names if not (n in around and n.startswith("form "))]), text)
+            for path, names, text in found]
+
+
+def _named_blocks(page: str | None) -> Iterator[tuple[str, list[str], str]]:
+    """Style path, the names given by the elements around it from the outermost on, and text."""
     open_tags: list[tuple[str, str, str | None]] = []  # tag, style, name given
     held: list[str] = []
     position = 0
     page = page or ""
 
-    def flush() -> Iterator[tuple[str, str | None, str]]:
+    def flush() -> Iterator[tuple[str, list[str], str]]:
         text = " ".join(html.unescape("".join(held)).split())
         held.clear()
         if text:
-            names = [n for _, _, n in open_tags if n]
-            yield "/".join(s for _, s, _ in open_tags), _named(names), text
+            yield "/".join(s for _, s, _ in open_tags), [n for _, _, n in open_tags if n], text
 
     for piece in _PIECES.finditer(page):
         held.append(page[position:piece.start()])
@@ -86,32 +96,33 @@ def blocks(page: str | None) -> Iterator[tuple[str, str | None, str]]:
             open_tags.pop()
         words = " ".join(a or b or c for a, b, c in _NAMES.findall(piece["attributes"])).lower()
         open_tags.append((tag, f"{tag}.{'.'.join(sorted(words.split()))}" if words else tag,
-                          _name_of(tag, words)))
+                          f"form {position}" if tag == "form" else _name_of(tag, words)))
     held.append(page[position:])
     yield from flush()
 
 
 def _name_of(tag: str, words: str) -> str | None:
-    if tag in _ARTICLE:
-        return "article"
-    if tag in _FURNITURE_TAGS or not _FURNITURE_NAMES.isdisjoint(re.split(r"[^a-z]+", words)):
+    if tag in ("html", "body"):
+        return None
+    parts = [re.split(r"[^a-z]+", word) for word in words.split()]
+    if tag in _ARTICLE:  # its classes also list topics, so only their first words count
+        return "article" if _FURNITURE_NAMES.isdisjoint(p[0] for p in parts) else "furniture"
+    if tag in _FURNITURE_TAGS or any(word in _FURNITURE_NAMES and before not in _LAYOUT
+                                     for p in parts for before, word in zip(["", *p], p)):
         return tag if tag == "header" else "furniture"
     return None
 
 
 def _named(names: list[str]) -> str | None:
     """The innermost name counts; the header of an article belongs to it."""
-    if "furniture" in names:
-        return "furniture"
-    if "article" in names:
-        return "article" if "header" not in names[:names.index("article")] else "furniture"
-    return "furniture" if names else None
+    inner = next((n for n in reversed(names) if n != "header"), None)
+    return "article" if inner == "article" else "furniture" if names else None
 
 
 def main_text(page: str | None, unimportant: frozenset[int] = frozenset()) -> str:
     """Blocks of the main text, joined by line breaks. If the page marks an article, that is the
     main text; otherwise it is what is neither furniture nor of an unimportant style."""
-    found = list(blocks(page))
+    found = blocks(page)
     if any(name == "article" for _, name, _ in found):
         return "\n".join(text for _, name, text in found if name == "article")
     return "\n".join(text for path, name, text in found
@@ -135,7 +146,7 @@ def style_tree(pages: DataFrame) -> DataFrame:
             counts: Counter[tuple[str, int, int]] = Counter()
             for host, page in zip(batch["host"], batch["html"]):
                 counts[host, 0, 0] += 1  # the pages themselves
-                found = list(blocks(page))
+                found = blocks(page)
                 if not any(name == "article" for _, name, _ in found):
                     counts.update({(host, style_number(path), style_number(text))
                                    for path, name, text in found if name is None})

@@ -27,6 +27,18 @@ def test_article_without_page_furniture():
     assert main_text("just text &amp; more") == "just text & more"
 
 
+@pytest.mark.parametrize("page", [
+    "<body class='right-sidebar'><nav>Menu</nav><article><p>Text</p></article></body>",
+    "<body class='no-sidebar'><p>Text</p></body>",
+    "<body><form id='f'><nav>Menu</nav><div>Text</div><footer>End</footer></form></body>",
+    "<div class='widget'><article class='post category-social'>Text</article></div>",
+    "<div class='has-sidebar'><p>Text</p><div class='sidebar'>Side</div></div>",
+    "<main>Text<div id='comments'><article class='comment-body'>First!</article></div></main>",
+    "<article>Text<aside><header>Side</header></aside></article><form>Name</form>"])
+def test_the_innermost_name_counts(page):
+    assert main_text(page) == "Text"
+
+
 def test_repeated_branches_of_a_host_are_cut(spark):
     """Pages whose markup names nothing: the line under each text is the same on all of them."""
     page = "<div><div class='x'>Text {0} of {0}.</div><div class='y'>All rights reserved</div></div>"
