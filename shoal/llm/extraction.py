@@ -1,17 +1,17 @@
 """Main text of web pages, by a style tree of each host.
 
 The pages of a host are merged into one tree of presentation styles: a node is a chain of tags
-with their classes. Each node keeps how evenly its contents repeat over the host's pages. Contents
-that come back on page after page have a high entropy over pages, and so a low importance; what is
-particular to one page has a high one. Branches of low importance are cut from every page. Where
-markup names a part, as an article, a menu or an advert, the name decides.
+with their classes. Each node keeps how evenly its contents repeat over the host's pages; copies of
+a page count once. Contents that come back on page after page have a high entropy over pages, and
+so a low importance; what is particular to one page has a high one. Contents of low importance are
+cut from every page, and what is particular to a page stays, also where it shares their style.
+Where markup names a part, as an article, a menu or an advert, the name decides.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -22,9 +22,13 @@ from pyspark.sql import functions as F
 from shoal.llm.staging import staged
 from shoal.operators.joins import checked_broadcast
 
-#: Nodes below this importance are cut, if the host has enough pages to judge by.
+#: Contents below this importance are cut.
 LEAST_IMPORTANCE = 0.35
-LEAST_PAGES = 20
+#: Pages without any repetition that every host is taken to have besides its own, so that a few
+#: pages that agree by chance weigh little.
+PRIOR_PAGES = 8
+#: How much the importance of its whole style counts for a repeated content.
+STYLE_SHARE = 0.25
 
 _PIECES = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?\]\]>|<[!?][^>]*>"
@@ -121,47 +125,55 @@ def _named(names: list[str]) -> str | None:
 
 def main_text(page: str | None, unimportant: frozenset[int] = frozenset()) -> str:
     """Blocks of the main text, joined by line breaks. If the page marks an article, that is the
-    main text; otherwise it is what is neither furniture nor of an unimportant style."""
+    main text; otherwise it is what is neither furniture nor an unimportant content."""
     found = blocks(page)
     if any(name == "article" for _, name, _ in found):
         return "\n".join(text for _, name, text in found if name == "article")
     return "\n".join(text for path, name, text in found
-                     if name is None and style_number(path) not in unimportant)
+                     if name is None and number(path, text) not in unimportant)
 
 
-def style_number(path: str) -> int:
-    return xxhash.xxh3_64_intdigest(path) - (1 << 63)
+def number(*parts: str) -> int:
+    return xxhash.xxh3_64_intdigest("\n".join(parts)) - (1 << 63)
 
 
 def style_tree(pages: DataFrame) -> DataFrame:
-    """Per ``host`` of ``pages`` (``host``, ``html``): the numbers of its ``unimportant`` styles.
+    """Per ``host`` of ``pages`` (``host``, ``html``): the numbers of its ``unimportant`` contents.
 
-    The importance of a node is one minus the entropy of each of its contents over the pages that
-    hold it, relative to all pages of the host, weighted by how often the content occurs. Only
-    nodes that markup leaves unnamed need one.
+    The importance of a content is one minus its entropy over the pages that hold it, relative to
+    all different pages of the host. If it is on several pages, the importance of its style, the
+    mean over the style's contents by how often they occur, can lower it.
     """
 
     def contents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            counts: Counter[tuple[str, int, int]] = Counter()
+            rows = []
             for host, page in zip(batch["host"], batch["html"]):
-                counts[host, 0, 0] += 1  # the pages themselves
                 found = blocks(page)
                 if not any(name == "article" for _, name, _ in found):
-                    counts.update({(host, style_number(path), style_number(text))
-                                   for path, name, text in found if name is None})
-            yield pd.DataFrame([(*key, n) for key, n in counts.items()],
-                               columns=["host", "style", "content", "n"])
-
-    counts = staged(pages.mapInPandas(contents, "host string, style long, content long, n long")
-                    .groupBy("host", "style", "content").agg(F.sum("n").alias("n")), "styles")
-    totals = counts.where("style = 0").select("host", F.col("n").alias("pages"))
-    entropy = F.log("n") / F.log("pages")
-    return (counts.where("style <> 0").join(totals, "host").where(F.col("pages") >= LEAST_PAGES)
-            .groupBy("host", "style")
-            .agg((1 - F.sum(F.col("n") * entropy) / F.sum("n")).alias("importance"))
-            .where(F.col("importance") < LEAST_IMPORTANCE)
-            .groupBy("host").agg(F.collect_set("style").alias("unimportant")))
+                    held = {number(path, text): number(path)
+                            for path, name, text in found if name is None}
+                    rows.append((host, number(*map(str, sorted(held))), list(held.values()),
+                                 list(held)))
+            yield pd.DataFrame(rows, columns=["host", "page", "styles", "contents"])
+
+    different = staged(
+        pages.mapInPandas(contents, "host string, page long, styles array<long>, contents array<long>")
+        .groupBy("host", "page").agg(F.first("styles").alias("styles"),
+                                     F.first("contents").alias("contents")), "page-contents")
+    counts = (different.select("host", F.explode(F.arrays_zip("styles", "contents")).alias("c"))
+              .groupBy("host", F.col("c.styles").alias("style"), F.col("c.contents").alias("content"))
+              .agg(F.count("*").alias("n")))
+    totals = different.groupBy("host").agg(F.count("*").alias("pages"))
+    judged = staged(counts.join(totals, "host").withColumn(
+        "own", 1 - F.log("n") / F.log(F.col("pages") + PRIOR_PAGES)), "importance")
+    styles = judged.groupBy("host", "style").agg(
+        (F.sum(F.col("n") * F.col("own")) / F.sum("n")).alias("whole"))
+    own = F.col("own")
+    importance = F.least(own, (1 - STYLE_SHARE) * own + STYLE_SHARE * F.col("whole"))
+    return (judged.where("n > 1").join(styles, ["host", "style"])
+            .where(importance < LEAST_IMPORTANCE)
+            .groupBy("host").agg(F.collect_set("content").alias("unimportant")))
 
 
 def extract_main_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url",

@@ -52,6 +52,16 @@ def test_repeated_branches_of_a_host_are_cut(spark):
     assert extract_main_text(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_copies_of_a_page_are_no_boilerplate(spark):
+    page = "<div><p>Text {}.</p><p>All rights reserved</p></div>"
+    rows = [(i, "http://a.example/", page.format(0), "d") for i in range(30)]
+    rows += [(i, "http://b.example/", page.format(max(i, 140)), "d") for i in range(100, 150)]
+    found = {r.page_id: r.text for r in
+             extract_main_text(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert all(found[i] == "Text 0.\nAll rights reserved" for i in range(30))
+    assert all(found[i] == f"Text {max(i, 140)}." for i in range(100, 150))
+
+
 @pytest.fixture(scope="module")
 def pages(spark):
     rows = [(1, "http://a.example/1", "same é", "x"), (2, "http://a.example/2", "same é", "x"),
