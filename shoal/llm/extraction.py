@@ -5,7 +5,8 @@ with their classes. Each node keeps how evenly its contents repeat over the host
 a page count once. Contents that come back on page after page have a high entropy over pages, and
 so a low importance; what is particular to one page has a high one. Contents of low importance are
 cut from every page, and what is particular to a page stays, also where it shares their style.
-Where markup names a part, as an article, a menu or an advert, the name decides.
+Markup that names a part has a say too: menus and adverts are left out, and contents of an article
+are more important than others.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ LEAST_IMPORTANCE = 0.35
 PRIOR_PAGES = 8
 #: How much the importance of its whole style counts for a repeated content.
 STYLE_SHARE = 0.25
+#: What being in an article adds to the importance of a content.
+ARTICLE_BONUS = 0.2
 
 _PIECES = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?\]\]>|<[!?][^>]*>"
@@ -47,7 +50,7 @@ _FURNITURE_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary "
     "contentinfo cookie cookies disqus footer menu nav navbar navigation newsletter notice notices "
     "popup promo promotion related replies share sharing sidebar social sponsor sponsored subscribe "
-    "toolbar widget".split())
+    "teaser teasers toolbar widget".split())
 #: A start tag of these ends an open paragraph; list items and cells end their own kind.
 _ENDS_SAME = frozenset("li dt dd tr td th option".split())
 #: Words before a furniture word that tell of the layout around it, as in ``no-sidebar``.
@@ -124,13 +127,14 @@ def _named(names: list[str]) -> str | None:
 
 
 def main_text(page: str | None, unimportant: frozenset[int] = frozenset()) -> str:
-    """Blocks of the main text, joined by line breaks. If the page marks an article, that is the
-    main text; otherwise it is what is neither furniture nor an unimportant content."""
-    found = blocks(page)
-    if any(name == "article" for _, name, _ in found):
-        return "\n".join(text for _, name, text in found if name == "article")
-    return "\n".join(text for path, name, text in found
-                     if name is None and number(path, text) not in unimportant)
+    """Blocks of the main text, joined by line breaks: what is neither furniture nor an unimportant
+    content. If articles hold at least half of that, it is only what they hold."""
+    kept = [(name, text) for path, name, text in blocks(page)
+            if name != "furniture" and number(path, text) not in unimportant]
+    marked = [text for name, text in kept if name == "article"]
+    if 2 * sum(map(len, marked)) >= sum(len(text) for _, text in kept):
+        return "\n".join(marked)
+    return "\n".join(text for _, text in kept)
 
 
 def number(*parts: str) -> int:
@@ -142,35 +146,34 @@ def style_tree(pages: DataFrame) -> DataFrame:
 
     The importance of a content is one minus its entropy over the pages that hold it, relative to
     all different pages of the host. If it is on several pages, the importance of its style, the
-    mean over the style's contents by how often they occur, can lower it.
+    mean over the style's contents by how often they occur, can lower it. Being in an article
+    raises it.
     """
 
     def contents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for host, page in zip(batch["host"], batch["html"]):
-                found = blocks(page)
-                if not any(name == "article" for _, name, _ in found):
-                    held = {number(path, text): number(path)
-                            for path, name, text in found if name is None}
-                    rows.append((host, number(*map(str, sorted(held))), list(held.values()),
-                                 list(held)))
-            yield pd.DataFrame(rows, columns=["host", "page", "styles", "contents"])
+                held = {number(path, text): (number(path), name == "article")
+                        for path, name, text in blocks(page) if name != "furniture"}
+                rows.append((host, number(*map(str, sorted(held))),
+                             [(content, *style) for content, style in held.items()]))
+            yield pd.DataFrame(rows, columns=["host", "page", "held"])
 
     different = staged(
-        pages.mapInPandas(contents, "host string, page long, styles array<long>, contents array<long>")
-        .groupBy("host", "page").agg(F.first("styles").alias("styles"),
-                                     F.first("contents").alias("contents")), "page-contents")
-    counts = (different.select("host", F.explode(F.arrays_zip("styles", "contents")).alias("c"))
-              .groupBy("host", F.col("c.styles").alias("style"), F.col("c.contents").alias("content"))
-              .agg(F.count("*").alias("n")))
+        pages.mapInPandas(contents, "host string, page long, "
+                          "held array<struct<content: long, style: long, marked: boolean>>")
+        .groupBy("host", "page").agg(F.first("held").alias("held")), "page-contents")
+    counts = (different.select("host", F.inline("held"))
+              .groupBy("host", "style", "content", "marked").agg(F.count("*").alias("n")))
     totals = different.groupBy("host").agg(F.count("*").alias("pages"))
     judged = staged(counts.join(totals, "host").withColumn(
         "own", 1 - F.log("n") / F.log(F.col("pages") + PRIOR_PAGES)), "importance")
     styles = judged.groupBy("host", "style").agg(
         (F.sum(F.col("n") * F.col("own")) / F.sum("n")).alias("whole"))
     own = F.col("own")
-    importance = F.least(own, (1 - STYLE_SHARE) * own + STYLE_SHARE * F.col("whole"))
+    importance = (F.least(own, (1 - STYLE_SHARE) * own + STYLE_SHARE * F.col("whole"))
+                  + F.when(F.col("marked"), ARTICLE_BONUS).otherwise(0))
     return (judged.where("n > 1").join(styles, ["host", "style"])
             .where(importance < LEAST_IMPORTANCE)
             .groupBy("host").agg(F.collect_set("content").alias("unimportant")))

@@ -62,6 +62,16 @@ def test_copies_of_a_page_are_no_boilerplate(spark):
     assert all(found[i] == f"Text {max(i, 140)}." for i in range(100, 150))
 
 
+def test_the_style_tree_also_judges_pages_with_articles(spark):
+    page = "<article><p>Text {0} of {0}.</p><p>Follow us for more</p></article>"
+    other = "<article class='card'>More</article><div>The long text of page {0}.</div>"
+    rows = [(i, "http://a.example/", (other if i == 7 else page).format(i), "d") for i in range(40)]
+    found = {r.page_id: r.text for r in
+             extract_main_text(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found.pop(7) == "More\nThe long text of page 7."
+    assert found == {i: f"Text {i} of {i}." for i in range(40) if i != 7}
+
+
 @pytest.fixture(scope="module")
 def pages(spark):
     rows = [(1, "http://a.example/1", "same é", "x"), (2, "http://a.example/2", "same é", "x"),
