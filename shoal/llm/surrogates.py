@@ -20,37 +20,101 @@ from pyspark.sql import functions as F
 from shoal.llm.staging import free_name
 
 #: Given names by gender and script; a name is only replaced by one of its own list.
-GIVEN_NAMES = {
-    "female, Latin": ("Anna", "Carmen", "Claire", "Elena", "Emma", "Julia", "Laura", "Lucia",
-                      "Maria", "Marie", "Mary", "Olivia", "Sarah", "Sofia", "Sophie", "Susan"),
-    "male, Latin": ("Carlos", "Daniel", "David", "Hans", "James", "Jean", "John", "Juan", "Karl",
-                    "Luis", "Michael", "Paul", "Peter", "Pierre", "Robert", "Thomas"),
-    "female, Cyrillic": ("Анна", "Елена", "Ирина", "Мария", "Наталья", "Ольга", "Светлана",
-                         "Татьяна"),
-    "male, Cyrillic": ("Александр", "Алексей", "Андрей", "Дмитрий", "Иван", "Михаил", "Николай",
-                       "Сергей"),
-}
+GIVEN_NAMES = {kind: tuple(names.split()) for kind, names in {
+    "female, Latin": (
+        "Ada Adele Agnes Aisha Alejandra Alexandra Alice Alicia Alina Amanda Amelia Amy Ana "
+        "Andrea Angela Anita Anja Anna Anne Annette Annie Antonia Astrid Barbara Beatrice "
+        "Beatriz Bettina Betty Birgit Brenda Brigitte Camille Carla Carmen Carol Caroline "
+        "Catherine Cecilia Charlotte Chiara Chloe Christina Christine Claire Clara Claudia "
+        "Cristina Cynthia Daniela Deborah Debra Denise Diana Diane Donna Doris Dorothy Edith "
+        "Eileen Elena Elisabeth Eliza Elizabeth Ella Ellen Emily Emma Erika Esther Eva Evelyn "
+        "Fatima Fiona Florence Francesca Franziska Gabriela Gabriele Gloria Greta Hannah "
+        "Heather Heidi Helen Helena Helga Ingrid Irene Isabel Isabella Isabelle Jacqueline Jana "
+        "Jane Janet Janice Jennifer Jessica Joan Johanna Josephine Joyce Juana Judith Julia "
+        "Julie Karen Karin Katharina Katherine Kathleen Katrin Kelly Kimberly Kristin Laura "
+        "Lauren Lea Lena Leonie Linda Lisa Louise Lucia Lucy Luisa Madeleine Manon Margaret "
+        "Margarita Maria Marie Marta Martha Martina Mary María Megan Melissa Mia Michelle "
+        "Monica Monika Nadia Nancy Natalia Natalie Nicole Nina Nora Olga Olivia Pamela Patricia "
+        "Paula Petra Pilar Priya Rachel Rebecca Renate Rita Rosa Ruth Sabine Samantha Sandra "
+        "Sara Sarah Sharon Shirley Silvia Simone Sofia Sonia Sophia Sophie Stefanie Stephanie "
+        "Susan Susanne Sylvie Tanja Teresa Theresa Ursula Valentina Valerie Vanessa Vera "
+        "Veronica Victoria Virginia Wendy Yvonne Zoe "),
+    "male, Latin": (
+        "Aaron Abdul Adam Adrian Ahmed Alain Alan Albert Alberto Alejandro Alex Alexander "
+        "Alfred Ali Andreas Andrew Anthony Antoine Antonio Arthur Benjamin Bernard Bernd "
+        "Brandon Brian Bruce Bruno Carl Carlos Charles Christoph Christophe Christopher Claude "
+        "Craig Daniel David Dennis Diego Dieter Dirk Donald Douglas Eduardo Edward Emil Enrique "
+        "Eric Erik Ernst Ethan Eugene Felix Fernando Florian Francesco Francisco Franz "
+        "Frederick Friedrich Gary George Georg Gerald Gerhard Giovanni Giuseppe Gregory "
+        "Guillaume Hans Harold Harry Hassan Heinrich Heinz Helmut Henri Henry Herbert Horst "
+        "Hugo Ian Ibrahim Ivan Jacob Jacques James Jan Jason Javier Jean Jeffrey Jens Jeremy "
+        "Jerry Joachim Joe John Jonas Jonathan Jorge Jose José Joseph Joshua Juan Julien Justin "
+        "Jürgen Karl Keith Kenneth Kevin Klaus Larry Laurent Lawrence Leon Lars Louis Luca "
+        "Lucas Luis Lukas Manfred Manuel Marc Marco Marcel Mario Mark Markus Martin Matthew "
+        "Matthias Max Michael Michel Miguel Mohamed Mohammed Nathan Nicholas Nicolas Noah "
+        "Oliver Olivier Oscar Pablo Pascal Patrick Paul Pedro Peter Philip Philippe Pierre "
+        "Rafael Rainer Ralph Raymond Ricardo Richard Robert Roberto Roger Roland Ronald Rudolf "
+        "Ryan Samuel Scott Sebastian Sergio Stefan Stephen Steven Sven Theodor Thomas Timothy "
+        "Tobias Uwe Vincent Walter Werner William Wolfgang Xavier Yves "),
+    "female, Cyrillic": (
+        "Александра Алина Алла Анастасия Анна Валентина Валерия Вера Виктория Галина Дарья "
+        "Евгения Екатерина Елена Елизавета Жанна Зинаида Зоя Ирина Карина Ксения Лариса Лидия "
+        "Любовь Людмила Марина Мария Надежда Наталия Наталья Нина Оксана Ольга Полина Раиса "
+        "Светлана София Тамара Татьяна Ульяна Юлия Яна "),
+    "male, Cyrillic": (
+        "Александр Алексей Анатолий Андрей Антон Аркадий Артём Борис Вадим Валентин Валерий "
+        "Василий Виктор Виталий Владимир Владислав Вячеслав Геннадий Георгий Григорий Даниил "
+        "Денис Дмитрий Евгений Егор Иван Игорь Илья Кирилл Константин Леонид Максим Матвей "
+        "Михаил Никита Николай Олег Павел Пётр Роман Сергей Станислав Степан Фёдор Юрий Ярослав "),
+}.items()}
+_GIVEN = {name: names for names in GIVEN_NAMES.values() for name in names}
 #: Letters that stand in for each other in surnames, by case and script.
-_SURNAME_LETTERS = ("aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоу", "бвгдзклмнпрст")
+_SURNAME_LETTERS = ("aeiou", "bcdfghjklmnpqrstvwxyz", "áàâãäåéèêëíìîïóòôõöøúùûüý", "çćčđğłńñňřśşšťźżž",
+                    "аеиоу", "бвгдзклмнпрст", "ёыэюя", "жфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ")
 _CLASSES = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 _HEXADECIMAL = ("0123456789abcdef", "0123456789ABCDEF")
 _ROUNDS = 6
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
-_NAMES = "|".join(n for names in GIVEN_NAMES.values() for n in names)
+
+
+def _any_of(words: list[str]) -> str:
+    """A pattern of these words that tries every letter once, the longest word first."""
+    tails: dict[str, list[str]] = {}
+    for word in words:
+        tails.setdefault(word[:1], []).append(word[1:])
+    return "(?:" + "|".join(head + (_any_of(tails[head]) if head else "")
+                            for head in sorted(tails, reverse=True)) + ")"
+
+
+_UPPER = "[" + "".join(c for c in map(chr, range(0x530)) if c.isupper()) + "]"
+#: A capitalised word, with hyphens and apostrophes inside, but without a possessive ending.
+_WORD = rf"{_UPPER}(?:[^\W\d_]|['’-](?!s\b)(?=[^\W\d_]))+"
+_PARTICLES = ("(?:(?:al|bin|da|de|del|della|den|der|di|dos|du|el|la|las|le|los|ten|ter|van|von|zu|zum"
+              "|zur) )*")
+_NAMES = _any_of(list(_GIVEN))
+#: What stands before a name: a title, or the name of a field.
+_BEFORE = (r"(?:\b(?:Mr|Mrs|Ms|Dr|Prof|Sr|Sra|Mme|Mlle)\.? |\b(?:Miss|Herrn?|Frau|Monsieur|Madame|Señora?"
+           r"|Doña|Signora?|[Гг]осподин|[Гг]оспожа|[Гг]-н|[Гг]-жа) "
+           r"|\b(?i:(?:(?:full|first|last|given|family)[ _]?|sur|vor|nach)?name|nombre|apellidos?|nom|prénom"
+           r"|имя|фамилия)[\"']?\s?[:=]\s?[\"']?)")
 ENTITIES = re.compile("|".join((
     r"(?P<email>[\w.+-]+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})",
-    r"(?P<phone>\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}(?!\d)"
-    r"|(?<!\d)\(\d{3}\) ?\d{3}-\d{4}(?!\d))",
+    r"(?P<phone>\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,5}(?!\.?\d)"
+    r"|(?<!\d)\(\d{3}\) ?\d{3}-\d{4}(?!\d)"
+    r"|(?<![\w.+-])(?:\d{3}(?P<gap>[ .-])\d{3}(?P=gap)\d{4}|0\d(?:[ .-]?\d\d){4}"
+    r"|\(?0\d{1,4}\)?[ /-]\d{3,4}[ -]?\d{3,5})(?![.-]?\w))",
     r"(?P<card>(?<![\d.])[2-6](?:[ -]?\d){12,18}(?![\d.]*\d))",
     rf"(?P<address>(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\d))",
     r"(?P<access_key>\bAKIA[0-9A-Z]{16}\b)",
     r"(?P<secret>(?<![A-Za-z])(?i:password|passwd|secret|token|api[_-]?key)\s?[=:]\s?[\"']?"
     r"[^\s\"',;]{6,}[\"']?)",
-    rf"(?P<name>\b(?:{_NAMES}) (?:[A-Z][a-z]+|[А-Я][а-я]+)\b)",
+    rf"(?P<titled>{_BEFORE}(?:(?:{_UPPER}\.|{_WORD}) ){{0,2}}{_PARTICLES}{_WORD})",
+    rf"(?P<name>\b{_NAMES}(?:[ -]{_NAMES}\b)?(?: {_UPPER}\.)? {_PARTICLES}{_WORD})",
 )))
 #: Every entity holds one of these; texts without any are passed on unread.
-_HINT = re.compile(rf"@|\d[\d. ()-]{{6}}|AKIA|(?i:passw|secret|token|api.?key)|\b(?:{_NAMES}) ")
+_HINT = re.compile(rf"@|\d[\d. ()-]{{6}}|AKIA|(?i:passw|secret|token|api.?key)|\b{_NAMES}[ -]|{_BEFORE}")
+_CAPITALISED = re.compile(rf"\b{_WORD}")
 
 
 class Surrogates:
@@ -105,8 +169,8 @@ class Surrogates:
                 + self.text(domain.lower(), "domain") + ".example")
 
     def phone(self, original: str) -> str:
-        """The country code stays."""
-        code = re.match(r"\+\d{1,3}(?=\D)|", original).group()
+        """The country code stays, and so does the zero before an area code."""
+        code = re.match(r"\+\d{1,3}(?=\D)|\(?0|", original).group()
         return code + self.text(original[len(code):], "phone " + code)
 
     def card(self, original: str) -> str:
@@ -132,12 +196,21 @@ class Surrogates:
         return name + self.text(value, "secret", (hexadecimal,) if hexadecimal else _CLASSES) + end
 
     def name(self, original: str) -> str:
-        given, surname = original.split(" ")
-        names = next(n for n in GIVEN_NAMES.values() if given in n)
+        """Given names before the last word become others of their list; particles stay."""
+        before, space, surname = original.rpartition(" ")
+        return "".join(map(self._given, re.split(r"([ -])", before))) + space + self.surname(surname)
+
+    def _given(self, word: str) -> str:
+        if word not in _GIVEN:
+            return self.surname(word) if word[:1].isupper() else word
+        names = _GIVEN[word]
         step = 1 + self._number("given", names[0]) % (len(names) - 1)
-        letters = _SURNAME_LETTERS + tuple(x.upper() for x in _SURNAME_LETTERS)
-        return f"{names[(names.index(given) + step) % len(names)]} " + self.text(
-            surname, "surname " + given, letters)
+        return names[(names.index(word) + step) % len(names)]
+
+    def surname(self, original: str) -> str:
+        """The same for every member of a family, and where it stands alone."""
+        return self.text(original, "surname", _SURNAME_LETTERS + tuple(
+            x.upper() for x in _SURNAME_LETTERS))
 
 
 def check_digit(digits: str) -> int:
@@ -151,15 +224,37 @@ def check_digit(digits: str) -> int:
 def replace_entities(text: str, surrogates: Surrogates) -> tuple[str, list[tuple[str, str, str]]]:
     """The text with its entities replaced, and each one's kind, original and surrogate."""
     found: list[tuple[str, str, str]] = []
-
-    def surrogate(match: re.Match) -> str:
-        kind, original = match.lastgroup, match.group()
+    if not _HINT.search(text):
+        return text, found
+    pieces, position, surnames = [], 0, set()  # text between entities, and entities replaced
+    for match in ENTITIES.finditer(text):
+        kind, original, start = match.lastgroup, match.group(), match.start()
         if kind == "card" and int(original[-1]) != check_digit(original[:-1]):
-            return original  # a long number, but no card
-        found.append((kind, original, getattr(surrogates, kind)(original)))
+            continue  # a long number, but no card
+        if kind == "titled":
+            start += re.match(_BEFORE, original).end()
+            kind, original = "name", text[start:match.end()]
+        if kind == "name":
+            surnames.add(original.rsplit(" ", 1)[-1])
+        pieces += [text[position:start], (kind, original, getattr(surrogates, kind)(original))]
+        position = match.end()
+    pieces.append(text[position:])
+    # A surname that is also an ordinary word of the text is only replaced as part of a name.
+    surnames -= {s for s in surnames if re.search(rf"\b{re.escape(s.lower())}\b", text)}
+
+    def alone(match: re.Match) -> str:
+        if match.group() not in surnames:
+            return match.group()
+        found.append(("name", match.group(), surrogates.surname(match.group())))
         return found[-1][2]
 
-    return (ENTITIES.sub(surrogate, text), found) if _HINT.search(text) else (text, found)
+    for i, piece in enumerate(pieces):
+        if isinstance(piece, tuple):
+            found.append(piece)
+            pieces[i] = piece[2]
+        elif surnames:
+            pieces[i] = _CAPITALISED.sub(alone, piece)
+    return "".join(pieces), found
 
 
 @lru_cache(maxsize=2)
