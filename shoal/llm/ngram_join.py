@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoal.llm.components import connected_components
@@ -165,24 +165,20 @@ def _tiles(candidates: DataFrame, threshold: float, tile_rows: int) -> DataFrame
 
 def one_per_group(docs: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id",
                   text_column: str = "text") -> DataFrame:
-    """The rows of ``docs`` without near duplicates: of each group, the one with the smallest id.
+    """The rows of ``docs`` without near duplicates: of each group, one with the smallest id.
 
-    Of several rows with one id, the first by its text stays. Rows without an id, and documents
-    without words, are kept.
+    Rows are told apart by a key of their own, so documents that only share an id all stay. Rows
+    without an id, and documents without words, are kept.
     """
-    groups = staged(similar_documents(docs, words, percent, id_column, text_column), "groups")
-    own, surplus, repeated = docs[id_column], free_name(docs, "surplus"), free_name(docs, "again")
-    linked = groups.where(groups["component_id"] != groups[id_column]).select(
-        groups[id_column].alias(surplus)).distinct()
-    kept = docs.join(checked_broadcast(linked), own == F.col(surplus), "left_anti")
-    ids = staged(groups.where("n_shingles > 0").groupBy(F.col(id_column).alias(repeated)).count()
-                 .where((F.col("count") > 1) & F.col(repeated).isNotNull()).select(repeated),
-                 "repeated-ids")
-    if ids.isEmpty():
-        return kept
-    again = checked_broadcast(ids)
-    place = free_name(docs, "place")
-    first = F.row_number().over(Window.partitionBy(own).orderBy(F.desc_nulls_last(text_column)))
-    return kept.join(again, own == F.col(repeated), "left_anti").unionByName(
-        kept.join(again, own == F.col(repeated), "left_semi")
-        .withColumn(place, first).where(F.col(place) == 1).drop(place))
+    key = free_name(docs, "row_key")
+    keyed = staged(docs.withColumn(key, F.monotonically_increasing_id()), "keyed")
+    groups = staged(similar_documents(keyed, words, percent, key, text_column)
+                    .where("n_shingles > 0").select(F.col(key).alias("row"), "component_id"), "groups")
+    large = groups.groupBy("component_id").count().where("count > 1").select("component_id")
+    ids = keyed.select(F.col(key).alias("row"), keyed[id_column].alias("id")).where("id is not null")
+    members = staged(groups.join(checked_broadcast(large), "component_id").join(ids, "row"), "members")
+    first = members.groupBy("component_id").agg(F.min(F.struct("id", "row")).alias("first"))
+    surplus = free_name(keyed, "surplus")
+    linked = (members.join(checked_broadcast(first), "component_id")
+              .where(F.col("row") != F.col("first.row")).select(F.col("row").alias(surplus)))
+    return keyed.join(checked_broadcast(linked), F.col(key) == F.col(surplus), "left_anti").drop(key)
