@@ -1,6 +1,7 @@
 """The corpus jobs, each over a whole source table: ``(spark, source_dir) -> DataFrame``.
 
-``source_dir`` holds the Parquet tables ``documents``, ``labels``, ``pages`` and ``embeddings``.
+``source_dir`` holds the Parquet tables ``documents``, ``labels``, ``pages``, ``embeddings`` and
+``benchmark``.
 Tokenizer files are looked up in the folder that ``TOKENIZER_DIR`` names.
 """
 
@@ -15,11 +16,15 @@ from pyspark.sql import functions as F
 import shoal
 from shoal.llm.archive import archived_pages
 from shoal.llm.automaton import encoding_digests
+from shoal.llm.centroids import cluster_vectors
+from shoal.llm.decontamination import covered_words, item_occurrences
 from shoal.llm.extraction import extract_main_text
+from shoal.llm.manifest import folded_root, row_digest, witnessed
 from shoal.llm.near_vectors import near_duplicate_vectors
 from shoal.llm.nearest import nearest_neighbours
 from shoal.llm.ngram_join import similar_documents
 from shoal.llm.packing import pack_documents
+from shoal.llm.staging import staged
 from shoal.llm.surrogates import replace_private_data
 from shoal.llm.token_counts import count_tokens
 from shoal.llm.toxicity import ToxicityModel, fit_toxicity, labelled_sample, toxicity_score
@@ -113,3 +118,41 @@ def near_duplicate_vector_groups(spark: SparkSession, source_dir: str) -> DataFr
 def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text that these decode to."""
     return encoding_digests(table(spark, source_dir, "documents"), tokenizer_file(WORD_TOKENIZER))
+
+
+def dataset_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's proof under one digest of all documents, with one tree per language.
+
+    As a drill, every seventh document or so is presented with a changed ``n_chars``; its proof must
+    fail, unless there is no ``n_chars`` to change.
+    """
+    docs = table(spark, source_dir, "documents")
+    text, n_chars = docs["text"], docs["n_chars"]
+    changed = F.coalesce(F.crc32(docs["doc_id"].cast("string").cast("binary")) % 7 == 0, F.lit(False))
+    key = [docs["doc_id"], docs["source"], docs["lang"]]
+    leaves = staged(docs.select(
+        docs["lang"].alias("tree"), docs["doc_id"].alias("id"), row_digest(*key, n_chars, text).alias("leaf"),
+        F.when(changed, row_digest(*key, n_chars.cast("decimal(20,0)") + 1, text)).alias("changed")), "leaves")
+    subroot = folded_root(F.coalesce("changed", "leaf"), "place", "size", "witness")
+    return (witnessed(leaves)
+            .withColumn("folded_root", folded_root(subroot, "number", "trees", "tree_witness"))
+            .select(F.col("id").alias("doc_id"), "leaf", "subroot", "root",
+                    F.sha2(F.lower(F.hex(F.concat("witness", "tree_witness"))), 256).alias("proof_sha256"),
+                    "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")))
+
+
+def vector_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All 64-dimensional vectors in 40 clusters after five rounds, from starting points drawn by a
+    hash of their ids."""
+    vectors = table(spark, source_dir, "embeddings")
+    order = F.sha2(F.concat(F.lit("2:"), vectors["vec_id"].cast("string")), 256)
+    return cluster_vectors(vectors, order, clusters=40, rounds=5, dimensions=64)
+
+
+def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many words of every document lie in passages of ten words that a benchmark item has too."""
+    found = item_occurrences(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"), 10)
+    return found.select(
+        "doc_id", "n_words", covered_words(F.col("spans")).alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.size("spans") > 0).alias("contaminated"))

@@ -13,19 +13,19 @@ import numpy as np
 KEY_MINIMA = 6
 MISS_CHANCE = 1e-6
 _BLOCK_BYTES = 1 << 20
-_SPACES = bytes([0x20, *range(0x09, 0x0E)])
+_SPACES = [0x20, *range(0x09, 0x0E)]
 _POWER = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2 ** 64
 
 
-def _byte_values() -> np.ndarray:
-    """A random value per byte; A-Z share those of a-z, white space has none."""
+def byte_values(separators: Iterable[int]) -> np.ndarray:
+    """A random value per byte; A-Z share those of a-z, and the separators of words have none."""
     values = np.random.default_rng(5).integers(1, 2 ** 63, 256, np.uint64) * 2 + 1
     values[ord("A"):ord("Z") + 1] = values[ord("a"):ord("z") + 1]
-    values[list(_SPACES)] = 0
+    values[list(separators)] = 0
     return values
 
 
-_VALUES = _byte_values()
+_VALUES = byte_values(_SPACES)
 
 
 @lru_cache(maxsize=1)
@@ -44,7 +44,7 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def _folded(words: np.ndarray, width: int) -> np.ndarray:
+def folded(words: np.ndarray, width: int) -> np.ndarray:
     """One hash for each run of ``width`` neighbouring words."""
     out = np.full(len(words) - width + 1, width, np.uint64)
     for k in range(width):
@@ -64,30 +64,39 @@ def _blocks(texts: Iterable[str | None]) -> Iterator[list[bytes]]:
         yield held
 
 
-def shingle_sets(texts: Iterable[str | None], words: int) -> Iterator[np.ndarray]:
-    """Per text: its distinct shingles of ``words`` words as sorted hashes.
+def hashed_words(texts: Iterable[str | None],
+                 values: np.ndarray = _VALUES) -> Iterator[tuple[np.ndarray, list[int]]]:
+    """The texts in blocks: a hash for each word, and where the words of every text begin.
 
-    Words are runs without ASCII white space, and only A-Z are lower-cased. A text with fewer
-    words is one shingle; a null text or one without words has none.
+    Words are runs of bytes with a value (see ``byte_values``); a line break must have none.
     """
     for held in _blocks(texts):
         data = np.frombuffer(b"".join(held), np.uint8)
         size = 1 << (len(data) + 1).bit_length()
         power, inverse = _powers(max(size, 2 * _BLOCK_BYTES))
-        values = _VALUES[data]
-        blank = values == 0
+        found = values[data]
+        blank = found == 0
         edge = np.flatnonzero(blank[1:] != blank[:-1]) + 1
         edge = edge if blank[0] else np.r_[0, edge]  # every text ends with a line break
         starts, ends = edge[::2], edge[1::2]
-        total = np.cumsum(np.r_[np.uint64(0), values * power[:len(data)]], dtype=np.uint64)
-        hashes = _mixed((total[ends] - total[starts]) * inverse[starts])
-        folded = _folded(hashes, words) if len(hashes) >= words else hashes[:0]
-        limits = np.searchsorted(starts, np.cumsum([0, *map(len, held)])).tolist()
+        total = np.cumsum(np.r_[np.uint64(0), found * power[:len(data)]], dtype=np.uint64)
+        yield (_mixed((total[ends] - total[starts]) * inverse[starts]),
+               np.searchsorted(starts, np.cumsum([0, *map(len, held)])).tolist())
+
+
+def shingle_sets(texts: Iterable[str | None], words: int) -> Iterator[np.ndarray]:
+    """Per text: its distinct shingles of ``words`` words as sorted hashes.
+
+    Words are runs without ASCII white space, and only A-Z are lower-cased. A text with fewer
+    words is one shingle; a null text or one without words has none.
+    """
+    for hashes, limits in hashed_words(texts):
+        shingles = folded(hashes, words) if len(hashes) >= words else hashes[:0]
         for first, last in zip(limits, limits[1:]):
             if last - first >= words:
-                yield np.unique(folded[first:last - words + 1])
+                yield np.unique(shingles[first:last - words + 1])
             elif last > first:
-                yield _folded(hashes[first:last], last - first)
+                yield folded(hashes[first:last], last - first)
             else:
                 yield hashes[:0]
 
