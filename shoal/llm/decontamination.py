@@ -25,7 +25,6 @@ SHINGLE_WORDS = 4
 #: Bits of the filter that tells the items' shingles from all others. It has a fixed size, so a
 #: larger benchmark only lets more shingles pass that the join then drops.
 FILTER_BITS = 1 << 24
-_PAGE_BITS = 1 << 15
 
 _SEPARATORS = [*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]
 _VALUES = byte_values(_SEPARATORS)
@@ -73,17 +72,13 @@ def item_windows(items: DataFrame, words: int) -> DataFrame:
 
 def shingle_filter(shingles: DataFrame) -> np.ndarray:
     """One bit for each of ``FILTER_BITS`` remainders: whether a ``shingle`` has it."""
-    def page(rows: pd.DataFrame) -> pd.DataFrame:
-        bits = np.zeros(_PAGE_BITS, bool)
-        bits[rows["slot"] % _PAGE_BITS] = True
-        return pd.DataFrame({"page": [rows["slot"].iloc[0] // _PAGE_BITS], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
-
-    slots = shingles.select(F.pmod("shingle", F.lit(FILTER_BITS)).alias("slot")).distinct()
-    pages = slots.groupBy(F.expr(f"slot div {_PAGE_BITS}")).applyInPandas(page, "page long, bits binary")
-    out = np.zeros(FILTER_BITS // 8, np.uint8)
-    for number, bits in pages.collect():
-        out[number * _PAGE_BITS // 8:][:_PAGE_BITS // 8] = np.frombuffer(bits, np.uint8)
-    return out
+    slot = F.pmod("shingle", F.lit(FILTER_BITS))
+    words = shingles.groupBy(F.shiftright(slot, 6).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(pmod(shingle, 64) as int))")).alias("bits"))
+    out = np.zeros(FILTER_BITS // 64, np.int64)
+    for word, bits in words.collect():
+        out[word] = bits
+    return out.view(np.uint8)
 
 
 def _passes(shingles: np.ndarray, bits: np.ndarray) -> np.ndarray:
