@@ -22,7 +22,10 @@ from shoal.llm.shingles import key_count, sampled_keys, shingle_sets
 from shoal.llm.staging import free_name, staged
 from shoal.operators.joins import checked_broadcast
 
-TILE_ROWS = 1024
+#: Most documents in a part of a candidate group, and most shingles if it has several documents.
+TILE_ROWS, TILE_SHINGLES = 1024, 1 << 20
+#: Rows whose shingle sets a task holds at a time.
+SLICE_ROWS = 256
 
 
 def bitmaps(sets: list[np.ndarray], bits: int) -> np.ndarray:
@@ -70,7 +73,8 @@ def _reaches(overlap: np.ndarray, size: int, others: np.ndarray, percent: int) -
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80,
                       id_column: str = "doc_id", text_column: str = "text",
-                      tile_rows: int = TILE_ROWS) -> DataFrame:
+                      tile_rows: int = TILE_ROWS,
+                      tile_shingles: int = TILE_SHINGLES) -> DataFrame:
     """Per row of ``docs``: ``n_shingles`` and ``component_id``, the smallest id that links reach.
 
     Two documents link when their sets of ``words``-word shingles overlap in at least ``percent``
@@ -81,13 +85,13 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80,
     keys, threshold = key_count(percent / 100), percent / 100
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in _slices(batches):
             sets = list(shingle_sets(batch.pop("text"), words))
             yield batch.assign(n_shingles=[len(s) for s in sets], **_digests(sets),
                                keys=[sampled_keys(s, keys) if len(s) else None for s in sets])
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in _slices(batches):
             sets = list(shingle_sets(batch["text"], words))
             yield pd.DataFrame(_digests(sets) | {"shingles": [s.view(np.int64) for s in sets]})
 
@@ -110,7 +114,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80,
     wanted = checked_broadcast(candidates.select(F.col("first_id").alias("wanted")).distinct())
     arrays = (texts.join(wanted, F.col("id").eqNullSafe(F.col("wanted")), "left_semi")
               .mapInPandas(read, "h1 long, h2 long, shingles array<long>"))
-    tiles = _tiles(candidates, threshold, tile_rows)
+    tiles = _tiles(candidates, threshold, tile_rows, tile_shingles)
 
     def compare(tile: pd.DataFrame) -> pd.DataFrame:
         tile = tile.drop_duplicates("node")
@@ -131,6 +135,12 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80,
                     .otherwise(F.col("id")).alias("component_id")))
 
 
+def _slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for at in range(0, len(batch), SLICE_ROWS):
+            yield batch.iloc[at:at + SLICE_ROWS].copy()
+
+
 def _digests(sets: list[np.ndarray]) -> dict[str, list[int]]:
     """Two order-free 64-bit digests of each set, which together stand for it."""
     wide = [(s ^ (s >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) for s in sets]
@@ -139,22 +149,19 @@ def _digests(sets: list[np.ndarray]) -> dict[str, list[int]]:
                    for w in wide]}
 
 
-def _tiles(candidates: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
+def _tiles(candidates: DataFrame, threshold: float, tile_rows: int, tile_shingles: int) -> DataFrame:
     """The tiles that each candidate belongs to.
 
     A group that fits in one tile is one. Larger groups are cut into bands of set sizes, whose
-    members can only link inside the band and with the next one; a band with too many members is
-    dealt into parts, and every two parts meet in one tile.
+    members can only link inside the band and with the next one; a band with too many members or
+    shingles is dealt into parts, and every two parts meet in one tile.
     """
     band = F.floor(F.log(F.col("size").cast("double")) / F.lit(-math.log(threshold))).cast("int")
-    counts = candidates.groupBy("root").agg(F.count("*").alias("members"))
-    sized = candidates.join(counts, "root")
-    small = sized.where(F.col("members") <= tile_rows).withColumns(
-        {"band": F.lit(-1), "low": F.lit(0), "high": F.lit(0)})
-    banded = sized.where(F.col("members") > tile_rows).withColumn(
-        "band", F.explode(F.array(band, band - 1)))
-    parts = banded.groupBy("root", "band").agg(
-        F.ceil(F.count("*") / tile_rows).cast("int").alias("parts"))
+    tiles = F.ceil(F.greatest(F.count("*") / tile_rows, F.sum("size") / tile_shingles)).cast("int")
+    sized = candidates.join(candidates.groupBy("root").agg(tiles.alias("tiles")), "root")
+    small = sized.where("tiles <= 1").withColumns({"band": F.lit(-1), "low": F.lit(0), "high": F.lit(0)})
+    banded = sized.where("tiles > 1").withColumn("band", F.explode(F.array(band, band - 1)))
+    parts = banded.groupBy("root", "band").agg(tiles.alias("parts"))
     dealt = (banded.join(parts, ["root", "band"])
              .withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
              .withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))

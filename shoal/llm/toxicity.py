@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -66,9 +66,10 @@ class ToxicityModel:
     weights: dict[str, float]
     bias: float
 
-    def scores(self, texts: Iterator[str | None]) -> list[float]:
-        """Chances between 0 and 1; null counts as an empty text."""
-        cache, known = _hits(self), self.weights
+    def scores(self, texts: Iterable[str | None], hits: _Hits | None = None) -> list[float]:
+        """Chances between 0 and 1; null counts as an empty text. ``hits`` keeps what was learnt
+        about words from one call to the next."""
+        cache, known = _Hits(self) if hits is None else hits, self.weights
         sums = []
         for text in texts:
             runs = set(text.split()) if text else ()
@@ -93,16 +94,6 @@ class _Hits(dict):
         return found
 
 
-_last: list[_Hits] = []
-
-
-def _hits(model: ToxicityModel) -> _Hits:
-    """The cache of the model in use; one is kept per process."""
-    if not _last or _last[0].model != model:
-        _last[:] = [_Hits(model)]
-    return _last[0]
-
-
 def fit_weights(held: np.ndarray, changes: np.ndarray, toxic: np.ndarray, ridge: float = 0.05,
                 fairness: float = 10.0) -> tuple[np.ndarray, float]:
     """Weights and bias that minimise the log loss, a small ridge, and ``fairness`` times the
@@ -207,10 +198,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, usable: Column,
 
 
 def toxicity_score(model: ToxicityModel, text: Column) -> Column:
-    """The score of each whole text."""
+    """The score of each whole text. What a task learns about words is dropped when it ends."""
 
     @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(model.scores(texts), dtype="float64")
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        hits = _Hits(model)
+        for texts in batches:
+            yield pd.Series(model.scores(texts, hits), dtype="float64")
 
     return score(text)
