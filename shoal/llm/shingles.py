@@ -12,7 +12,7 @@ import numpy as np
 #: Minima that make up one sampled key, and the chance of a linked pair to share no key.
 KEY_MINIMA = 6
 MISS_CHANCE = 1e-6
-_BLOCK_BYTES = 1 << 20
+_BLOCK_BYTES = 1 << 18
 _SPACES = [0x20, *range(0x09, 0x0E)]
 _POWER = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2 ** 64
 

@@ -18,8 +18,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoal.llm.automaton import CACHE_ENTRIES
-
 #: Terms of a group stand in for each other.
 IDENTITY_TERMS = (
     ("women", "men"), ("woman", "man"), ("girls", "boys"), ("female", "male"),
@@ -61,6 +59,10 @@ def counterfactuals(words: set[str]) -> list[set[str]]:
 _IDENTITY_FEATURES = frozenset(f for term in _SWAPS[0] for f in word_features(term))
 
 
+#: Most runs of text whose features a task remembers.
+CACHE_ENTRIES = 1 << 17
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     weights: dict[str, float]
