@@ -44,6 +44,21 @@ def canonical_packed(c: Column, upper: bool = True) -> Column:
     return sort_chars(F.upper(c) if upper else c)
 
 
+def code_set(c: Column, codes: str) -> Column:
+    """Which of the one-character ``codes`` a packed string holds, as bits; 0 for none or NULL.
+    Order, case and repetition don't matter."""
+    bits = F.lit(0)
+    for i, code in enumerate(codes):
+        bits = bits + F.when(F.upper(c).contains(code), 1 << i).otherwise(0)
+    return bits
+
+
+def codes_in_set(bits: Column, codes: str) -> Column:
+    """The codes of a ``code_set``, as an array."""
+    return F.filter(F.array(*[F.when(bits.bitwiseAND(1 << i) != 0, F.lit(code))
+                              for i, code in enumerate(codes)]), lambda code: code.isNotNull())
+
+
 def merge_flag_code(codes: Column, measure: Column, flag: str = "C",
                     as_set: bool = False) -> Column:
     """Folds a positive measure into a packed code string as the letter ``flag``.

@@ -18,6 +18,11 @@ from pyspark.sql import functions as F
 
 from shoal.operators.order import with_position
 
+#: Cells along each side of the grid that points and polygons are joined on, and the most polygon
+#: edges in all cells that are sent to every task.
+GRID_CELLS = 64
+BROADCAST_EDGES = 1_000_000
+
 EARTH_RADIUS_M = 6378137.0  # WGS84 semi-major axis, the Web Mercator sphere radius
 
 
@@ -125,6 +130,71 @@ def polygon_centroid(polygons: DataFrame, name: str = "name", coords: str = "coo
                     (F.col("__m.oy") + F.col("__m.sy") / six_a).alias("latitude"))
 
 
+def _edges(points: Column) -> Column:
+    """array<struct<a, b>> of a ring's sides, the closing one included."""
+    following = F.concat(F.slice(points, 2, F.greatest(F.size(points) - 1, F.lit(0))),
+                         F.slice(points, 1, 1))
+    return F.arrays_zip(points.alias("a"), following.alias("b"))
+
+
+def _encloses(edges: Column, lon: Column, lat: Column) -> Column:
+    """Whether a line from the point eastwards crosses an odd number of edges."""
+    def step(odd, e):
+        a, b = e["a"], e["b"]
+        spans = (a["lat"] > lat) != (b["lat"] > lat)
+        at = a["lon"] + (b["lon"] - a["lon"]) * F.try_divide(lat - a["lat"], b["lat"] - a["lat"])
+        return odd != F.coalesce(spans & (lon < at), F.lit(False))
+
+    return F.aggregate(edges, F.lit(False), step)
+
+
+def locate_points(points: DataFrame, polygons: DataFrame, name: str = "name",
+                  coords: str = "coordinates", lon: str = "longitude", lat: str = "latitude",
+                  out: str = "polygon", cells: int = GRID_CELLS) -> DataFrame:
+    """Adds ``out``, the name of the polygon around each point: one row per point and distinct name,
+    or one with NULL if there is none.
+
+    A grid over all polygons gives the join key. Each cell lists the polygons that reach it, with
+    only those edges that a line from the cell eastwards can cross, so every point meets one row and
+    a few edges. Degrees are taken as planar coordinates; the direction and the first vertex of a
+    ring don't matter.
+    """
+    rings = polygons.select(F.col(name).alias("name"), ring_points(F.col(coords)).alias("ring"))
+    vertices = rings.select(F.explode("ring").alias("v"))
+    west, east, south, north = vertices.agg(F.min("v.lon"), F.max("v.lon"), F.min("v.lat"),
+                                            F.max("v.lat")).first()
+    if west is None:
+        return points.withColumn(out, F.lit(None).cast("string"))
+
+    def column(x: Column) -> Column:
+        return F.floor((x - west) * (cells / ((east - west) or 1.0)))
+
+    def row(y: Column) -> Column:
+        return F.floor((y - south) * (cells / ((north - south) or 1.0)))
+
+    lons, lats = F.col("ring.lon"), F.col("ring.lat")
+    reached = (rings.withColumns({"edges": _edges(F.col("ring")), "first": column(F.array_min(lons)),
+                                  "last": column(F.array_max(lons)), "low": row(F.array_min(lats)),
+                                  "high": row(F.array_max(lats))})
+               .withColumn("__column", F.explode(F.sequence("first", "last")))
+               .withColumn("__row", F.explode(F.sequence("low", "high"))))
+    in_reach = F.filter("edges", lambda e: (
+        (row(F.least(e["a"]["lat"], e["b"]["lat"])) <= F.col("__row"))
+        & (row(F.greatest(e["a"]["lat"], e["b"]["lat"])) >= F.col("__row"))
+        & (column(F.greatest(e["a"]["lon"], e["b"]["lon"])) >= F.col("__column"))))
+    listed = reached.select("__column", "__row", "name", in_reach.alias("edges")).where(F.size("edges") > 0)
+    grid = listed.groupBy("__column", "__row").agg(
+        F.collect_list(F.struct("name", "edges")).alias("__polygons"))
+    if listed.agg(F.coalesce(F.sum(F.size("edges")), F.lit(0))).first()[0] <= BROADCAST_EDGES:
+        grid = F.broadcast(grid)
+    around = F.transform(F.filter("__polygons", lambda p: _encloses(p["edges"], F.col(lon), F.col(lat))),
+                         lambda p: p["name"])
+    return (points.withColumns({"__column": column(F.col(lon)), "__row": row(F.col(lat))})
+            .join(grid, ["__column", "__row"], "left")
+            .withColumn(out, F.explode_outer(F.array_distinct(around)))
+            .drop("__column", "__row", "__polygons"))
+
+
 def vertex_mean(vertices: DataFrame, by: str = "name") -> DataFrame:
     """One point per group: the mean of all its vertices, pooled over its polygons."""
     return vertices.groupBy(by).agg(F.avg("lon").alias("longitude"),

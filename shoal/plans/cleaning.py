@@ -65,10 +65,12 @@ def clean_early_surveys(raw: DataFrame, weather: DataFrame, rules: RuleBook) ->
         F.lower("weather_label").alias("weather"))
 
 
-def clean_current_observations(raw: DataFrame, species: DataFrame, rules: RuleBook) -> DataFrame:
+def clean_current_observations(raw: DataFrame, species: DataFrame, rules: RuleBook,
+                               cover_as_set: bool = False) -> DataFrame:
     """Current observations: the species label decoded and split into species, run and a
     three-valued clip flag (each read from the original label); habitat, cover, substrate and
-    unit codes canonicalised; the woody-debris count folded into the cover code as ``C``."""
+    unit codes canonicalised; the woody-debris count folded into the cover code as ``C``, which
+    loses codes where no debris was counted, unless ``cover_as_set``."""
     s = with_clean_names(raw.drop("Observer", "Comments"))
     s = decode_lookup(s, species, "species", "SpeciesCode", "Species", "label")
     # The sorted codes get their own projection, so each rule branch reads a column instead of
@@ -86,7 +88,7 @@ def clean_current_observations(raw: DataFrame, species: DataFrame, rules: RuleBo
         rules.apply("clipped_current", label).try_cast("boolean").alias("clipped"),
         F.col("est_size").alias("fork_length"), "size_class",
         digits_to_number(substrate).alias("substrate"),
-        merge_flag_code(cover, F.col("lwd")).alias("instream_cover"),
+        merge_flag_code(cover, F.col("lwd"), as_set=cover_as_set).alias("instream_cover"),
         F.col("o_cover").alias("overhead_cover"),
         rules.apply("habitat_current", F.col("hydrology_code")).alias("channel_geomorphic_unit"),
         F.col("water_depth_m").alias("depth"))

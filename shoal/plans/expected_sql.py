@@ -958,3 +958,67 @@ SELECT name, count(DISTINCT c) AS current_surveys, count(DISTINCT h) AS historic
          AS in_lookup
 FROM n WHERE name IS NOT NULL GROUP BY name
 """
+
+_PREVIOUS_OBSERVATIONS = (
+    FISH_OBSERVATIONS
+    .replace("FROM snorkel_surveys)", "FROM snorkel_surveys WHERE EnteredAt < TIMESTAMP '2023-01-01')")
+    .replace(f"FROM ou WHERE unit IS NULL OR unit NOT IN {_MULTI_UNIT}", "FROM ou")
+    .replace("COALESCE(count, 0) AS count", "count")
+    .replace(patch("observation_species_patch", "CAST(observation_id AS VARCHAR)", "species"), "species"))
+
+_CHANGED = ", ".join(f"CASE WHEN n.{c} IS DISTINCT FROM p.{c} THEN '{c}' END" for c in (
+    "date", "unit", "count", "species", "fork_length", "size_class", "clipped", "substrate", "instream_cover",
+    "overhead_cover", "channel_geomorphic_unit", "depth", "velocity"))
+
+RELEASE_CHANGES = f"""
+SELECT * FROM (
+  SELECT COALESCE(n.observation_id, p.observation_id) AS observation_id,
+         COALESCE(n.survey_id, p.survey_id) AS survey_id,
+         CASE WHEN p.survey_id IS NULL THEN 'added' WHEN n.survey_id IS NULL THEN 'removed'
+              ELSE 'changed' END AS change,
+         CASE WHEN p.survey_id IS NOT NULL AND n.survey_id IS NOT NULL
+              THEN concat_ws(',', {_CHANGED}) END AS changed_columns
+  FROM ({FISH_OBSERVATIONS}) n FULL JOIN ({_PREVIOUS_OBSERVATIONS}) p
+    ON n.observation_id = p.observation_id AND n.survey_id = p.survey_id) x
+WHERE changed_columns IS NULL OR changed_columns <> ''
+"""
+
+HABITAT_USE = f"""
+WITH fo AS ({FISH_OBSERVATIONS}),
+  covers AS (SELECT DISTINCT CAST(observation_id AS BIGINT) AS observation_id, merged_set
+             FROM ({WOODY_DEBRIS_COVER}) w),
+  packed AS (
+    SELECT fo.species, fo.count, 'instream_cover' AS attribute, 'ABCDEF' AS codes,
+           upper(CASE WHEN fo.survey_id LIKE '%_current' THEN covers.merged_set ELSE fo.instream_cover END) AS held
+    FROM fo LEFT JOIN covers ON covers.observation_id = fo.observation_id
+    UNION ALL
+    SELECT species, count, 'substrate', '0123456789', CAST(substrate AS VARCHAR) FROM fo),
+  sets AS (
+    SELECT species, attribute, count,
+           list_filter(string_split(codes, ''), lambda c: contains(held, c)) AS found
+    FROM packed WHERE species IS NOT NULL AND held IS NOT NULL),
+  totals AS (SELECT species, attribute, sum(count) AS fish FROM sets WHERE len(found) > 0 GROUP BY ALL)
+SELECT s.species, s.attribute, s.code, count(*) AS observations, CAST(sum(s.count) AS BIGINT) AS fish,
+       sum(s.count) / nullif(any_value(t.fish), 0) AS share
+FROM (SELECT species, attribute, count, unnest(found) AS code FROM sets) s
+JOIN totals t ON t.species = s.species AND t.attribute = s.attribute
+GROUP BY s.species, s.attribute, s.code
+"""
+
+LOCATE_UNITS_IN_SECTIONS = f"""
+WITH {_VERTICES},
+  edges AS (
+    SELECT polygon_id, name, lon AS x0, lat AS y0, lead(lon) OVER w AS x1, lead(lat) OVER w AS y1
+    FROM v WINDOW w AS (PARTITION BY polygon_id ORDER BY position)),
+  units AS (SELECT row_number() OVER () AS k, * FROM unit_centroids),
+  around AS (
+    SELECT u.k, e.polygon_id, e.name FROM units u JOIN edges e
+      ON (e.y0 > u.latitude) <> (e.y1 > u.latitude)
+     AND u.longitude < e.x0 + (e.x1 - e.x0) * (u.latitude - e.y0) / (e.y1 - e.y0)
+    GROUP BY ALL HAVING count(*) % 2 = 1)
+SELECT u.unit, u.unit_sub_level, u.area_sq_m, u.latitude, u.longitude, a.name AS section_name,
+       CASE WHEN a.name IS NOT NULL THEN EXISTS (
+         SELECT 1 FROM section_units s WHERE s.unit = CAST(u.unit AS VARCHAR) AND s.section_name = a.name)
+       END AS in_lookup
+FROM units u LEFT JOIN (SELECT DISTINCT k, name FROM around) a ON a.k = u.k
+"""

@@ -61,6 +61,22 @@ def fill_location_coordinates(spark: SparkSession, source_dir: str) -> DataFrame
     return filled.select("unit", "section_name", "latitude", "longitude", "source")
 
 
+def locate_units_in_sections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every digitised unit with the section polygons around it, and whether the section lookup lists
+    the unit under that name. Units outside all sections keep one row without a section."""
+    src = SourceCatalog(spark, source_dir)
+    polygons = src.section_polygons.select(
+        "name", F.col("Polygon.outerBoundaryIs.LinearRing.coordinates").alias("coordinates"))
+    located = spatial.locate_points(src.unit_centroids, polygons, out="section_name")
+    listed = checked_broadcast(src.section_units.select(
+        F.col("unit").alias("__unit"), F.col("section_name").alias("__section")).distinct())
+    return (located.join(listed, (F.col("unit").cast("string") == F.col("__unit"))
+                         & (F.col("section_name") == F.col("__section")), "left")
+            .select("unit", "unit_sub_level", "area_sq_m", "latitude", "longitude", "section_name",
+                    F.when(F.col("section_name").isNotNull(), F.col("__unit").isNotNull())
+                    .alias("in_lookup")))
+
+
 def jittered_river_miles(spark: SparkSession, source_dir: str,
                          factor: float = JITTER_FACTOR) -> DataFrame:
     loc = Release(spark, source_dir).locations_lookup.where(F.col("river_mile").isNotNull())

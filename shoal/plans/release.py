@@ -14,11 +14,13 @@ row-count check.
 
 from __future__ import annotations
 
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoal.functions.text import wall_clock_date
 from shoal.operators.clean import fill_since, in_values, namespace_key
 from shoal.operators.joins import checked_broadcast
 from shoal.plans import cleaning
@@ -81,10 +83,11 @@ def publish_surveys(early: DataFrame, current: DataFrame, sections: DataFrame,
 
 
 def union_observations(early: DataFrame, current: DataFrame, rules,
-                       drop_multi_unit: bool = True) -> DataFrame:
+                       drop_multi_unit: bool = True, corrected: bool = True) -> DataFrame:
     """Both sources' cleaned observations in published shape, before dating: ids namespaced,
     multi-unit labels dropped (NULL units kept; ``drop_multi_unit=False`` keeps them too),
-    listed species patches applied, habitat lower-cased and missing counts set to 0."""
+    habitat lower-cased, and if ``corrected``, listed species patches applied and missing counts
+    set to 0."""
     e = early.select(
         "observation_id", namespace_key(F.col("survey_id"), HISTORICAL).alias("survey_id"),
         "unit", "count", "species", "fork_length", F.lit(None).cast("string").alias("size_class"),
@@ -98,12 +101,12 @@ def union_observations(early: DataFrame, current: DataFrame, rules,
     u = e.unionByName(c)
     if drop_multi_unit:
         u = u.where(~in_values(F.col("unit"), MULTI_UNIT_LABELS))
+    u = u.withColumn("channel_geomorphic_unit", F.lower("channel_geomorphic_unit"))
     return u.withColumns({
         "species": rules.patch("observation_species_patch",
                                F.col("observation_id").cast("string"), F.col("species")),
-        "channel_geomorphic_unit": F.lower("channel_geomorphic_unit"),
         "count": F.coalesce(F.col("count"), F.lit(0).cast("bigint")),
-    })
+    }) if corrected else u
 
 
 def first_dates(early: DataFrame, current: DataFrame) -> DataFrame:
@@ -128,16 +131,28 @@ def publish_locations(centroids: DataFrame, miles: DataFrame) -> DataFrame:
 
 
 class Release:
-    """Lazily built tables of one source folder."""
+    """Lazily built tables of one source folder.
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    ``entered_before`` leaves out current surveys keyed on that day or later, and with them their
+    observations. ``corrected=False`` keeps observations of several units, species and missing
+    counts as they were recorded. ``cover_as_set`` keeps every cover code of an observation.
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str, entered_before: date | None = None,
+                 corrected: bool = True, cover_as_set: bool = False):
         self.spark = spark
         self.sources = SourceCatalog(spark, source_dir)
         self.rules = self.sources.rules
+        self.entered_before = entered_before
+        self.corrected = corrected
+        self.cover_as_set = cover_as_set
 
     @cached_property
     def current_surveys(self) -> DataFrame:
-        return cleaning.clean_current_surveys(self.sources.snorkel_surveys, self.rules)
+        raw = self.sources.snorkel_surveys
+        if self.entered_before:
+            raw = raw.where(wall_clock_date("EnteredAt") < F.lit(self.entered_before))
+        return cleaning.clean_current_surveys(raw, self.rules)
 
     @cached_property
     def early_surveys(self) -> DataFrame:
@@ -147,7 +162,8 @@ class Release:
     @cached_property
     def current_observations(self) -> DataFrame:
         return cleaning.clean_current_observations(self.sources.fish_counts,
-                                                   self.sources.species_codes, self.rules)
+                                                   self.sources.species_codes, self.rules,
+                                                   self.cover_as_set)
 
     @cached_property
     def early_observations(self) -> DataFrame:
@@ -162,7 +178,7 @@ class Release:
     @cached_property
     def undated_observations(self) -> DataFrame:
         return union_observations(self.early_observations, self.current_observations,
-                                  self.rules)
+                                  self.rules, self.corrected, self.corrected)
 
     @cached_property
     def survey_dates(self) -> DataFrame:

@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoal.operators.clean import strip_unit_letter
+from shoal.operators.clean import code_set, codes_in_set, strip_unit_letter
 from shoal.operators.joins import checked_broadcast
 from shoal.operators.reshape import explode_list
 from shoal.plans.release import CURRENT, HISTORICAL, Release
 from shoal.sources.catalog import SourceCatalog
 
 CLIP_SPECIES = ["chinook salmon", "o. mykiss"]  # the salmonids; their hatchery fish are clipped
+HABITAT_CODES = {"instream_cover": "ABCDEF", "substrate": "0123456789"}  # the codes of each packed column
 RUN_SPECIES = "chinook salmon"  # the species recorded with a run
 
 
@@ -261,3 +262,30 @@ def woody_debris_by_section_day(spark: SparkSession, source_dir: str) -> DataFra
     return (obs.join(sections, F.col("unit") == F.col("listed")).join(days, "survey")
             .groupBy("date", "section_name", "lwd")
             .agg(F.count_distinct("ObsID").alias("observations")))
+
+
+def habitat_use(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which cover and substrate types each species was seen using.
+
+    An observation counts in full under each of its codes. ``share`` is the fish under a code as a
+    part of the species' fish wherever that attribute was recorded. The packed codes are tallied as
+    sets, of which there are few, and only the tallies are taken apart.
+    """
+    rel = Release(spark, source_dir, cover_as_set=True)
+    tallies = (rel.undated("species", "count", "instream_cover", "substrate").where("species is not null")
+               .groupBy("survey_id", "species",
+                        *[code_set(F.col(c).cast("string"), codes).alias(c) for c, codes in HABITAT_CODES.items()])
+               .agg(F.count("*").alias("observations"), F.sum("count").alias("fish"))
+               .join(rel.survey_dates, "survey_id", "left_semi")
+               .groupBy("species", *HABITAT_CODES)
+               .agg(F.sum("observations").alias("observations"), F.sum("fish").alias("fish")))
+    attributes = F.array(*[F.struct(F.lit(c).alias("attribute"), codes_in_set(F.col(c), codes).alias("codes"))
+                           for c, codes in HABITAT_CODES.items()])
+    recorded = (tallies.select("species", "observations", "fish", F.inline(attributes))
+                .where(F.size("codes") > 0))
+    totals = recorded.groupBy("species", "attribute").agg(F.sum("fish").alias("all_fish"))
+    return (recorded.withColumn("code", F.explode("codes")).groupBy("species", "attribute", "code")
+            .agg(F.sum("observations").alias("observations"), F.sum("fish").alias("fish"))
+            .join(totals, ["species", "attribute"])
+            .select("species", "attribute", "code", "observations", "fish",
+                    F.try_divide("fish", "all_fish").alias("share")))
