@@ -89,10 +89,13 @@ def merged_surveys(spark: SparkSession, target: str) -> DataFrame | None:
 
 
 def publish_surveys_with_entry(batch: DataFrame, lookups: SourceCatalog) -> DataFrame:
-    """Cleans a batch as the published survey table does, carrying each row's EnteredAt."""
+    """Cleans the latest dated row of each survey as the published table does, with its EnteredAt.
+    Undated rows aren't published, so they don't replace anything, in this batch or in another."""
+    columns = [c for c in batch.columns if c != "EnteredAt"]
+    batch = (batch.where(F.col("Date").isNotNull()).groupBy(F.col("SurveyID").alias("__sid"))
+             .agg(F.max(F.struct("EnteredAt", *columns)).alias("__latest")).select("__latest.*"))
     cleaned = clean_current_surveys(batch, lookups.rules)
-    entered = (batch.select(F.col("SurveyID").alias("__sid"), "EnteredAt")
-               .groupBy("__sid").agg(F.max("EnteredAt").alias("EnteredAt")))
+    entered = batch.select(F.col("SurveyID").alias("__sid"), "EnteredAt")
     empty_early = cleaned.limit(0).select(
         "survey_id", "date", "flow", "section_name", "survey_type",
         F.lit(None).cast("string").alias("section_type"), "units_covered", "visibility",

@@ -66,3 +66,22 @@ def test_merge_stopped_before_the_switch_loses_nothing(spark, small_dir, monkeyp
     expected = Release(spark, small_dir).survey_characteristics.where(
         F.col("survey_id").endswith("_current"))
     assert_same_rows(spark_rows(merged_surveys(spark, target)), spark_rows(expected))
+
+
+def test_the_later_entry_of_a_survey_wins_whatever_the_batching(spark, small_dir):
+    """The later entry has the smaller values, so a merge by value would keep the earlier one."""
+    src = SourceCatalog(spark, small_dir)
+    one = src.snorkel_surveys.where("Date is not null").orderBy("SurveyID").limit(1)
+    early = one.withColumns({"EnteredAt": F.expr("timestamp'2012-01-01'"), "Flow": F.lit(900.0),
+                             "Date": F.expr("date'2011-12-31'")})
+    late = one.withColumns({"EnteredAt": F.expr("timestamp'2012-02-01'"), "Flow": F.lit(100.0),
+                            "Date": F.expr("date'2011-12-01'")})
+    undated = late.withColumns({"EnteredAt": F.expr("timestamp'2012-03-01'"),
+                                "Date": F.lit(None).cast("date")})
+    every = early.unionByName(late).unionByName(undated)
+    for batches in ([every], [early, undated, late], [late, early, undated]):
+        target = f"{tempfile.mkdtemp(prefix='shoal-upsert-test-')}/surveys"
+        for batch in batches:
+            merge_batch(batch, target, src, buckets=2)
+        (row,) = merged_surveys(spark, target).collect()
+        assert (row.flow, str(row.date)) == (100.0, "2011-12-01")
