@@ -9,6 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
+
+from shoal.session import checkpoint_dir
 
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
            T.DecimalType)
@@ -122,34 +125,79 @@ def duplicate_keys(df: DataFrame, keys: list[str], name: str = "n") -> DataFrame
     return group_count(df, keys, name).where(F.col(name) > 1)
 
 
-def numeric_summary(df: DataFrame, table_name: str, cols: list[str],
-                    approx_accuracy: int | None = None) -> DataFrame:
+def value_tallies(df: DataFrame, cols: list[str]) -> DataFrame:
+    """(column_name, value, rows): how often each value of the numeric and date columns occurs, NULL
+    included. Values are doubles, dates days since 1970-01-01. Each column is read and counted on its
+    own, so rows aren't copied and a common value combines before the shuffle."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    tallies = None
+    for c in cols:
+        x = F.unix_date(F.col(c)) if isinstance(types[c], T.DateType) else F.col(c)
+        tally = (df.groupBy(x.cast("double").alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+                 .select(F.lit(c).alias("column_name"), "value", "rows"))
+        tallies = tally if tallies is None else tallies.unionByName(tally)
+    return tallies
+
+
+def exact_quantiles(tallies: DataFrame, shares: list[float]) -> DataFrame:
+    """(column_name, quantiles): for each share p the value at position 1 + (n - 1) p of the column's n
+    sorted values, interpolated between neighbours, from ``value_tallies``.
+
+    The tallies are range-partitioned, and totals per partition tell which ones hold the wanted
+    positions; only those are counted through, each in its own task.
+    """
+    spark = tallies.sparkSession
+    checkpoint_dir(spark)
+    placed = (tallies.where(F.col("value").isNotNull())
+              .repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), "column_name", "value")
+              .withColumn("part", F.spark_partition_id()).checkpoint())
+    in_order = Window.partitionBy("column_name").orderBy("part")
+    totals = (placed.groupBy("column_name", "part").agg(F.sum("rows").alias("held"))
+              .withColumns({"before": F.sum("held").over(in_order) - F.col("held"),
+                            "n": F.sum("held").over(Window.partitionBy("column_name"))}))
+    wanted = (totals.select("column_name", "part", "before", "held", F.posexplode(F.array(
+        *[(F.col("n") - 1) * p for p in shares])).alias("number", "at"))
+              .withColumn("position", F.explode(F.array_distinct(F.array(F.floor("at"), F.ceil("at")))))
+              .where((F.col("position") >= F.col("before"))
+                     & (F.col("position") < F.col("before") + F.col("held"))))
+    parts = wanted.groupBy("column_name", "part", "before").agg(
+        F.collect_list(F.struct("number", "at", "position")).alias("wanted"))
+    up_to = F.sum("rows").over(Window.partitionBy("column_name", "part").orderBy("value"))
+    found = (placed.join(F.broadcast(parts), ["column_name", "part"])
+             .withColumn("end", F.col("before") + up_to)
+             .select("column_name", "value", "end", "rows", F.inline("wanted"))
+             .where((F.col("position") < F.col("end")) & (F.col("position") >= F.col("end") - F.col("rows"))))
+    low, high = F.min_by("value", "position"), F.max_by("value", "position")
+    return (found.groupBy("column_name", "number", "at")
+            .agg((low + (high - low) * (F.col("at") - F.floor("at"))).alias("quantile"))
+            .groupBy("column_name").agg(F.map_from_entries(F.collect_list(F.struct("number", "quantile")))
+                                        .alias("by_number"))
+            .select("column_name", F.transform(F.sequence(F.lit(0), F.lit(len(shares) - 1)),
+                                               lambda i: F.element_at("by_number", i)).alias("quantiles")))
+
+
+def numeric_summary(df: DataFrame, table_name: str, cols: list[str]) -> DataFrame:
     """(table_name, column_name, n, nulls, min, q1, median, q3, mean, max) per column.
 
     Quartiles interpolate between order statistics (position 1 + (n-1)p), like R's default and
-    DuckDB's ``quantile_cont``. Exact quartiles keep one count per distinct value, so they suit
-    measured quantities of bounded precision; pass ``approx_accuracy`` for a bounded-memory
-    sketch (``percentile_approx``) on unbounded inputs. Dates count as days since 1970-01-01.
+    DuckDB's ``quantile_cont``. Dates count as days since 1970-01-01. Everything comes from one
+    tally of the values; for continuous measures, of which few repeat, ``approx_quartiles`` does
+    without it.
     """
-    types = dict((f.name, f.dataType) for f in df.schema.fields)
-    num = {c: (F.unix_date(F.col(c)) if isinstance(types[c], T.DateType) else F.col(c))
-           .cast("double") for c in cols}
-    aggs = []
-    for i, c in enumerate(cols):
-        x = num[c]
-        q = (F.percentile_approx(x, [0.25, 0.5, 0.75], approx_accuracy) if approx_accuracy
-             else F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))))
-        aggs += [F.count(x).alias(f"n{i}"), F.count_if(x.isNull()).alias(f"z{i}"),
-                 F.min(x).alias(f"lo{i}"), q.alias(f"q{i}"), F.avg(x).alias(f"m{i}"),
-                 F.max(x).alias(f"hi{i}")]
-    row = df.agg(*aggs)
-    entries = [(c, [F.col(f"n{i}"), F.col(f"z{i}"), F.col(f"lo{i}"),
-                    F.col(f"q{i}")[0].cast("double"), F.col(f"q{i}")[1].cast("double"),
-                    F.col(f"q{i}")[2].cast("double"), F.col(f"m{i}"), F.col(f"hi{i}")])
-               for i, c in enumerate(cols)]
-    out = _unpivot_one_row(row, [], entries, ["column_name", "n", "nulls", "min", "q1",
-                                              "median", "q3", "mean", "max"])
-    return out.select(F.lit(table_name).alias("table_name"), "*")
+    checkpoint_dir(df.sparkSession)
+    tallies = value_tallies(df, cols).checkpoint()
+    value, rows = F.col("value"), F.col("rows")
+    n = F.coalesce(F.sum(F.when(value.isNotNull(), rows)), F.lit(0))
+    summary = tallies.groupBy("column_name").agg(
+        n.alias("n"), F.coalesce(F.sum(F.when(value.isNull(), rows)), F.lit(0)).alias("nulls"),
+        F.min("value").alias("min"), F.try_divide(F.sum(value * rows), n).alias("mean"), F.max("value").alias("max"))
+    names = df.sparkSession.range(1).select(F.explode(F.lit(cols)).alias("column_name"))
+    q = F.col("quantiles")
+    return (names.join(summary, "column_name", "left")
+            .join(exact_quantiles(tallies, [0.25, 0.5, 0.75]), "column_name", "left")
+            .select(F.lit(table_name).alias("table_name"), "column_name", F.coalesce("n", F.lit(0)).alias("n"),
+                    F.coalesce("nulls", F.lit(0)).alias("nulls"), "min", q[0].alias("q1"), q[1].alias("median"),
+                    q[2].alias("q3"), "mean", "max"))
 
 
 def approx_quartiles(df: DataFrame, table_name: str, cols: list[str],
@@ -171,36 +219,27 @@ def approx_quartiles(df: DataFrame, table_name: str, cols: list[str],
 def column_domains(df: DataFrame, table_name: str) -> DataFrame:
     """(table_name, column_name, null_count, distinct_count, min_value, max_value) per column.
 
-    Bounds are given for numeric and date columns only, as text. All statistics come from one
-    aggregation over the table.
+    Bounds are given for numeric and date columns only, as text. Each column is read and tallied on
+    its own, so no row is copied; ``df`` should therefore be a stored table.
     """
-    aggs, entries = [], []
-    for i, f in enumerate(df.schema.fields):
-        c = F.col(f.name)
+    columns = None
+    for f in df.schema.fields:
+        c, nothing = F.col("value"), F.lit(None)
         bounded = isinstance(f.dataType, NUMERIC + (T.DateType,))
-        aggs += [F.count_if(c.isNull()).alias(f"z{i}"), F.count_distinct(c).alias(f"d{i}")]
-        if bounded:
-            aggs += [F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}")]
-        # Bounds travel as (double, other text) so that doubles are formatted by one shared
-        # expression after the reshape, not once per column inside the aggregation.
         is_double = isinstance(f.dataType, (T.DoubleType, T.FloatType))
-
-        def bound(name: str):
-            if not bounded:
-                return [F.lit(None).cast("double"), F.lit(None).cast("string")]
-            if is_double:
-                return [F.col(name).cast("double"), F.lit(None).cast("string")]
-            return [F.lit(None).cast("double"), F.col(name).cast("string")]
-
-        entries.append((f.name, [F.col(f"z{i}"), F.col(f"d{i}"), *bound(f"lo{i}"),
-                                 *bound(f"hi{i}")]))
-    row = df.agg(*aggs)
-    out = _unpivot_one_row(row, [], entries, ["column_name", "null_count", "distinct_count",
-                                              "lo_d", "lo_t", "hi_d", "hi_t"])
-    return out.select(F.lit(table_name).alias("table_name"), "column_name", "null_count",
-                      "distinct_count",
-                      F.coalesce(double_text(F.col("lo_d")), F.col("lo_t")).alias("min_value"),
-                      F.coalesce(double_text(F.col("hi_d")), F.col("hi_t")).alias("max_value"))
+        tally = df.groupBy(F.col(f.name).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+        # Bounds travel as (double, other text), so that one expression formats all doubles. The
+        # checkpoint below keeps it from being copied into the plan of every column.
+        bounds = [(b(c) if bounded and is_double == double else nothing).cast("double" if double else "string")
+                  .alias(f"{name}_{'d' if double else 't'}")
+                  for name, b in (("lo", F.min), ("hi", F.max)) for double in (True, False)]
+        column = tally.agg(F.coalesce(F.sum(F.when(c.isNull(), F.col("rows"))), F.lit(0)).alias("null_count"),
+                           F.count(c).alias("distinct_count"), *bounds).withColumn("column_name", F.lit(f.name))
+        columns = column if columns is None else columns.unionByName(column)
+    checkpoint_dir(df.sparkSession)
+    return columns.checkpoint().select(F.lit(table_name).alias("table_name"), "column_name", "null_count", "distinct_count",
+                          *[F.coalesce(F.col(f"{b}_t"), double_text(F.col(f"{b}_d"))).alias(name)
+                            for b, name in (("lo", "min_value"), ("hi", "max_value"))])
 
 
 def histogram_bounds(df: DataFrame, col: str) -> tuple[float | None, float | None]:

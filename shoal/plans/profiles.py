@@ -9,8 +9,9 @@ from shoal.operators.joins import checked_broadcast
 from shoal.operators.profile import (approx_quartiles, as_text, column_domains, distinct_values,
                                      histogram, numeric_summary, side_by_side)
 from shoal.plans.release import PUBLISHED, Release
-from shoal.session import checkpoint_dir
+from shoal.session import checkpoint_dir, scratch_path
 from shoal.sources.catalog import SourceCatalog
+from shoal.sources.files import write_table
 
 HISTOGRAM_BINS = 30
 
@@ -131,8 +132,11 @@ def category_coverage_by_year(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def attribute_domains(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bounds, nulls and distinct values of every published column. The tables are stored first,
+    since each of their columns is read on its own."""
     rel = Release(spark, source_dir)
-    parts = [column_domains(rel.table(name), name) for name in PUBLISHED]
+    parts = [column_domains(write_table(rel.table(name), scratch_path(spark, name)), name)
+             for name in PUBLISHED]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
