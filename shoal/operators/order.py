@@ -63,3 +63,36 @@ def first_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame
     return (df.groupBy(*keys).agg(best.alias("__first"))
             .select(*keys, *[F.col(f"__first.{c}").alias(c) for c in rest])
             .select(*df.columns))
+
+
+def runs_without(days: DataFrame, order: str, recorded: str, by: list[str], rows: str = "rows") -> DataFrame:
+    """(by, first, last, steps, rows, resumed): the longest stretches of successive steps without
+    ``recorded``, per group. ``resumed`` is the step after the stretch, NULL if it lasts to the end.
+
+    One task sees all steps of a group, so ``days`` should hold one row per group and step.
+    """
+    steps = Window.partitionBy(*by).orderBy(order)
+    marked = days.withColumns({"__run": F.count_if(F.col(recorded)).over(steps), "__next": F.lead(order).over(steps)})
+    return (marked.where(~F.col(recorded)).groupBy(*by, "__run")
+            .agg(F.min(order).alias("first"), F.max(order).alias("last"), F.count(F.lit(1)).alias("steps"),
+                 F.sum(rows).cast("bigint").alias("rows"), F.max_by("__next", order).alias("resumed"))
+            .drop("__run"))
+
+
+def interpolate_gaps(df: DataFrame, position: str, values: list[str]) -> DataFrame:
+    """Fills rows whose ``values`` are NULL from the nearest rows on both sides that have them, in
+    proportion to the distance in ``position``, or from the nearest one if only one side has any.
+
+    One task sees all rows, so ``df`` should hold one row per position of a short scale.
+    """
+    order = Window.orderBy(position)
+    known = F.struct(F.col(position).alias("at"), *values)
+    sides = {"__low": F.last(F.when(F.col(values[0]).isNotNull(), known), ignorenulls=True).over(
+                 order.rowsBetween(Window.unboundedPreceding, 0)),
+             "__high": F.first(F.when(F.col(values[0]).isNotNull(), known), ignorenulls=True).over(
+                 order.rowsBetween(0, Window.unboundedFollowing))}
+    low, high = F.col("__low"), F.col("__high")
+    share = F.coalesce(F.try_divide(F.col(position) - low["at"], high["at"] - low["at"]), F.lit(0.0))
+    return (df.withColumns(sides).withColumns({
+        v: F.coalesce(low[v] + (high[v] - low[v]) * share, low[v], high[v]) for v in values})
+        .drop("__low", "__high"))

@@ -1022,3 +1022,58 @@ SELECT u.unit, u.unit_sub_level, u.area_sq_m, u.latitude, u.longitude, a.name AS
        END AS in_lookup
 FROM units u LEFT JOIN (SELECT DISTINCT k, name FROM around) a ON a.k = u.k
 """
+
+
+def _days(table: str, columns: list[tuple[str, bool]]) -> str:
+    """Per column of a published table and survey day: its rows and whether any has a value."""
+    return " UNION ALL ".join(
+        f"SELECT '{table}' AS table_name, '{c}' AS column_name, date, count(*) AS rows, "
+        f"bool_or(COALESCE({f'regexp_matches({c}, chr(92) || chr(83))' if text else f'{c} IS NOT NULL'}, false)) "
+        f"AS recorded FROM {table} GROUP BY date" for c, text in columns)
+
+
+RECORDING_GAPS = f"""
+WITH survey_characteristics AS MATERIALIZED ({SURVEY_CHARACTERISTICS}),
+  fish_observations AS MATERIALIZED ({FISH_OBSERVATIONS}),
+  days AS ({_days('survey_characteristics', [
+      ('survey_type', True), ('section_type', True), ('flow', False), ('weather', True), ('turbidity', False),
+      ('temperature', False), ('visibility', False)])}
+    UNION ALL {_days('fish_observations', [
+      ('unit', True), ('count', False), ('species', True), ('fork_length', False), ('size_class', True),
+      ('clipped', False), ('substrate', False), ('instream_cover', True), ('overhead_cover', False),
+      ('channel_geomorphic_unit', True), ('depth', False), ('velocity', False)])})
+SELECT d.table_name, d.column_name, min(d.date) AS first_day, max(d.date) AS last_day,
+       count(*) AS survey_days, CAST(sum(d.rows) AS BIGINT) AS rows, d.resumed
+FROM (SELECT *, (SELECT min(r.date) FROM days r WHERE r.table_name = days.table_name
+                 AND r.column_name = days.column_name AND r.recorded AND r.date > days.date) AS resumed
+      FROM days) d
+WHERE NOT d.recorded
+GROUP BY d.table_name, d.column_name, d.resumed
+"""
+
+ESTIMATE_SITE_COORDINATES = f"""
+WITH sites AS (
+    SELECT unit, section_name, river_mile,
+           CASE WHEN regexp_full_match(unit, '[0-9]+[A-Za-z]') THEN unit[1:length(unit) - 1] ELSE unit END AS base
+    FROM ({SITE_RIVER_MILES}) s),
+  own AS (SELECT CAST(unit AS VARCHAR) AS base, avg(latitude) AS lat, avg(longitude) AS lon
+          FROM unit_centroids GROUP BY 1),
+  points AS (SELECT river_mile AS mile, avg(latitude) AS lat, avg(longitude) AS lon
+             FROM ({LOCATIONS_LOOKUP}) l WHERE river_mile IS NOT NULL GROUP BY 1),
+  sides AS (
+    SELECT m.river_mile AS mile,
+           (SELECT max(mile) FROM points WHERE mile <= m.river_mile) AS low,
+           (SELECT min(mile) FROM points WHERE mile >= m.river_mile) AS high
+    FROM (SELECT DISTINCT river_mile FROM sites WHERE river_mile IS NOT NULL) m),
+  estimates AS (
+    SELECT s.mile,
+           CASE WHEN low < high THEN a.lat + (b.lat - a.lat) * (s.mile - low) / (high - low)
+                ELSE COALESCE(a.lat, b.lat) END AS lat,
+           CASE WHEN low < high THEN a.lon + (b.lon - a.lon) * (s.mile - low) / (high - low)
+                ELSE COALESCE(a.lon, b.lon) END AS lon
+    FROM sides s LEFT JOIN points a ON a.mile = s.low LEFT JOIN points b ON b.mile = s.high)
+SELECT s.unit, s.section_name, s.river_mile, COALESCE(o.lat, e.lat) AS latitude,
+       COALESCE(o.lon, e.lon) AS longitude,
+       CASE WHEN o.lat IS NOT NULL THEN false WHEN e.lat IS NOT NULL THEN true END AS estimated
+FROM sites s LEFT JOIN own o ON o.base = s.base LEFT JOIN estimates e ON e.mile = s.river_mile
+"""

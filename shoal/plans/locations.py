@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoal.operators import spatial
+from shoal.operators.clean import strip_unit_letter
 from shoal.operators.joins import checked_broadcast, fill_from_lookup
+from shoal.operators.order import interpolate_gaps
+from shoal.plans.ordering import site_river_miles
 from shoal.plans.release import Release
 from shoal.sources.catalog import SourceCatalog
 
@@ -77,6 +80,32 @@ def locate_units_in_sections(spark: SparkSession, source_dir: str) -> DataFrame:
                     .alias("in_lookup")))
 
 
+def estimate_site_coordinates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every sampling site with coordinates for the map: those of its digitised unit, else the point of
+    its river mile, which is ``estimated``.
+
+    A mile's point is the mean of the locations on it, or lies between the nearest miles that have
+    any. Sites with neither a digitised unit nor a river mile have no coordinates.
+    """
+    src = SourceCatalog(spark, source_dir)
+    own = (src.unit_centroids.groupBy(F.col("unit").cast("string").alias("__base"))
+           .agg(F.avg("latitude").alias("__latitude"), F.avg("longitude").alias("__longitude")))
+    sites = site_river_miles(spark, source_dir).select("unit", "section_name", "river_mile")
+    sites = sites.join(checked_broadcast(own), strip_unit_letter(F.col("unit")) == F.col("__base"), "left")
+
+    known = (Release(spark, source_dir).locations_lookup.where(F.col("river_mile").isNotNull())
+             .groupBy("river_mile").agg(F.avg("latitude").alias("latitude"), F.avg("longitude").alias("longitude")))
+    every = src.river_mile_units.select(F.col("RiverMile").alias("river_mile")).distinct()
+    miles = interpolate_gaps(every.join(known, "river_mile", "left"), "river_mile", ["latitude", "longitude"])
+    at_mile = miles.select(F.col("river_mile").alias("__mile"), "latitude", "longitude")
+    digitised = F.col("__base").isNotNull()
+    return (sites.join(checked_broadcast(at_mile), F.col("river_mile") == F.col("__mile"), "left")
+            .select("unit", "section_name", "river_mile",
+                    *[F.when(digitised, F.col(f"__{c}")).otherwise(F.col(c)).alias(c)
+                      for c in ("latitude", "longitude")],
+                    F.when(digitised, False).when(F.col("latitude").isNotNull(), True).alias("estimated")))
+
+
 def jittered_river_miles(spark: SparkSession, source_dir: str,
                          factor: float = JITTER_FACTOR) -> DataFrame:
     loc = Release(spark, source_dir).locations_lookup.where(F.col("river_mile").isNotNull())

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from shoal.operators.joins import checked_broadcast
+from shoal.operators.order import runs_without
 from shoal.operators.profile import (approx_quartiles, as_text, column_domains, distinct_values,
                                      histogram, numeric_summary, side_by_side)
 from shoal.plans.release import PUBLISHED, Release
@@ -143,6 +145,37 @@ def attribute_domains(spark: SparkSession, source_dir: str) -> DataFrame:
     return out
 
 
+def recording_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stretches of survey days on which a published column was never recorded, which date the
+    undocumented changes of field protocol.
+
+    Survey days are the dates in the table; days without a survey neither break nor lengthen a gap.
+    NULL and blank text are no value. Everything is reduced to one row per column and day before the
+    days are put in order, and their number doesn't grow with the surveys made on them.
+    """
+    rel = Release(spark, source_dir)
+
+    def days(rows: DataFrame, name: str, date_of: DataFrame | None = None) -> DataFrame:
+        columns = {f.name: f.dataType for f in rows.schema.fields if f.name not in ("observation_id", "survey_id", "date")}
+        seen = {c: F.col(c).rlike(r"\S") if isinstance(t, StringType) else F.col(c).isNotNull()
+                for c, t in columns.items()}
+        key = "date" if date_of is None else "survey_id"
+        daily = rows.groupBy(key).agg(F.count(F.lit(1)).alias("rows"), *[
+            F.coalesce(F.max(x), F.lit(False)).alias(c) for c, x in seen.items()])
+        if date_of is not None:
+            daily = daily.join(date_of, key).groupBy("date").agg(
+                F.sum("rows").alias("rows"), *[F.max(c).alias(c) for c in columns])
+        fields = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("recorded")) for c in columns])
+        return daily.select(F.lit(name).alias("table_name"), "date", "rows", F.inline(fields))
+
+    measures = [c for c in PUBLISHED["fish_observations"] if c not in ("observation_id", "survey_id", "date")]
+    every = days(rel.survey_characteristics, "survey_characteristics").unionByName(
+        days(rel.undated(*measures), "fish_observations", rel.survey_dates))
+    return runs_without(every, "date", "recorded", ["table_name", "column_name"]).select(
+        "table_name", "column_name", F.col("first").alias("first_day"), F.col("last").alias("last_day"),
+        F.col("steps").alias("survey_days"), "rows", "resumed")
+
+
 def taxonomic_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each published species with its observations, fish and taxonomy (matched on the
     lower-cased common name; empty ranks count as missing; several matches give the smallest)."""

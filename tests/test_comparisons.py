@@ -1,11 +1,15 @@
-"""Point location, table differences and code sets on rows written by hand."""
+"""Point location, table differences, code sets, gaps and quantiles on rows written by hand."""
 
 from __future__ import annotations
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from shoal.operators.changes import table_changes
 from shoal.operators.clean import code_set, codes_in_set
+from shoal.operators.order import interpolate_gaps, runs_without
+from shoal.operators.profile import exact_quantiles, value_tallies
 from shoal.operators.spatial import locate_points
 from tests.conftest import spark_rows
 
@@ -52,3 +56,31 @@ def test_code_sets_ignore_order_case_and_repetition(spark):
     df = spark.createDataFrame([("BCA",), ("aabcz",), ("cbA",), ("",), (None,), ("zz",)], "packed string")
     bits = code_set(F.col("packed"), "ABC")
     assert spark_rows(df.select(bits, codes_in_set(bits, "ABC"))) == 3 * [(7, ["A", "B", "C"])] + 3 * [(0, [])]
+
+
+def test_runs_without_records(spark):
+    days = [("a", 1, False), ("a", 3, False), ("a", 4, True), ("a", 9, False), ("a", 10, True), ("a", 11, True),
+            ("a", 12, False), ("b", 1, True), ("c", 5, False)]
+    df = spark.createDataFrame([(*d, 10) for d in days], "field string, day int, seen boolean, rows long")
+    found = runs_without(df, "day", "seen", ["field"])
+    assert sorted(spark_rows(found), key=str) == [
+        ("a", 1, 3, 2, 20, 4), ("a", 12, 12, 1, 10, None), ("a", 9, 9, 1, 10, 10), ("c", 5, 5, 1, 10, None)]
+
+
+def test_interpolated_gaps(spark):
+    rows = [(1, None), (2, 10.0), (3, None), (6, 30.0), (8, None)]
+    df = spark.createDataFrame(rows, "mile int, latitude double")
+    assert spark_rows(interpolate_gaps(df, "mile", ["latitude"]).orderBy("mile")) == [
+        (1, 10.0), (2, 10.0), (3, 15.0), (6, 30.0), (8, 30.0)]
+    nothing = interpolate_gaps(df.where("latitude is null"), "mile", ["latitude"])
+    assert nothing.where("latitude is null").count() == 3
+
+
+def test_quantiles_across_partitions(spark):
+    """Many distinct values, a value that holds most rows, and a column without any."""
+    values = [float(x * x % 997) for x in range(800)] + [5.0] * 1500 + [None] * 7
+    df = spark.createDataFrame([(v, None, 3) for v in values], "a double, b double, c int")
+    found = {r["column_name"]: r["quantiles"] for r in
+             exact_quantiles(value_tallies(df, ["a", "b", "c"]), [0.0, 0.1, 0.8, 1.0]).collect()}
+    expected = [float(q) for q in np.quantile([v for v in values if v is not None], [0, 0.1, 0.8, 1])]
+    assert found == {"a": pytest.approx(expected), "c": [3.0] * 4}
