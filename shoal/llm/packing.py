@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoal.llm.automaton import EncodedRuns
+from shoal.llm.automaton import EncodedRuns, word_tokenizer
 from shoal.llm.staging import staged
 
 GROUP_PIECES = 50_000
@@ -123,6 +123,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, e
         F.xxhash64("id", "piece", "ids_crc32", F.monotonically_increasing_id()), F.lit(groups)))
 
     def pack(group: pd.DataFrame) -> pd.DataFrame:
+        # All texts are encoded by now, so the process can let go of what it remembers of them.
+        _id_bytes.cache_clear()
+        word_tokenizer.cache_clear()
         sequence, offset = fill_sequences(group["length"].to_numpy(), capacity)
         return group.drop(columns="group").assign(
             sequence_id=sequence + (group["group"].to_numpy() << 32), offset=offset)
