@@ -22,7 +22,6 @@ import regex
 from pyspark.sql import DataFrame
 
 CACHE_ENTRIES = 600_000
-_CACHED_WORDS = 1_200_000
 
 
 class MergeAutomaton:
@@ -202,14 +201,16 @@ class EncodedRuns:
 
     No token of a word-level vocabulary spans a blank or a line break, so a text's encoding joins
     those of its runs between blanks. Frequent runs are looked up, and so are the words of new
-    ones. ``render`` turns token ids into text or bytes, which ``joint`` holds together.
+    ones. ``render`` turns token ids into text or bytes, which ``joint`` holds together;
+    at most ``most`` runs are remembered.
     """
 
-    def __init__(self, spec: str, render: Callable[[list[int]], str | bytes], joint: str | bytes):
+    def __init__(self, spec: str, render: Callable[[list[int]], str | bytes], joint: str | bytes,
+                 most: int = CACHE_ENTRIES):
         tokenizer = word_tokenizer(spec)
-        words = Remembered(lambda word: render(tokenizer.encode_piece(word)), _CACHED_WORDS)
+        words = Remembered(lambda word: render(tokenizer.encode_piece(word)), 2 * most)
         self._runs = Remembered(
-            lambda run: joint.join(map(words.__getitem__, tokenizer.pieces(run))), CACHE_ENTRIES)
+            lambda run: joint.join(map(words.__getitem__, tokenizer.pieces(run))), most)
         self._joint = joint
 
     def encode(self, text: str | None) -> str | bytes:

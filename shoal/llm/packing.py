@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoal.llm.automaton import EncodedRuns, word_tokenizer
+from shoal.llm.automaton import CACHE_ENTRIES, EncodedRuns, word_tokenizer
 from shoal.llm.staging import staged
 
 GROUP_PIECES = 50_000
@@ -81,19 +81,21 @@ def fill_sequences(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.n
 
 
 @lru_cache(maxsize=2)
-def _id_bytes(spec: str) -> EncodedRuns:
-    return EncodedRuns(spec, lambda ids: struct.pack(f"<{len(ids)}I", *ids), b"")
+def _id_bytes(spec: str, most: int) -> EncodedRuns:
+    return EncodedRuns(spec, lambda ids: struct.pack(f"<{len(ids)}I", *ids), b"", most)
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int,
-                 id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+                 id_column: str = "doc_id", text_column: str = "text",
+                 remembered_runs: int = CACHE_ENTRIES) -> DataFrame:
     """Pieces of each document's token ids, closed by ``end_id``: id, ``piece``, ``start``,
-    ``length`` and ``ids_crc32``. A null or empty text has the end token alone."""
+    ``length`` and ``ids_crc32``. A null or empty text has the end token alone. Fewer
+    ``remembered_runs`` save memory and cost time."""
     spec = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
     end, width = np.uint32(end_id).astype("<u4").tobytes(), 4 * capacity
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        runs = _id_bytes(spec.value)
+        runs = _id_bytes(spec.value, remembered_runs)
         for batch in batches:
             rows = []
             for key, text in zip(batch["id"], batch["text"]):
@@ -109,14 +111,15 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int = 1,
                    id_column: str = "doc_id", text_column: str = "text",
-                   group_pieces: int = GROUP_PIECES) -> DataFrame:
+                   group_pieces: int = GROUP_PIECES,
+                   remembered_runs: int = CACHE_ENTRIES) -> DataFrame:
     """One row per piece with its ``sequence_id`` and its ``offset`` there.
 
     Every row of ``docs`` is packed, those with a null id and repeated rows included. An empty
     table gives an empty result.
     """
-    pieces = staged(token_pieces(docs, tokenizer_path, capacity, end_id, id_column, text_column),
-                    "token-pieces")
+    pieces = staged(token_pieces(docs, tokenizer_path, capacity, end_id, id_column, text_column,
+                                 remembered_runs), "token-pieces")
     groups = -(-pieces.count() // group_pieces) or 1
     # Equal rows, such as copies of one document, are spread by their place as well as their key.
     dealt = pieces.withColumn("group", F.pmod(
