@@ -115,6 +115,14 @@ class RuleBook:
         default = x.cast("string") if policy == "keep" else F.lit(None).cast("string")
         return self._chain(self.effective(rules), x, default)
 
+    def matches(self, name: str, x: Column) -> Column:
+        """Whether any rule of the ruleset matches ``x``; false for NULL."""
+        found = x.isin([r.pattern for r in self.ruleset(name) if r.kind == EXACT])
+        for r in self.ruleset(name):
+            if r.kind == REGEX:
+                found |= x.rlike(r.pattern)
+        return F.coalesce(found, F.lit(False))
+
     def patch(self, name: str, key: Column, current: Column) -> Column:
         """Overrides ``current`` with the target of the first rule matching ``key``; rows whose
         key matches no rule keep ``current``."""

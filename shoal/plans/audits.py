@@ -14,6 +14,7 @@ from shoal.functions.names import clean_names
 from shoal.functions.text import list_tokens, wall_clock_date
 from shoal.operators.clean import fill_since, in_values, strip_unit_letter
 from shoal.operators.joins import checked_broadcast
+from shoal.operators.keys import smallest_keys
 from shoal.operators.profile import agreement_count, key_audit
 from shoal.plans import cleaning
 from shoal.plans.release import (CURRENT, HISTORICAL, MULTI_UNIT_LABELS,
@@ -22,6 +23,7 @@ from shoal.plans.release import (CURRENT, HISTORICAL, MULTI_UNIT_LABELS,
 from shoal.session import output_path
 from shoal.sources.catalog import SourceCatalog
 from shoal.sources.files import write_table
+from shoal.sources.schemas import EXPORT_SCHEMAS, SOURCE_SCHEMAS
 
 SURVEY_CHECKS = ["survey_null_date", "survey_repeated_id"]
 OBSERVATION_CHECKS = ["observation_orphan", "observation_null_unit", "observation_repeated_id"]
@@ -124,6 +126,54 @@ def multi_section_surveys(spark: SparkSession, source_dir: str) -> DataFrame:
             .where(F.col("n_sections") >= 2))
 
 
+def early_survey_sections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One section for every early survey, from the units that it listed or observed, since the
+    recorded location names follow no convention.
+
+    The section with the most ``units`` is chosen; if several share that number, the one recorded for
+    the survey, or none if that doesn't settle it. ``agrees`` tells whether the chosen section was the
+    recorded one. Only distinct pairs of survey and unit are counted.
+    """
+    rel = Release(spark, source_dir)
+    surveys = rel.sources.snorkel_surveys_early.select(F.col("SurveyID").alias("survey_id"), "Units")
+    listed = surveys.select("survey_id", F.explode(list_tokens(F.col("Units"))).alias("token")).distinct()
+    units = (listed.select("survey_id", rel.rules.apply("unit_early", F.upper("token")).alias("unit"))
+             .unionByName(rel.early_observations.select("survey_id", "unit"))
+             .where(F.col("unit").isNotNull()).distinct())
+    sections = checked_broadcast(rel.sources.section_units.where("unit is not null and section_name is not null")
+                                 .select("unit", "section_name").distinct())
+    recorded = (rel.early_surveys.where(F.col("section_name").isNotNull())
+                .select("survey_id", F.lower("section_name").alias("folded"), F.lit(True).alias("recorded")).distinct())
+    counted = (units.join(sections, "unit").groupBy("survey_id", "section_name")
+               .agg(F.count(F.lit(1)).alias("matched")).withColumn("folded", F.lower("section_name"))
+               .join(recorded, ["survey_id", "folded"], "left"))
+    ties = counted.groupBy("survey_id", "matched").agg(
+        F.count(F.lit(1)).alias("sections"), F.min("section_name").alias("section"),
+        F.count("recorded").alias("recorded"), F.min(F.when(F.col("recorded"), F.col("section_name"))).alias("known"))
+    chosen = (ties.groupBy("survey_id").agg(F.max_by(F.struct(*ties.columns[1:]), "matched").alias("best"))
+              .select("survey_id", "best.*")
+              .withColumn("section_name", F.when(F.col("sections") == 1, F.col("section"))
+                          .when(F.col("recorded") == 1, F.col("known"))))
+    found = F.col("section_name").isNotNull()
+    return (surveys.select("survey_id").distinct()
+            .join(units.groupBy("survey_id").agg(F.count(F.lit(1)).alias("units")), "survey_id", "left")
+            .join(chosen, "survey_id", "left")
+            .select("survey_id", "section_name", F.coalesce("units", F.lit(0)).alias("units"),
+                    F.when(found, F.col("matched")).otherwise(0).alias("matched_units"),
+                    F.when(found, F.col("recorded") > 0).alias("agrees")))
+
+
+def candidate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The smallest sets of columns that identify the rows of each source table, to know before tables
+    without declared keys are joined. A table that holds some row twice has one row with size 0."""
+    src = SourceCatalog(spark, source_dir)
+    found = []
+    for name in SOURCE_SCHEMAS | EXPORT_SCHEMAS:
+        keys = smallest_keys(src.table(name))
+        found += [(name, ",".join(key), len(key)) for key in keys] or [(name, None, 0)]
+    return spark.createDataFrame(found, "table_name string, key_columns string, size int")
+
+
 def enrichment_by_unit(locations: DataFrame) -> DataFrame:
     """(unit, enriched): whether any location row of a unit has a river mile and a latitude."""
     return locations.groupBy(F.col("unit").alias("__lu")).agg(

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoal.operators.changes import table_changes
+from shoal.operators.profile import NUMERIC, double_text
 from shoal.plans.release import Release
 from shoal.session import scratch_path
 from shoal.sources.files import write_table
@@ -28,3 +31,57 @@ def release_changes(spark: SparkSession, source_dir: str) -> DataFrame:
                 (("new-release", Release(spark, source_dir)),
                  ("previous-release", previous_release(spark, source_dir))))
     return table_changes(new, old, ["observation_id", "survey_id"])
+
+
+def _bound_rows(table_name: str, ranges: DataFrame, columns: list[T.StructField]) -> DataFrame:
+    """(table_name, column_name, bound, number, other): the least ``lo_`` and the greatest ``hi_`` value of
+    each column. Doubles stay numbers, so that they are compared as such; other values are texts."""
+
+    def entry(field: T.StructField, bound: str, value: Column) -> Column:
+        is_double = isinstance(field.dataType, (T.DoubleType, T.FloatType))
+        return F.struct(F.lit(table_name).alias("table_name"), F.lit(field.name).alias("column_name"),
+                        F.lit(bound).alias("bound"),
+                        (value if is_double else F.lit(None)).cast("double").alias("number"),
+                        (F.lit(None) if is_double else value).cast("string").alias("other"))
+
+    entries = [entry(f, bound, F.col(f"{side}_{f.name}")) for f in columns
+               for side, bound in (("lo", "minimum"), ("hi", "maximum"))]
+    return ranges.agg(*_ranges(columns, "lo_", "hi_")).select(F.inline(F.array(*entries)))
+
+
+def _ranges(columns: list[T.StructField], low: str = "", high: str = "") -> list[Column]:
+    return [bound(prefix + f.name).alias(f"{side}_{f.name}") for f in columns
+            for side, bound, prefix in (("lo", F.min, low), ("hi", F.max, high))]
+
+
+def published_bounds(release: Release) -> DataFrame:
+    """The bounds of all numeric and date columns of a release's surveys and observations. Observations
+    are reduced to one row per survey before these are dated."""
+    surveys = release.survey_characteristics
+    columns = {name: [f for f in release.table(name).schema if isinstance(f.dataType, NUMERIC + (T.DateType,))]
+               for name in ("survey_characteristics", "fish_observations")}
+    measures = [f for f in columns["fish_observations"] if f.name != "date"]
+    observed = (release.undated_observations.groupBy("survey_id").agg(*_ranges(measures))
+                .join(release.survey_dates, "survey_id")
+                .withColumns({"lo_date": F.col("date"), "hi_date": F.col("date")}))
+    recorded = surveys.select(*[F.col(f.name).alias(f"{side}_{f.name}")
+                                for f in columns["survey_characteristics"] for side in ("lo", "hi")])
+    return (_bound_rows("survey_characteristics", recorded, columns["survey_characteristics"])
+            .unionByName(_bound_rows("fish_observations", observed, columns["fish_observations"])))
+
+
+def changed_bounds(new: Release, old: Release) -> DataFrame:
+    """Every smallest or largest value that differs between two releases."""
+    key = ["table_name", "column_name", "bound"]
+    before = published_bounds(old).withColumnsRenamed({"number": "old_number", "other": "old_other"})
+    same = F.col("number").eqNullSafe(F.col("old_number")) & F.col("other").eqNullSafe(F.col("old_other"))
+    texts = F.transform(F.array("old_number", "number"), double_text)
+    return (published_bounds(new).join(before, key).where(~same).withColumn("texts", texts)
+            .select(*key, F.coalesce("old_other", F.col("texts")[0]).alias("previous_value"),
+                    F.coalesce("other", F.col("texts")[1]).alias("new_value")))
+
+
+def metadata_updates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The minimum and maximum values in the published metadata that the new release makes outdated, to
+    be corrected before upload."""
+    return changed_bounds(Release(spark, source_dir), previous_release(spark, source_dir))

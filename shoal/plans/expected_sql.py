@@ -1077,3 +1077,79 @@ SELECT s.unit, s.section_name, s.river_mile, COALESCE(o.lat, e.lat) AS latitude,
        CASE WHEN o.lat IS NOT NULL THEN false WHEN e.lat IS NOT NULL THEN true END AS estimated
 FROM sites s LEFT JOIN own o ON o.base = s.base LEFT JOIN estimates e ON e.mile = s.river_mile
 """
+
+_FOLDED = lambda x: f"lower({norm(x)})"
+_WORDS = lambda x: f"list_filter(string_split({x}, ' '), lambda w: w <> '')"
+_WITHOUT_A_WORD = lambda x: (f"list_transform(range(1, len({x}) + 1), lambda k: "
+                             f"array_to_string(list_concat({x}[1:k - 1], {x}[k + 1:]), ' '))")
+
+SPELLING_PROPOSALS = f"""
+WITH entries AS (
+    SELECT 'section' AS field, {_FOLDED('section_name')} AS value, 'c' || survey_id AS survey
+    FROM ({CLEAN_CURRENT_SURVEYS}) c
+    UNION ALL SELECT 'section', {_FOLDED('section_name')}, 'h' || survey_id FROM ({CLEAN_EARLY_SURVEYS}) h
+    UNION ALL SELECT 'weather', WeatherCode, 'c' || SurveyID FROM snorkel_surveys
+    WHERE NOT EXISTS (FROM recode_rules r WHERE r.ruleset = 'weather_current' AND (
+        (r.kind = 'exact' AND r.pattern = WeatherCode) OR (r.kind = 'regex' AND regexp_matches(WeatherCode, r.pattern))))),
+  unresolved AS (
+    SELECT field, value, count(DISTINCT survey) AS surveys, {_FOLDED('value')} AS folded FROM entries
+    WHERE regexp_matches(value, '\\S')
+      AND (field = 'weather' OR value NOT IN (SELECT {_FOLDED('section_name')} FROM section_units))
+    GROUP BY field, value),
+  names AS (
+    SELECT 'section' AS field, section_name AS known FROM section_units
+    UNION SELECT 'section', pattern FROM recode_rules WHERE ruleset = 'section_current' AND kind = 'exact'
+      AND target IN (SELECT section_name FROM section_units)
+    UNION SELECT 'weather', pattern FROM recode_rules WHERE ruleset = 'weather_current' AND kind = 'exact'),
+  worded AS (
+    SELECT u.field, u.value, u.folded, n.known, {_WORDS('u.folded')} AS a, {_WORDS(_FOLDED('n.known'))} AS b
+    FROM unresolved u JOIN names n USING (field) WHERE u.folded <> ''),
+  measured AS (
+    SELECT *, CASE WHEN len(a) = len(b)
+                   THEN COALESCE(list_sum(list_transform(a, lambda w, i: levenshtein(w, b[i]))), 0)
+                   WHEN list_contains({_WITHOUT_A_WORD('a')}, array_to_string(b, ' '))
+                     OR list_contains({_WITHOUT_A_WORD('b')}, array_to_string(a, ' ')) THEN 2 END AS distance
+    FROM worded),
+  nearest AS (
+    SELECT field, value, known, distance FROM measured WHERE distance <= 2 AND 2 * distance < length(folded)
+    QUALIFY distance = min(distance) OVER (PARTITION BY field, value))
+SELECT u.field, u.value, u.surveys, n.known AS known_spelling,
+       CASE u.field WHEN 'section' THEN {rule('section_current', 'n.known')}
+                    ELSE {rule('weather_current', 'n.known')} END AS proposal,
+       CAST(n.distance AS INTEGER) AS distance
+FROM unresolved u LEFT JOIN nearest n USING (field, value)
+"""
+
+EARLY_SURVEY_SECTIONS = f"""
+WITH tokens AS (SELECT SurveyID AS survey_id, unnest({_tokens('Units')}) AS token FROM snorkel_surveys_early),
+  covered AS (
+    SELECT survey_id, {rule('unit_early', 'upper(token)')} AS unit FROM tokens
+    UNION SELECT survey_id, unit FROM ({CLEAN_EARLY_OBSERVATIONS}) o),
+  recorded AS (SELECT DISTINCT survey_id, lower(section_name) AS name FROM ({CLEAN_EARLY_SURVEYS}) s),
+  counted AS (
+    SELECT c.survey_id, u.section_name, count(DISTINCT c.unit) AS matched,
+           (c.survey_id, lower(u.section_name)) IN (SELECT (survey_id, name) FROM recorded WHERE name IS NOT NULL) AS agrees
+    FROM covered c JOIN section_units u ON u.unit = c.unit GROUP BY ALL),
+  tied AS (SELECT * FROM counted QUALIFY matched = max(matched) OVER (PARTITION BY survey_id)),
+  chosen AS (
+    SELECT * FROM tied
+    QUALIFY count(*) OVER (PARTITION BY survey_id) = 1
+         OR (agrees AND count(*) FILTER (agrees) OVER (PARTITION BY survey_id) = 1))
+SELECT s.survey_id, c.section_name,
+       (SELECT count(DISTINCT unit) FROM covered WHERE covered.survey_id = s.survey_id) AS units,
+       COALESCE(c.matched, 0) AS matched_units, c.agrees
+FROM (SELECT DISTINCT SurveyID AS survey_id FROM snorkel_surveys_early) s LEFT JOIN chosen c USING (survey_id)
+"""
+
+_PREVIOUS_DOMAINS = ATTRIBUTE_DOMAINS.replace(FISH_OBSERVATIONS, _PREVIOUS_OBSERVATIONS).replace(
+    SURVEY_CHARACTERISTICS, SURVEY_CHARACTERISTICS.replace(
+        "FROM snorkel_surveys)", "FROM snorkel_surveys WHERE EnteredAt < TIMESTAMP '2023-01-01')"))
+
+METADATA_UPDATES = f"""
+SELECT n.table_name, n.column_name, b.bound,
+       CASE b.bound WHEN 'minimum' THEN p.min_value ELSE p.max_value END AS previous_value,
+       CASE b.bound WHEN 'minimum' THEN n.min_value ELSE n.max_value END AS new_value
+FROM ({ATTRIBUTE_DOMAINS}) n JOIN ({_PREVIOUS_DOMAINS}) p USING (table_name, column_name),
+     (VALUES ('minimum'), ('maximum')) b(bound)
+WHERE n.table_name <> 'locations_lookup' AND previous_value IS DISTINCT FROM new_value
+"""

@@ -4,15 +4,17 @@ aggregated shuffle) and the rules run once per distinct value instead of once pe
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoal.functions.text import (digits_to_number, leading_number, normalize_name, sort_chars)
 from shoal.operators.clean import (canonical_packed, classify_membership, in_values,
                                    merge_by_era, merge_flag_code, split_key_suffix)
 from shoal.operators.joins import decode_lookup
+from shoal.operators.rules import EXACT
 from shoal.operators.rules import rule_conflicts as find_rule_conflicts
-from shoal.plans.release import CURRENT, HISTORICAL, MULTI_UNIT_LABELS
+from shoal.operators.spelling import nearest_spellings
+from shoal.plans.release import CURRENT, HISTORICAL, MULTI_UNIT_LABELS, Release
 from shoal.sources.catalog import SourceCatalog
 
 PERMANENT_SECTIONS = list(range(1, 21))  # section numbers of the permanent sampling sections
@@ -179,3 +181,53 @@ def era_merged_habitat(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def rule_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     return find_rule_conflicts(SourceCatalog(spark, source_dir).recode_rules)
+
+
+def _folded(value: str) -> Column:
+    return F.lower(normalize_name(F.col(value)))
+
+
+def spelling_proposals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A likely spelling for every section name and weather entry that the cleaning leaves unresolved,
+    for whoever keeps the rules.
+
+    A section is unresolved if the unit lookup doesn't know its cleaned name, a weather entry if no
+    rule matches it. Letter case, punctuation and spacing don't count. One row per value and nearest
+    known spelling, with what the rules make of that (``proposal``); ``known_spelling``, ``proposal``
+    and ``distance`` are NULL where none is near: more than 2 away, or half the value's length or more.
+    ``surveys`` is how many surveys have the value.
+    """
+    rel = Release(spark, source_dir)
+    rules = rel.rules
+    names = rel.sources.section_units.select(F.col("section_name").alias("known_spelling")).distinct()
+    folded_names = names.select(_folded("known_spelling").alias("value")).distinct()
+
+    def recorded(surveys: DataFrame, source: str, field: str, value: Column) -> DataFrame:
+        return surveys.select(F.lit(field).alias("field"), value.alias("value"),
+                              F.lit(source).alias("source"), "survey_id")
+
+    sections = (recorded(rel.current_surveys, CURRENT, "section", _folded("section_name"))
+                .unionByName(recorded(rel.early_surveys, HISTORICAL, "section", _folded("section_name")))
+                .join(folded_names, "value", "left_anti"))
+    raw = rel.sources.snorkel_surveys.withColumnRenamed("SurveyID", "survey_id")
+    weather = recorded(raw.where(~rules.matches("weather_current", F.col("WeatherCode"))), CURRENT,
+                       "weather", F.col("WeatherCode"))
+    unresolved = (sections.unionByName(weather).where(F.col("value").rlike(r"\S")).distinct()
+                  .groupBy("field", "value").agg(F.count(F.lit(1)).alias("surveys"))
+                  .withColumn("folded", _folded("value")))
+
+    def patterns(ruleset: str) -> DataFrame:
+        return rel.sources.recode_rules.where((F.col("ruleset") == ruleset) & (F.col("kind") == EXACT))
+
+    known_sections = names.union(patterns("section_current").join(
+        names, F.col("target") == F.col("known_spelling"), "left_semi").select("pattern"))
+    known = (known_sections.select(F.lit("section").alias("field"), "known_spelling",
+                                   rules.apply("section_current", F.col("known_spelling")).alias("proposal"))
+             .union(patterns("weather_current").select(F.lit("weather"), "pattern",
+                                                       rules.apply("weather_current", F.col("pattern"))))
+             .distinct().withColumn("known_folded", _folded("known_spelling")))
+    near = nearest_spellings(unresolved.where("folded != ''"), known, "field")
+    close = (near.join(known.drop("known_folded"), ["field", "known_spelling"])
+             .where(F.col("distance") * 2 < F.length(_folded("value"))))
+    return (unresolved.join(close, ["field", "value"], "left")
+            .select("field", "value", "surveys", "known_spelling", "proposal", "distance"))
