@@ -7,7 +7,7 @@ import hashlib
 
 import pytest
 
-from shoal.llm.archive import archived_pages, read_archive, write_archive
+from shoal.llm.archive import archived_pages, read_archive, whole_records, write_archive
 from shoal.llm.extraction import extract_main_text, main_text
 from shoal.session import scratch_path
 
@@ -107,6 +107,26 @@ def test_records_are_put_together_again(spark, pages):
     assert archived_pages(pages.limit(0), scratch_path(spark, "test-archive")).count() == 0
 
 
+def test_records_have_all_their_fields_and_bytes(spark, pages):
+    path = scratch_path(spark, "test-archive")
+    write_archive(pages, path, date="2024-05-31T12:00:00Z")
+    payloads = sorted((r.html or "").encode() for r in pages.collect())
+    blocks = []
+    for row in whole_records(spark, path).collect():
+        header, rest = bytes(row.record).split(b"\r\n\r\n", 1)
+        version, *lines = header.decode().split("\r\n")
+        fields = dict(line.split(": ", 1) for line in lines)
+        assert version == "WARC/1.1" and fields["WARC-Date"] == "2024-05-31T12:00:00Z"
+        length = int(fields["Content-Length"])
+        assert rest[length:] == b"\r\n\r\n"
+        if fields["WARC-Type"] == "revisit":
+            assert length == 0 and fields["WARC-Profile"].endswith("/identical-payload-digest")
+            assert fields["WARC-Refers-To"].startswith("<urn:page:")
+        else:
+            blocks.append(rest[:length])
+    assert sorted(blocks) == sorted(set(payloads))
+
+
 def test_a_damaged_payload_stops_the_read(spark, pages):
     path = scratch_path(spark, "test-archive")
     write_archive(pages, path)
