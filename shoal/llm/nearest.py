@@ -57,20 +57,21 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int, id_column:
 
     Returns ``query_id``, ``rank`` from 1, the neighbour's id and ``score`` in double precision;
     ties go to the smaller id. Vectors that are null, zero or hold null or non-finite components
-    take no part, nor do rows without an id. Only vectors of one length are compared. Of rows
-    that share an id the smallest vector stands for the id.
+    take no part, nor do rows without an id. Only vectors of one length are compared. Rows
+    that share an id stay apart: each is searched for and found on its own, and only a query's own row
+    is left out of its results.
     """
     picked = vectors.select(vectors[id_column].cast("long").alias("id"),
                             vectors[vector_column].alias("vector"), is_query.alias("asks"))
     rows = staged(picked.where(usable(F.col("vector")) & F.col("id").isNotNull())
-                  .groupBy("id").agg(F.min("vector").alias("vector"), F.max("asks").alias("asks"))
-                  .withColumn("size", F.size("vector")), "search-vectors")
+                  .withColumns({"size": F.size("vector"), "row": F.monotonically_increasing_id()}),
+                  "search-vectors")
     total, asking = rows.agg(F.count("*"), F.count_if("asks")).first()
     blocks, query_blocks = -(-total // block_rows) or 1, -(-asking // query_rows) or 1
-    own = F.xxhash64("id")
+    own = F.xxhash64("row")
 
     def in_blocks(side: DataFrame, block: Column, query_block: Column) -> DataFrame:
-        return side.select("id", "vector", "size", block.alias("block"),
+        return side.select("row", "id", "vector", "size", block.alias("block"),
                            query_block.alias("query_block"))
 
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
@@ -83,34 +84,34 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int, id_column:
 
     def search(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         found = [] if asked.empty or held.empty else list(_search_block(asked, held, k))
-        return pd.concat([pd.DataFrame(columns=["query_id", "id", "score"], dtype="float64"),
-                          *found]).astype({"query_id": "int64", "id": "int64"})
+        return pd.concat([pd.DataFrame(columns=["query_row", "query_id", "id", "score"], dtype="float64"),
+                          *found]).astype({"query_row": "int64", "query_id": "int64", "id": "int64"})
 
     best = queries.groupBy(*keys).cogroup(index.groupBy(*keys)).applyInPandas(
-        search, "query_id long, id long, score double")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+        search, "query_row long, query_id long, id long, score double")
+    order = Window.partitionBy("query_row").orderBy(F.desc("score"), "id")
     return (best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", F.col("id").alias(id_column), "score"))
 
 
 def _search_block(asked: pd.DataFrame, held: pd.DataFrame, k: int):
     """Per query: ids and exact scores of its best ``k`` of the block."""
-    ids, vectors = held["id"].to_numpy(), matrix(held["vector"])
+    rows, ids, vectors = held["row"].to_numpy(), held["id"].to_numpy(), matrix(held["vector"])
     code = encode(vectors)
     for at in range(0, len(asked), _QUERY_ROWS):
         part = asked.iloc[at:at + _QUERY_ROWS]
         queries = matrix(part["vector"])
         guess, error = estimates(*code, queries)
-        own = part["id"].to_numpy()[:, None] == ids
+        own = part["row"].to_numpy()[:, None] == rows
         guess[own] = -np.inf
         if len(ids) > k + 1:
             least = np.partition(guess - error, -k, axis=1)[:, -k]
             likely = (guess + error >= least[:, None]) & ~own
         else:
             likely = ~own
-        for query, query_id, chosen in zip(queries, part["id"], likely):
+        for query, row, query_id, chosen in zip(queries, part["row"], part["id"], likely):
             near = np.flatnonzero(chosen)
             scores = (vectors[near] * query).sum(axis=1)
             best = np.lexsort((ids[near], -scores))[:k]
-            yield pd.DataFrame({"query_id": query_id, "id": ids[near[best]],
+            yield pd.DataFrame({"query_row": row, "query_id": query_id, "id": ids[near[best]],
                                 "score": scores[best]})

@@ -59,6 +59,14 @@ def test_search_of_few_or_no_vectors(spark, vectors):
     assert nearest_neighbours(vectors.limit(0), F.lit(True), 5).count() == 0
 
 
+def test_rows_with_one_id_are_searched_apart(spark):
+    df = spark.createDataFrame([(1, [1.0, 0.0], 0.0), (1, [2.0, 0.0], 0.0), (2, [3.0, 0.0], 0.0),
+                                (2, [3.0, 0.0], 0.0)], SCHEMA)
+    found = nearest_neighbours(df, F.col("vec_id") == 1, 20).collect()
+    assert sorted(tuple(r) for r in found) == [
+        (1, 1, 2, 3.0), (1, 1, 2, 6.0), (1, 2, 2, 3.0), (1, 2, 2, 6.0), (1, 3, 1, 2.0), (1, 3, 1, 2.0)]
+
+
 def groups(pairs, ids):
     root = {i: i for i in ids}
 
