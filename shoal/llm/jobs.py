@@ -8,6 +8,8 @@ Tokenizer files are looked up in the folder that ``TOKENIZER_DIR`` names.
 from __future__ import annotations
 
 import os
+import secrets
+from functools import lru_cache
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,8 +35,6 @@ from shoal.session import scratch_path
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 TOXIC_FROM = 0.3
-#: The key of the surrogates when the environment doesn't name one; fit for trial runs only.
-SURROGATE_KEY = "trial key"
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -50,8 +50,15 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+@lru_cache(maxsize=1)
+def _key_of_this_process() -> str:
+    return secrets.token_hex(32)
+
+
 def surrogate_key() -> str:
-    return os.environ.get("SHOAL_SURROGATE_KEY", SURROGATE_KEY)
+    """The secret that ``SHOAL_SURROGATE_KEY`` holds. Without one, a key is drawn and forgotten with
+    the process: surrogates can't be undone then, and differ from run to run."""
+    return os.environ.get("SHOAL_SURROGATE_KEY") or _key_of_this_process()
 
 
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:

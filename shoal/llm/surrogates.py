@@ -99,7 +99,7 @@ _BEFORE = (r"(?:\b(?:Mr|Mrs|Ms|Dr|Prof|Sr|Sra|Mme|Mlle)\.? |\b(?:Miss|Herrn?|Fra
            r"|\b(?i:(?:(?:full|first|last|given|family)[ _]?|sur|vor|nach)?name|nombre|apellidos?|nom|prénom"
            r"|имя|фамилия)[\"']?\s?[:=]\s?[\"']?)")
 ENTITIES = re.compile("|".join((
-    r"(?P<email>[\w.+-]+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})",
+    r"(?P<email>(?:(?<![\w.+-])[\w.+-]+|(?<=\d)[A-Za-z][\w.+-]{0,63})@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})",
     r"(?P<phone>\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,5}(?!\.?\d)"
     r"|(?<!\d)\(\d{3}\) ?\d{3}-\d{4}(?!\d)"
     r"|(?<![\w.+-])(?:\d{3}(?P<gap>[ .-])\d{3}(?P=gap)\d{4}|0\d(?:[ .-]?\d\d){4}"
@@ -128,7 +128,11 @@ class Surrogates:
         return int.from_bytes(hashlib.blake2b(text, key=self.key, digest_size=32).digest())
 
     def permute(self, digits: list[int], sizes: list[int], tweak: str) -> list[int]:
-        """Another tuple with the same range at every place, by a keyed Feistel network."""
+        """Another tuple with the same range at every place.
+
+        A keyed Feistel network numbers all tuples; each is replaced by the next one. So no two share
+        a surrogate, and none is its own unless it is the only one.
+        """
         halves = [(digits[i::2], sizes[i::2]) for i in (0, 1)]
         values, spans = [], []
         for own, ranges in halves:
@@ -137,10 +141,18 @@ class Surrogates:
                 value, span = value * size + d, span * size
             values.append(value)
             spans.append(span)
-        for turn in range(_ROUNDS):
+
+        def turn_by(turn: int, sign: int) -> None:
             side = turn % 2
             shift = self._number(tweak, sizes, turn, values[1 - side])
-            values[side] = (values[side] + shift) % spans[side]
+            values[side] = (values[side] + sign * shift) % spans[side]
+
+        for turn in range(_ROUNDS):
+            turn_by(turn, 1)
+        carry, values[0] = divmod(values[0] + 1, spans[0])
+        values[1] = (values[1] + carry) % spans[1]
+        for turn in reversed(range(_ROUNDS)):
+            turn_by(turn, -1)
         out = [0] * len(digits)
         for i, (value, (_, ranges)) in enumerate(zip(values, halves)):
             for place in range(len(ranges) - 1, -1, -1):
