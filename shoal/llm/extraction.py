@@ -33,11 +33,12 @@ STYLE_SHARE = 0.25
 #: What being in an article adds to the importance of a content.
 ARTICLE_BONUS = 0.2
 
+#: Markup. A tag that never ends stops at the next one, so that broken pages take linear time.
 _PIECES = re.compile(
-    r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?\]\]>|<[!?][^>]*>"
-    r"|<(?P<raw>script|style|noscript|template|textarea|iframe|svg|math|select|title)\b[^>]*>"
+    r"<!--.*?(?:-->|\Z)|<!\[CDATA\[(?:(?!<!\[CDATA\[).)*?\]\]>|<[!?][^<>]*+>"
+    r"|<(?P<raw>script|style|noscript|template|textarea|iframe|svg|math|select|title)\b[^>]*+>"
     r".*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    r"|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^<>\"']++|\"[^\"]*\"|'[^']*')*+)>",
     re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _INLINE = frozenset(
@@ -51,6 +52,8 @@ _FURNITURE_NAMES = frozenset(
     "contentinfo cookie cookies disqus footer menu nav navbar navigation newsletter notice notices "
     "popup promo promotion related replies share sharing sidebar social sponsor sponsored subscribe "
     "teaser teasers toolbar widget".split())
+#: What names an advert inside a line of text; other names there often mean something else.
+_ADVERTS = frozenset("ad ads advert adverts advertisement promo sponsor sponsored".split())
 #: A start tag of these ends an open paragraph; list items and cells end their own kind.
 _ENDS_SAME = frozenset("li dt dd tr td th option".split())
 #: Words before a furniture word that tell of the layout around it, as in ``no-sidebar``.
@@ -71,12 +74,14 @@ def _named_blocks(page: str | None) -> Iterator[tuple[str, list[str], str]]:
     """Style path, the names given by the elements around it from the outermost on, and text."""
     open_tags: list[tuple[str, str, str | None]] = []  # tag, style, name given
     held: list[str] = []
+    advert: list = []  # of an advert inside a line: its tag, how deep it is nested, and where it starts
     position = 0
     page = page or ""
 
     def flush() -> Iterator[tuple[str, list[str], str]]:
         text = " ".join(html.unescape("".join(held)).split())
         held.clear()
+        advert.clear()
         if text:
             yield "/".join(s for _, s, _ in open_tags), [n for _, _, n in open_tags if n], text
 
@@ -87,6 +92,14 @@ def _named_blocks(page: str | None) -> Iterator[tuple[str, list[str], str]]:
         if not tag:
             continue
         if tag in _INLINE:
+            if advert and tag == advert[0]:
+                advert[1] += -1 if piece["close"] else 1
+                if not advert[1]:
+                    held[advert[2]:] = [" "]
+                    advert.clear()
+            elif not advert and not piece["close"] and not _ADVERTS.isdisjoint(
+                    re.split(r"[^a-z]+", _names_in(piece["attributes"]))):
+                advert += [tag, 1, len(held)]
             continue
         if tag == "br":
             held.append(" ")
@@ -101,13 +114,17 @@ def _named_blocks(page: str | None) -> Iterator[tuple[str, list[str], str]]:
             continue
         if open_tags and (open_tags[-1][0] == "p" or tag == open_tags[-1][0] in _ENDS_SAME):
             open_tags.pop()
-        words = " ".join(a or b or c for a, b, c in _NAMES.findall(piece["attributes"])).lower()
+        words = _names_in(piece["attributes"])
         open_tags.append((tag, f"{tag}.{'.'.join(sorted(words.split()))}" if words else tag,
                           f"form {position}" if tag == "form" else _name_of(tag, words)))
     held.append(page[position:])
     yield from flush()
 
 
+def _names_in(attributes: str) -> str:
+    return " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower() if attributes else ""
+
+
 def _name_of(tag: str, words: str) -> str | None:
     if tag in ("html", "body"):
         return None

@@ -27,6 +27,17 @@ def test_article_without_page_furniture():
     assert main_text("just text &amp; more") == "just text & more"
 
 
+def test_an_advert_inside_a_line():
+    page = "<p>One <span class='text-ad'>buy <span>now</span></span>two <code class='comment'>three</code></p>"
+    assert main_text(page) == "One two three"
+    assert main_text("<p>One <b id='ad'>never closed</p><p>Two</p>") == "One never closed\nTwo"
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<a '", "<script ", "<![CDATA[", "<!x ", "<a href=\"", "<p>", "</a"])
+def test_broken_pages_take_linear_time(piece):
+    assert main_text("<p>Text</p>" + piece * 20_000).startswith("Text")
+
+
 @pytest.mark.parametrize("page", [
     "<body class='right-sidebar'><nav>Menu</nav><article><p>Text</p></article></body>",
     "<body class='no-sidebar'><p>Text</p></body>",
