@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoal.llm.components import connected_components
+from shoal.llm.memory import frees_memory
 from shoal.llm.shingles import key_count, sampled_keys, shingle_sets
 from shoal.llm.staging import free_name, staged
 from shoal.operators.joins import checked_broadcast
@@ -84,12 +85,14 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80,
     """
     keys, threshold = key_count(percent / 100), percent / 100
 
+    @frees_memory
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in _slices(batches):
             sets = list(shingle_sets(batch.pop("text"), words))
             yield batch.assign(n_shingles=[len(s) for s in sets], **_digests(sets),
                                keys=[sampled_keys(s, keys) if len(s) else None for s in sets])
 
+    @frees_memory
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in _slices(batches):
             sets = list(shingle_sets(batch["text"], words))

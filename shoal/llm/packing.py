@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoal.llm.automaton import CACHE_ENTRIES, EncodedRuns, word_tokenizer
+from shoal.llm.memory import frees_memory
 from shoal.llm.staging import staged
 
 GROUP_PIECES = 50_000
@@ -85,15 +86,22 @@ def _id_bytes(spec: str, most: int) -> EncodedRuns:
     return EncodedRuns(spec, lambda ids: struct.pack(f"<{len(ids)}I", *ids), b"", most)
 
 
+def _forget_words() -> None:
+    _id_bytes.cache_clear()
+    word_tokenizer.cache_clear()
+
+
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int,
                  id_column: str = "doc_id", text_column: str = "text",
-                 remembered_runs: int = CACHE_ENTRIES) -> DataFrame:
+                 remembered_runs: int = CACHE_ENTRIES, keep_words: bool = True) -> DataFrame:
     """Pieces of each document's token ids, closed by ``end_id``: id, ``piece``, ``start``,
     ``length`` and ``ids_crc32``. A null or empty text has the end token alone. Fewer
-    ``remembered_runs`` save memory and cost time."""
+    ``remembered_runs`` save memory and cost time; so does forgetting words after each task, for
+    jobs that do other work in the same processes (``keep_words=False``)."""
     spec = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
     end, width = np.uint32(end_id).astype("<u4").tobytes(), 4 * capacity
 
+    @frees_memory
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         runs = _id_bytes(spec.value, remembered_runs)
         for batch in batches:
@@ -103,6 +111,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
                 rows += [(key, at // width, at // 4, min(width, len(ids) - at) // 4,
                           zlib.crc32(ids[at:at + width])) for at in range(0, len(ids), width)]
             yield pd.DataFrame(rows, columns=["id", "piece", "start", "length", "ids_crc32"])
+        if not keep_words:
+            _forget_words()
 
     kind = docs.schema[id_column].dataType.simpleString()
     return docs.select(docs[id_column].alias("id"), docs[text_column].alias("text")).mapInPandas(
@@ -112,14 +122,14 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int = 1,
                    id_column: str = "doc_id", text_column: str = "text",
                    group_pieces: int = GROUP_PIECES,
-                   remembered_runs: int = CACHE_ENTRIES) -> DataFrame:
+                   remembered_runs: int = CACHE_ENTRIES, keep_words: bool = True) -> DataFrame:
     """One row per piece with its ``sequence_id`` and its ``offset`` there.
 
     Every row of ``docs`` is packed, those with a null id and repeated rows included. An empty
     table gives an empty result.
     """
     pieces = staged(token_pieces(docs, tokenizer_path, capacity, end_id, id_column, text_column,
-                                 remembered_runs), "token-pieces")
+                                 remembered_runs, keep_words), "token-pieces")
     groups = -(-pieces.count() // group_pieces) or 1
     # Equal rows, such as copies of one document, are spread by their place as well as their key.
     dealt = pieces.withColumn("group", F.pmod(
@@ -127,8 +137,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, e
 
     def pack(group: pd.DataFrame) -> pd.DataFrame:
         # All texts are encoded by now, so the process can let go of what it remembers of them.
-        _id_bytes.cache_clear()
-        word_tokenizer.cache_clear()
+        _forget_words()
         sequence, offset = fill_sequences(group["length"].to_numpy(), capacity)
         return group.drop(columns="group").assign(
             sequence_id=sequence + (group["group"].to_numpy() << 32), offset=offset)

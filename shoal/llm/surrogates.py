@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoal.llm.memory import frees_memory
 from shoal.llm.staging import free_name
 
 #: Given names by gender and script; a name is only replaced by one of its own list.
@@ -283,9 +284,11 @@ def replace_private_data(docs: DataFrame, key: str, text_column: str = "text",
     """
 
     @F.pandas_udf("text string, replaced int")
-    def replaced(texts: pd.Series) -> pd.DataFrame:
-        made = [(None, []) if t is None else replace_entities(t, _surrogates(key)) for t in texts]
-        return pd.DataFrame({"text": [t for t, _ in made], "replaced": [len(f) for _, f in made]})
+    @frees_memory
+    def replaced(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            made = [(None, []) if t is None else replace_entities(t, _surrogates(key)) for t in texts]
+            yield pd.DataFrame({"text": [t for t, _ in made], "replaced": [len(f) for _, f in made]})
 
     made = free_name(docs, "made")
     columns = [F.col(f"{made}.text").alias(c) if c == text_column else F.col(f"`{c}`")

@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoal.llm.memory import frees_memory
+
 #: Terms of a group stand in for each other.
 IDENTITY_TERMS = (
     ("women", "men"), ("woman", "man"), ("girls", "boys"), ("female", "male"),
@@ -203,6 +205,7 @@ def toxicity_score(model: ToxicityModel, text: Column) -> Column:
     """The score of each whole text. What a task learns about words is dropped when it ends."""
 
     @F.pandas_udf("double")
+    @frees_memory
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         hits = _Hits(model)
         for texts in batches:
