@@ -39,10 +39,10 @@ def replace_private(spark: SparkSession, docs: DataFrame, source_dir: str) -> Da
 
 
 def pack(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The documents' places in sequences of 4096 tokens. The processes have run other stages before,
-    so they remember less here than packing alone would."""
+    """The documents' places in sequences of 4096 tokens. The processes run other stages too, so
+    they remember less here than packing alone would, and nothing after a task."""
     return pack_documents(docs, tokenizer_file(WORD_TOKENIZER), capacity=4096, end_id=1,
-                          remembered_runs=100_000)
+                          remembered_runs=100_000, keep_words=False)
 
 
 STAGES = [
