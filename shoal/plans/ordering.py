@@ -20,8 +20,11 @@ def surveys_in_date_order(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sorted_unit_values(spark: SparkSession, source_dir: str) -> DataFrame:
-    units = (Release(spark, source_dir).observations("unit").select("unit")
-             .where(F.col("unit").isNotNull()).distinct())
+    """The units of the published observations in order. Pairs of survey and unit are enough to tell
+    which units have a dated observation, so single observations aren't shuffled."""
+    rel = Release(spark, source_dir)
+    visited = rel.undated_observations.where(F.col("unit").isNotNull()).select("survey_id", "unit").distinct()
+    units = visited.join(rel.survey_dates, "survey_id").select("unit").distinct()
     return with_position(units, [F.col("unit").asc()]).select("position", "unit")
 
 

@@ -113,19 +113,20 @@ def category_coverage_by_year(spark: SparkSession, source_dir: str) -> DataFrame
     One row per field, value found anywhere (null included) and year of the published
     observations: its ``observations`` and the ``days`` among them, 0 where the category is
     missing from a year. Observations are tallied per day first, so a common category combines
-    before the shuffle.
+    before the shuffle. The tallies are stored, since the years are listed from them too.
     """
-    rel = Release(spark, source_dir)
-    daily = rel.observations(*CATEGORY_FIELDS).groupBy("date", *CATEGORY_FIELDS).agg(F.count(F.lit(1)).alias("n"))
+    daily = (Release(spark, source_dir).observations(*CATEGORY_FIELDS)
+             .groupBy("date", *CATEGORY_FIELDS).agg(F.count(F.lit(1)).alias("n")))
     fields = F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).cast("string").alias("value"))
                        for c in CATEGORY_FIELDS])
     per_day = (daily.select("date", "n", F.inline(fields)).groupBy("field", "value", "date")
                .agg(F.sum("n").alias("n")))
     found = (per_day.groupBy("field", "value", F.year("date").alias("year"))
              .agg(F.sum("n").alias("observations"), F.count(F.lit(1)).alias("days")))
+    found = write_table(found, scratch_path(spark, "category-years"))
     per_value = found.groupBy("field", "value").agg(F.map_from_entries(F.collect_list(
         F.struct("year", F.struct("observations", "days")))).alias("by_year"))
-    years = [r.year for r in rel.observations().select(F.year("date").alias("year")).distinct().collect()]
+    years = [r.year for r in found.select("year").distinct().collect()]
     here = F.try_element_at("by_year", F.col("year"))
     return (per_value.withColumn("year", F.explode(F.lit(sorted(years)).cast("array<int>")))
             .select("field", "value", "year",
