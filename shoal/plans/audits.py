@@ -1,7 +1,8 @@
 """Audits of the sources and of the path from raw rows to the published tables.
 
 Repeat checks count per key with a partially aggregated group-by and join the (usually few)
-offending keys back, instead of windowing over every key, so a hot key is combined map-side.
+offending keys back, instead of windowing over every key, so a hot key is combined map-side. These
+keys are stored and, unless there are millions, broadcast, so the checked rows aren't shuffled.
 """
 
 from __future__ import annotations
@@ -13,14 +14,14 @@ from pyspark.sql import types as T
 from shoal.functions.names import clean_names
 from shoal.functions.text import list_tokens, wall_clock_date
 from shoal.operators.clean import fill_since, in_values, strip_unit_letter
-from shoal.operators.joins import checked_broadcast
+from shoal.operators.joins import BROADCAST_MAX_IDS, checked_broadcast, unmatched_keys
 from shoal.operators.keys import smallest_keys
 from shoal.operators.profile import agreement_count, key_audit
 from shoal.plans import cleaning
 from shoal.plans.release import (CURRENT, HISTORICAL, MULTI_UNIT_LABELS,
                                  RANDOM_SECTION_FROM_YEAR, SURVEY_COLUMNS, UNIT_SURVEY_FROM_YEAR,
                                  Release, publish_surveys, union_observations)
-from shoal.session import output_path
+from shoal.session import checkpoint_dir, output_path
 from shoal.sources.catalog import SourceCatalog
 from shoal.sources.files import write_table
 from shoal.sources.schemas import EXPORT_SCHEMAS, SOURCE_SCHEMAS
@@ -29,10 +30,15 @@ SURVEY_CHECKS = ["survey_null_date", "survey_repeated_id"]
 OBSERVATION_CHECKS = ["observation_orphan", "observation_null_unit", "observation_repeated_id"]
 
 
+def _offending(keys: DataFrame) -> DataFrame:
+    checkpoint_dir(keys.sparkSession)
+    return checked_broadcast(keys.checkpoint(), BROADCAST_MAX_IDS)
+
+
 def _repeated(df: DataFrame, key: str) -> DataFrame:
     """Keys occurring more than once, flagged, for a left join back onto ``df``."""
-    return (df.groupBy(F.col(key).alias("__rk")).agg(F.count(F.lit(1)).alias("__n"))
-            .where(F.col("__n") > 1).select("__rk", F.lit(True).alias("__repeated")))
+    return _offending(df.groupBy(F.col(key).alias("__rk")).agg(F.count(F.lit(1)).alias("__n"))
+                      .where(F.col("__n") > 1).select("__rk", F.lit(True).alias("__repeated")))
 
 
 def _with_checks(df: DataFrame, flags: dict[str, object]) -> DataFrame:
@@ -51,16 +57,17 @@ def flag_surveys(surveys: DataFrame) -> DataFrame:
 
 def flag_observations(obs: DataFrame, survey_key: str, surveys: DataFrame) -> DataFrame:
     """Observation rows with the array ``__checks`` of the checks they fail."""
-    known = surveys.select(F.col("SurveyID").alias("__sk")).distinct() \
-        .withColumn("__known", F.lit(True))
+    known = surveys.select(F.col("SurveyID").alias("__sk"))
+    unknown = _offending(unmatched_keys(obs.select(F.col(survey_key).alias("__sk")).distinct(), known, "__sk")
+                         .withColumn("__unknown", F.lit(True)))
     j = (obs.join(_repeated(obs, "ObsID"), F.col("ObsID") == F.col("__rk"), "left")
-         .join(known, F.col(survey_key) == F.col("__sk"), "left"))
+         .join(unknown, F.col(survey_key) == F.col("__sk"), "left"))
     blank = F.coalesce(F.trim(F.regexp_replace("Unit", r"\s", " ")) == "", F.lit(True))
     return _with_checks(j, {
-        "observation_orphan": F.col("__known").isNull(),
+        "observation_orphan": F.col("__unknown").isNotNull() | F.col(survey_key).isNull(),
         "observation_null_unit": blank,
         "observation_repeated_id": F.coalesce(F.col("__repeated"), F.lit(False)),
-    }).drop("__rk", "__repeated", "__sk", "__known")
+    }).drop("__rk", "__repeated", "__sk", "__unknown")
 
 
 def split_checked(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -7,8 +7,9 @@ import re
 import pytest
 
 from shoal.operators.joins import split_repeated
-from shoal.plans import changes
+from shoal.plans import audits, changes
 from shoal.plans.release import Release
+from shoal.sources.catalog import SourceCatalog
 from tests.conftest import assert_same_rows, spark_rows
 
 
@@ -39,6 +40,13 @@ def test_observations_are_shuffled_once_and_not_sorted(spark, small_dir, no_auto
     assert re.search(r"LeftAnti", plan) and re.search(r"LeftSemi", plan)
 
 
+def test_checked_rows_stay_where_they_are(spark, small_dir, no_automatic_broadcast):
+    src = SourceCatalog(spark, small_dir)
+    for flagged in (audits.flag_surveys(src.snorkel_surveys),
+                    audits.flag_observations(src.fish_counts, "SID", src.snorkel_surveys)):
+        assert "Exchange hashpartitioning" not in _plan(flagged)
+
+
 def test_releases_are_matched_where_they_can_differ(spark, small_dir, monkeypatch):
     matched = []
     compare = changes.table_changes
