@@ -235,10 +235,11 @@ def reconcile_unit_sections(spark: SparkSession, source_dir: str) -> DataFrame:
              .select("SID", rel.rules.apply("unit_current", F.col("Unit")).alias("unit"))
              .where(F.col("unit").isNotNull()).groupBy("SID", "unit")
              .agg(F.count(F.lit(1)).alias("__n")))
+    # A pair meets each section of its survey once, so rows count surveys without a list of them.
     seen = (pairs.join(surveys, F.col("SID") == F.col("__sid"))
             .groupBy("unit", "survey_section")
             .agg(F.sum("__n").cast("bigint").alias("observations"),
-                 F.count_distinct("SID").alias("surveys")))
+                 F.count(F.lit(1)).alias("surveys")))
     lookup = checked_broadcast(rel.sources.section_units.where(F.col("unit").isNotNull())
                                .select(F.col("unit").alias("__u"),
                                        F.col("section_name").alias("lookup_section")).distinct())

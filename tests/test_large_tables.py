@@ -54,3 +54,8 @@ def test_releases_are_matched_where_they_can_differ(spark, small_dir, monkeypatc
     found = changes.release_changes(spark, small_dir).count()
     published = Release(spark, small_dir).fish_observations.count()
     assert 0 < found <= matched[0].count() + matched[1].count() < published
+
+
+def test_surveys_of_a_unit_are_counted_without_listing_them(spark, small_dir):
+    plan = audits.reconcile_unit_sections(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "count(distinct" not in plan
