@@ -78,24 +78,32 @@ COVERAGE_FIELDS = ["EstSize", "Substrate", "ICover", "OCover", "HydrologyCode",
 
 def field_coverage_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per year and field: rows, recorded values and the range, in one aggregation per year
-    over the dated observations (the result is reshaped to one row per field)."""
+    over the dated observations (the result is reshaped to one row per field).
+
+    The range of a text field is taken from its distinct values per survey, then per year: Spark can
+    keep texts as keys of a hash table, but sorts all rows to keep the smallest and largest of each."""
     src = SourceCatalog(spark, source_dir)
     dates = (src.snorkel_surveys.where(F.col("Date").isNotNull())
              .groupBy(F.col("SurveyID").alias("__sid")).agg(F.min("Date").alias("__date")))
     types = {f.name: f.dataType for f in src.fish_counts.schema.fields}
     # Statistics per survey first (they combine map-side), so the join to the survey dates
     # sees one row per survey; the per-year figures are then combined from those.
-    per_survey = [F.count(F.lit(1)).alias("n")]
-    for i, c in enumerate(COVERAGE_FIELDS):
-        per_survey += [F.count(c).alias(f"r{i}"), F.min(c).alias(f"lo{i}"),
-                       F.max(c).alias(f"hi{i}")]
-    obs = (src.fish_counts.groupBy("SID").agg(*per_survey)
-           .join(dates, F.col("SID") == F.col("__sid")))
-    aggs = [F.sum("n").cast("bigint").alias("rows")]
+    year = F.year("__date").alias("year")
+    texts = {i: c for i, c in enumerate(COVERAGE_FIELDS) if isinstance(types[c], StringType)}
+    per_survey, aggs = [F.count(F.lit(1)).alias("n")], [F.sum("n").cast("bigint").alias("rows")]
     for i, c in enumerate(COVERAGE_FIELDS):
-        aggs += [F.sum(f"r{i}").cast("bigint").alias(f"r{i}"), F.min(f"lo{i}").alias(f"lo{i}"),
-                 F.max(f"hi{i}").alias(f"hi{i}")]
-    per_year = obs.groupBy(F.year("__date").alias("year")).agg(*aggs)
+        per_survey.append(F.count(c).alias(f"r{i}"))
+        aggs.append(F.sum(f"r{i}").cast("bigint").alias(f"r{i}"))
+        if i not in texts:
+            per_survey += [F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}")]
+            aggs += [F.min(f"lo{i}").alias(f"lo{i}"), F.max(f"hi{i}").alias(f"hi{i}")]
+    per_year = (src.fish_counts.groupBy("SID").agg(*per_survey)
+                .join(dates, F.col("SID") == F.col("__sid")).groupBy(year).agg(*aggs))
+    for i, c in texts.items():
+        values = (src.fish_counts.where(F.col(c).isNotNull()).select("SID", c).distinct()
+                  .join(dates, F.col("SID") == F.col("__sid")).select(year, c).distinct())
+        per_year = per_year.join(values.groupBy("year").agg(F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}")),
+                                 "year", "left")
     entries = F.array(*[F.struct(F.lit(c).alias("field"), F.col(f"r{i}").alias("recorded"),
                                  as_text(F.col(f"lo{i}"), types[c]).alias("min_value"),
                                  as_text(F.col(f"hi{i}"), types[c]).alias("max_value"))

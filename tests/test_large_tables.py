@@ -7,7 +7,7 @@ import re
 import pytest
 
 from shoal.operators.joins import split_repeated
-from shoal.plans import audits, changes
+from shoal.plans import audits, changes, profiles
 from shoal.plans.release import Release
 from shoal.sources.catalog import SourceCatalog
 from tests.conftest import assert_same_rows, spark_rows
@@ -59,3 +59,7 @@ def test_releases_are_matched_where_they_can_differ(spark, small_dir, monkeypatc
 def test_surveys_of_a_unit_are_counted_without_listing_them(spark, small_dir):
     plan = audits.reconcile_unit_sections(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert "count(distinct" not in plan
+
+
+def test_coverage_does_not_sort_observations(spark, small_dir):
+    assert not re.search(r"SortAggregate\(key=\[SID", _plan(profiles.field_coverage_by_year(spark, small_dir)))
