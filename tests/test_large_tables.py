@@ -5,9 +5,10 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from shoal.operators.joins import split_repeated
-from shoal.plans import audits, changes, profiles
+from shoal.operators.joins import in_blocks, join_blocks, split_repeated
+from shoal.plans import audits, changes, profiles, release, reports
 from shoal.plans.release import Release
 from shoal.sources.catalog import SourceCatalog
 from tests.conftest import assert_same_rows, spark_rows
@@ -33,7 +34,28 @@ def test_rows_that_share_a_key_are_set_apart(spark):
     assert_same_rows(spark_rows(found[1]), shared)
 
 
-def test_observations_are_shuffled_once_and_not_sorted(spark, small_dir, no_automatic_broadcast):
+def test_values_are_found_in_blocks_of_keys(spark):
+    values = {(n, flag): f"{n} {flag}" for n in (-65, -64, -1, 0, 1, 63, 64, 2**63 - 1, -2**63) for flag in (True, False)}
+    table = spark.createDataFrame([(*k, v) for k, v in values.items()], "n bigint, flag boolean, value string")
+    blocks = in_blocks(table, F.col("n"), F.col("flag"), "value")
+    assert blocks.count() == 12
+    wanted = [*values, *values, (2, True), (-2, False), (None, True)]
+    found = join_blocks(spark.createDataFrame(wanted, "n bigint, flag boolean"), blocks, F.col("n"), F.col("flag"), "value")
+    assert_same_rows(spark_rows(found), [(*k, v) for k, v in values.items()] * 2)
+
+
+@pytest.mark.parametrize("job", [reports.habitat_use, reports.unit_detections])
+def test_dates_that_do_not_fit_a_broadcast_give_the_same_rows(spark, small_dir, monkeypatch, job):
+    expected = spark_rows(job(spark, small_dir))
+    monkeypatch.setattr(release, "fits_broadcast", lambda df: False)
+    assert_same_rows(spark_rows(job(spark, small_dir)), expected)
+
+
+def test_observations_are_shuffled_once_and_not_sorted(spark, small_dir, no_automatic_broadcast, monkeypatch):
+    dated_in_place = _plan(Release(spark, small_dir).fish_observations)
+    assert "SortMergeJoin" not in dated_in_place and "ShuffledHashJoin" not in dated_in_place
+    # Survey dates that are too many to broadcast.
+    monkeypatch.setattr(release, "fits_broadcast", lambda df: False)
     plan = _plan(Release(spark, small_dir).fish_observations)
     assert "SortMergeJoin" not in plan and "ShuffledHashJoin" in plan
     # Only rows whose id repeats are compared as a whole.
