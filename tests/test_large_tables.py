@@ -51,6 +51,11 @@ def test_dates_that_do_not_fit_a_broadcast_give_the_same_rows(spark, small_dir,
     assert_same_rows(spark_rows(job(spark, small_dir)), expected)
 
 
+def test_detections_are_dated_in_place(spark, small_dir, no_automatic_broadcast):
+    plan = _plan(reports.unit_detections(spark, small_dir))
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+
+
 def test_observations_are_shuffled_once_and_not_sorted(spark, small_dir, no_automatic_broadcast, monkeypatch):
     dated_in_place = _plan(Release(spark, small_dir).fish_observations)
     assert "SortMergeJoin" not in dated_in_place and "ShuffledHashJoin" not in dated_in_place
