@@ -51,6 +51,10 @@ def test_dates_that_do_not_fit_a_broadcast_give_the_same_rows(spark, small_dir,
     assert_same_rows(spark_rows(job(spark, small_dir)), expected)
 
 
+def test_habitat_use_reads_observations_once(spark, small_dir):
+    assert "FileScan" not in _plan(reports.habitat_use(spark, small_dir))
+
+
 def test_detections_are_dated_in_place(spark, small_dir, no_automatic_broadcast):
     plan = _plan(reports.unit_detections(spark, small_dir))
     assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
