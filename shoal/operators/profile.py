@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from shoal.operators.joins import WHOLE, numbers_in_blocks
 from shoal.session import checkpoint_dir
 
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
@@ -220,21 +221,29 @@ def column_domains(df: DataFrame, table_name: str) -> DataFrame:
     """(table_name, column_name, null_count, distinct_count, min_value, max_value) per column.
 
     Bounds are given for numeric and date columns only, as text. Each column is read and tallied on
-    its own, so no row is copied; ``df`` should therefore be a stored table.
+    its own, so no row is copied; ``df`` should therefore be a stored table. Whole numbers are counted in
+    blocks, since ids would otherwise be shuffled one by one.
     """
     columns = None
     for f in df.schema.fields:
         c, nothing = F.col("value"), F.lit(None)
         bounded = isinstance(f.dataType, NUMERIC + (T.DateType,))
         is_double = isinstance(f.dataType, (T.DoubleType, T.FloatType))
-        tally = df.groupBy(F.col(f.name).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
         # Bounds travel as (double, other text), so that one expression formats all doubles. The
         # checkpoint below keeps it from being copied into the plan of every column.
         bounds = [(b(c) if bounded and is_double == double else nothing).cast("double" if double else "string")
                   .alias(f"{name}_{'d' if double else 't'}")
                   for name, b in (("lo", F.min), ("hi", F.max)) for double in (True, False)]
-        column = tally.agg(F.coalesce(F.sum(F.when(c.isNull(), F.col("rows"))), F.lit(0)).alias("null_count"),
-                           F.count(c).alias("distinct_count"), *bounds).withColumn("column_name", F.lit(f.name))
+        if isinstance(f.dataType, WHOLE):
+            column = numbers_in_blocks(df, f.name).agg(
+                F.coalesce(F.sum(F.when(F.col("__block").isNull(), F.col("__rows"))), F.lit(0)).alias("null_count"),
+                F.coalesce(F.sum(F.bit_count("__found")), F.lit(0)).alias("distinct_count")
+            ).crossJoin(df.select(F.col(f.name).alias("value")).agg(*bounds))
+        else:
+            tally = df.groupBy(F.col(f.name).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+            column = tally.agg(F.coalesce(F.sum(F.when(c.isNull(), F.col("rows"))), F.lit(0)).alias("null_count"),
+                               F.count(c).alias("distinct_count"), *bounds)
+        column = column.withColumn("column_name", F.lit(f.name))
         columns = column if columns is None else columns.unionByName(column)
     checkpoint_dir(df.sparkSession)
     return columns.checkpoint().select(F.lit(table_name).alias("table_name"), "column_name", "null_count", "distinct_count",

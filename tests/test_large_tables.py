@@ -7,7 +7,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from shoal.operators.joins import in_blocks, join_blocks, split_repeated
+from shoal.operators.joins import in_blocks, join_blocks, numbers_in_blocks, split_repeated
+from shoal.operators.profile import column_domains
 from shoal.plans import audits, changes, profiles, release, reports
 from shoal.plans.release import Release
 from shoal.sources.catalog import SourceCatalog
@@ -34,6 +35,20 @@ def test_rows_that_share_a_key_are_set_apart(spark):
     assert_same_rows(spark_rows(found[1]), shared)
 
 
+def test_ids_are_counted_in_blocks(spark, monkeypatch):
+    ids = [*range(-70, 200), 5, 5, 2**63 - 1, -2**63, None, None]
+    table = spark.createDataFrame([(n,) for n in ids], "id bigint")
+    assert numbers_in_blocks(table, "id").count() == 9
+    assert spark_rows(column_domains(table, "t")) == [("t", "id", 2, 272, str(-2**63), str(2**63 - 1))]
+    assert spark_rows(column_domains(table.limit(0), "t")) == [("t", "id", 0, 0, None, None)]
+    alone, shared = split_repeated(table, "id")
+    assert_same_rows(spark_rows(shared), [(5,)] * 3 + [(None,)] * 2)
+    assert alone.count() == 271
+    # No aggregation keeps single ids.
+    monkeypatch.setattr(type(table), "checkpoint", lambda df: df)
+    assert not re.search(r"Aggregate\(keys?=\[(id|value)#", _plan(column_domains(table, "t")))
+
+
 def test_values_are_found_in_blocks_of_keys(spark):
     values = {(n, flag): f"{n} {flag}" for n in (-65, -64, -1, 0, 1, 63, 64, 2**63 - 1, -2**63) for flag in (True, False)}
     table = spark.createDataFrame([(*k, v) for k, v in values.items()], "n bigint, flag boolean, value string")
